@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitalspark.functions.shipping import ship_by_value
 from vitalspark.functions.numbers import MAX_DATE_MS, MS_PER_DAY, validity_days
 from vitalspark.functions.status import STATUSES, code_status, is_redeemable
 from vitalspark.functions.text import (
@@ -237,6 +238,7 @@ def _random_codes(keys: pd.Series) -> pd.DataFrame:
     })
 
 
+ship_by_value(__name__)
 random_codes = F.pandas_udf(_random_codes, "id string, code string").asNondeterministic()
 
 
