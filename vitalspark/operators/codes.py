@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vitalspark.functions.shipping import ship_by_value
 from vitalspark.functions.numbers import MAX_DATE_MS, MS_PER_DAY, validity_days
@@ -239,7 +240,10 @@ def _random_codes(keys: pd.Series) -> pd.DataFrame:
 
 
 ship_by_value(__name__)
-random_codes = F.pandas_udf(_random_codes, "id string, code string").asNondeterministic()
+random_codes = F.pandas_udf(
+    _random_codes,
+    T.StructType([T.StructField("id", T.StringType()), T.StructField("code", T.StringType())]),
+).asNondeterministic()
 
 
 def code_from_entropy(entropy: Column) -> Column:
