@@ -165,6 +165,7 @@ def code_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def code_snapshot_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored code lists, or elements of them, that cannot be read, kept for review instead of lost."""
     _, rejects = load_code_lists(read_table(spark, folder, "code_snapshots"))
     return rejects
 

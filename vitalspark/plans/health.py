@@ -63,9 +63,15 @@ def write_ingest(spark: SparkSession, folder: str, out_root: str) -> dict[str, s
 
 
 def health_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Known biosignal records that failed validation, with the reason, set aside for review."""
     return I.quarantine(classified(spark, folder))
 
 
+def invalid_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploads whose every record failed validation: exports to request again from the patient."""
+    return I.invalid_uploads(classified(spark, folder))
+
+
 def export_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per upload, records by validation outcome."""
     return U.quality_report(classified(spark, folder))
