@@ -39,11 +39,16 @@ def test_classification_and_dedup(spark):
          "HKCategoryValueSleepAnalysisAsleepCore", EXPORTED),
         ("u1", "p1", SLEEP, "Watch", None, "2024-03-03 23:00:00 +0100", "2024-03-04 06:00:00 +0100",
          "HKCategoryValueSleepAnalysisDozing", EXPORTED),
+        ("u1", "p1", HRV, "Watch", "ms", "2024-02-30 25:61:00", "2024-03-03 10:00:00 +0000", "40", EXPORTED),
+        ("u1", "p1", HRV, "Watch", "ms", "2024-03-03T10:00:00", None, "40", EXPORTED),
     ]
     classified = I.classify_records(_records(spark, rows))
     statuses = sorted(r.status for r in classified.collect())
     assert statuses == sorted(["valid", "valid", "bad_value", "bad_date", "bad_order", "skipped", "valid",
-                               "bad_value"])
+                               "bad_value", "bad_date", "bad_date"])
+    # every column of every row, malformed ones included, evaluates without error
+    assert all(r.utc_offset_min is None for r in classified.collect() if r.status == "bad_date" and
+               r.start_date is not None and not r.start_date.endswith("+0000"))
     samples = I.ingest_classified(classified).collect()
     assert len(samples) == 2
     hrv = [s for s in samples if s.metric == "hrv"][0]

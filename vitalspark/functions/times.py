@@ -29,11 +29,12 @@ def export_instant(c) -> Column:
 
 
 def export_offset_minutes(c) -> Column:
-    """The '+hhmm' offset of an export time, in minutes."""
+    """The '+hhmm' offset of a strictly formatted export time, in minutes; else null."""
     c = _col(c)
     tail = F.substring(c, -5, 5)
-    minutes = F.substring(tail, 2, 2).cast("int") * 60 + F.substring(tail, 4, 2).cast("int")
-    return F.when(F.substring(tail, 1, 1) == "-", -minutes).otherwise(minutes)
+    minutes = F.substring(tail, 2, 2).try_cast("int") * 60 + F.substring(tail, 4, 2).try_cast("int")
+    signed = F.when(F.substring(tail, 1, 1) == "-", -minutes).otherwise(minutes)
+    return F.when(c.rlike(EXPORT_TIME_REGEX), signed)
 
 
 def shift_minutes(ts, minutes) -> Column:

@@ -112,7 +112,23 @@ def dedupe_samples(rows: DataFrame) -> DataFrame:
 
 
 def ingest_classified(classified: DataFrame) -> DataFrame:
-    return dedupe_samples(valid_rows(classified))
+    """``dedupe_samples(valid_rows(classified))`` with the record text parsed once.
+
+    Filtering on ``status`` first lets Spark push the filter below the parsing
+    projection and parse every date twice. Instead all classified rows are
+    grouped by the sample key and a group is kept when it holds a valid row.
+    An invalid record never shares a key with a valid one (its time is null,
+    its end precedes its start, its type is unknown, or its value is null or
+    not finite), so the kept groups are exactly the deduplicated valid samples.
+    """
+    kept = classified.groupBy(*SAMPLE_KEY).agg(
+        F.min(F.when(F.col("status") == VALID, F.struct("upload_id", "utc_offset_min"))).alias("_kept")
+    )
+    return kept.filter(F.col("_kept").isNotNull()).select(
+        "patient_id", F.col("_kept.upload_id").alias("upload_id"), "source", "metric",
+        "start_at", "end_at", F.col("_kept.utc_offset_min").alias("utc_offset_min"),
+        "value", "category",
+    )
 
 
 def ingest(records: DataFrame) -> DataFrame:

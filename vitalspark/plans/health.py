@@ -21,7 +21,17 @@ MERGE_CUTOFF = "2024-04-01 00:00:00"
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "health_records")
+    """Raw records, spread over the cores when the scan arrives in fewer splits.
+
+    Parsing the record text is the costly step; a large input arrives in many
+    splits and is parsed where it is read, while a few big files or row groups
+    are first spread round-robin so the parse does not run in a handful of tasks.
+    """
+    records = read_table(spark, folder, "health_records")
+    cores = spark.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < cores:
+        records = records.repartition(cores)
+    return records
 
 
 def classified(spark: SparkSession, folder: str) -> DataFrame:
