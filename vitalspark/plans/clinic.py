@@ -10,7 +10,7 @@ from vitalspark.operators import panel as P
 from vitalspark.operators import roster as RO
 from vitalspark.operators import signals as G
 from vitalspark.plans.access import AS_OF
-from vitalspark.plans.health import samples
+from vitalspark.plans.health import daily, nights, samples
 from vitalspark.sources.tables import read_table, read_unique
 
 TODAY = "2024-04-15"
@@ -47,14 +47,12 @@ def patient_silence(spark: SparkSession, folder: str, as_of_day: str = SILENCE_A
 
 def patient_record(spark: SparkSession, folder: str) -> DataFrame:
     """Latest daily values of the patients named in issue requests."""
-    s = samples(spark, folder)
     ids = read_unique(spark, folder, "code_requests").filter(F.col("patient_id").isNotNull())
-    return P.patient_record(_roster(spark, folder), G.daily_summary(s), G.sleep_nights(s), ids)
+    return P.patient_record(_roster(spark, folder), daily(spark, folder), nights(spark, folder), ids)
 
 
 def _signals(spark: SparkSession, folder: str):
-    s = samples(spark, folder)
-    return G.daily_summary(s), G.sleep_nights(s)
+    return daily(spark, folder), nights(spark, folder)
 
 
 def today_summary(spark: SparkSession, folder: str, day: str = TODAY) -> DataFrame:
@@ -69,8 +67,7 @@ def clinic_weekly_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metric_completeness(spark: SparkSession, folder: str) -> DataFrame:
-    s = samples(spark, folder)
-    return P.metric_completeness(s, G.daily_summary(s), G.sleep_nights(s))
+    return P.metric_completeness(samples(spark, folder), daily(spark, folder), nights(spark, folder))
 
 
 def activity_trend(spark: SparkSession, folder: str, start: str = TREND_START, end: str = TREND_END) -> DataFrame:
@@ -78,7 +75,7 @@ def activity_trend(spark: SparkSession, folder: str, start: str = TREND_START, e
 
 
 def hrv_quantiles_by_clinic(spark: SparkSession, folder: str) -> DataFrame:
-    return P.hrv_quantiles(_roster(spark, folder), G.daily_summary(samples(spark, folder)))
+    return P.hrv_quantiles(_roster(spark, folder), daily(spark, folder))
 
 
 def reporting_patients_approx(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,14 +20,19 @@ from vitalspark.sources.tables import read_table, read_unique
 MERGE_CUTOFF = "2024-04-01 00:00:00"
 
 
-def _records(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw records, spread over the cores when the scan arrives in fewer splits.
-
-    Parsing the record text is the costly step; a large input arrives in many
-    splits and is parsed where it is read, while a few big files or row groups
-    are first spread round-robin so the parse does not run in a handful of tasks.
+def _records(spark: SparkSession, folder: str, metrics: tuple[str, ...] | None = None) -> DataFrame:
+    """Raw records, optionally only those of record types that carry ``metrics``.
+
+    The record-type filter reaches the Parquet scan, so jobs that need some
+    metrics never parse the others. Parsing the record text is the costly step;
+    a large input arrives in many splits and is parsed where it is read, while
+    a few big files or row groups are first spread round-robin so the parse
+    does not run in a handful of tasks.
     """
     records = read_table(spark, folder, "health_records")
+    if metrics is not None:
+        types = [t for t, m in I.METRIC_OF_RECORD_TYPE.items() if m in metrics]
+        records = records.filter(F.col("record_type").isin(*types))
     cores = spark.sparkContext.defaultParallelism
     if records.rdd.getNumPartitions() < cores:
         records = records.repartition(cores)
@@ -35,19 +40,24 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classified(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw record with its validation outcome (unknown types included, as skipped)."""
     return I.classify_records(_records(spark, folder))
 
 
-def samples(spark: SparkSession, folder: str) -> DataFrame:
-    return I.ingest(_records(spark, folder))
+ALL_METRICS = tuple(I.METRIC_OF_RECORD_TYPE.values())
+
+
+def samples(spark: SparkSession, folder: str, metrics: tuple[str, ...] = ALL_METRICS) -> DataFrame:
+    """Typed, deduplicated samples of the given metrics."""
+    return I.ingest(_records(spark, folder, metrics))
 
 
 def daily(spark: SparkSession, folder: str) -> DataFrame:
-    return G.daily_summary(samples(spark, folder))
+    return G.daily_summary(samples(spark, folder, I.NUMERIC_METRICS))
 
 
 def nights(spark: SparkSession, folder: str) -> DataFrame:
-    return G.sleep_nights(samples(spark, folder))
+    return G.sleep_nights(samples(spark, folder, ("sleep",)))
 
 
 # ---------------------------------------------------------------- ingestion
@@ -146,8 +156,7 @@ def sleep_weekly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recovery_view(spark: SparkSession, folder: str) -> DataFrame:
-    s = samples(spark, folder)
-    return G.recovery_view(G.daily_summary(s), G.sleep_nights(s))
+    return G.recovery_view(daily(spark, folder), nights(spark, folder))
 
 
 def recovery_band_weekly(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,8 +164,7 @@ def recovery_band_weekly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alert_rows(spark: SparkSession, folder: str) -> DataFrame:
-    s = samples(spark, folder)
-    return G.alerts(G.daily_summary(s), G.sleep_nights(s), read_table(spark, folder, "alert_rules"))
+    return G.alerts(daily(spark, folder), nights(spark, folder), read_table(spark, folder, "alert_rules"))
 
 
 def alerts(spark: SparkSession, folder: str) -> DataFrame:
