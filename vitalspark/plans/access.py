@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from vitalspark.functions.text import normalize_code
 from vitalspark.functions.times import ts_lit
 from vitalspark.operators import codes as C
-from vitalspark.sources.payloads import load_code_lists
-from vitalspark.sources.tables import changes, read_table, read_unique
+from vitalspark.operators import sessions as S
+from vitalspark.sources import sinks
+from vitalspark.sources.payloads import load_code_lists, load_sessions
+from vitalspark.sources.tables import as_instants, changes, read_table, read_unique
 
 AS_OF = "2024-04-01 00:00:00"
 
@@ -114,11 +116,36 @@ def codes_mark_redeemed(spark: SparkSession, folder: str) -> DataFrame:
     return marked.select("store_id", "id", "seq", "redeemed_at")
 
 
+REDEEM_OUTCOME_COLUMNS = ["store_id", "attempt_id", "device_id", "code_id", "outcome", "attempted_at"]
+
+
 def code_redeem_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome of every redemption attempt against the ledger."""
-    return decided_attempts(spark, folder).select(
-        "store_id", "attempt_id", "device_id", "code_id", "outcome", "attempted_at"
+    return decided_attempts(spark, folder).select(*REDEEM_OUTCOME_COLUMNS)
+
+
+def publish_redeem_batch(spark: SparkSession, folder: str, out_root: str) -> dict[str, str]:
+    """Decide a batch of attempts once and write its three effects as new versions
+    under ``out_root``: the outcomes, the ledger with each redeemed code stamped
+    with its attempt time, and the sessions with one session upserted per device
+    from its latest redeemed attempt.
+
+    The decisions are checkpointed, so all three tables see the same outcomes
+    even if an executor is lost while they are written.
+    """
+    sinks.use_checkpoints(spark)
+    decided = decided_attempts(spark, folder).checkpoint(eager=True)
+    won = decided.filter(F.col("outcome") == C.REDEEMED).select(
+        "store_id", F.col("code_id").alias("id"), F.col("attempted_at").alias("marked_at")
     )
+    stamped = C.mark_redeemed(_ledger(spark, folder), won).select(*C.LEDGER_COLUMNS)
+    stored, _ = load_sessions(read_unique(spark, folder, "session_snapshots"))
+    sessions = S.upsert(stored, S.from_redemptions(decided))
+    return {
+        "outcomes": sinks.write_snapshot(decided.select(*REDEEM_OUTCOME_COLUMNS), f"{out_root}/redeem_outcomes"),
+        "ledger": sinks.write_snapshot(stamped, f"{out_root}/code_ledger"),
+        "sessions": sinks.write_snapshot(sessions, f"{out_root}/sessions"),
+    }
 
 
 def apply_changes(ledger: DataFrame, code_changes: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -141,6 +168,12 @@ def ledger_apply_changes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def publish_ledger_changes(spark: SparkSession, folder: str, ledger_root: str) -> str:
+    """Write the changed ledger as a new version; readers switch to it only once
+    it is completely written (``sinks.read_snapshot``)."""
+    return sinks.write_snapshot(ledger_apply_changes(spark, folder), ledger_root)
+
+
 def issue_request_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How each raw issue request is read."""
     read = C.read_issue_requests(read_unique(spark, folder, "code_requests"))
@@ -156,6 +189,21 @@ def code_issue_batch(spark: SparkSession, folder: str) -> DataFrame:
     return issued
 
 
+def append_issued_codes(spark: SparkSession, folder: str, ledger_path: str, rejects_root: str) -> DataFrame:
+    """Issue codes for the folder's requests against the ledger table at
+    ``ledger_path`` and append them to it; requests with an out-of-range expiry
+    are written to ``rejects_root`` instead.
+
+    The random codes are checkpointed before the append, so a retried write
+    appends the same codes and later reads see the codes that were handed out.
+    """
+    ledger = as_instants(spark.read.parquet(ledger_path))
+    issued, rejected = C.issue_codes(read_unique(spark, folder, "code_requests"), ledger)
+    sinks.append(issued.select(*C.LEDGER_COLUMNS), ledger_path)
+    sinks.write_snapshot(rejected, rejects_root)
+    return issued
+
+
 # ---------------------------------------------------------------- snapshots
 
 def code_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,6 +218,16 @@ def code_snapshot_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return rejects
 
 
+def publish_code_snapshots(spark: SparkSession, folder: str, out_root: str) -> dict[str, str]:
+    """Write the codes read from stored lists, and the unreadable payloads and
+    elements with their store and reason, as new table versions."""
+    codes, rejects = load_code_lists(read_table(spark, folder, "code_snapshots"))
+    return {
+        "codes": sinks.write_snapshot(codes, f"{out_root}/snapshot_codes"),
+        "rejects": sinks.write_snapshot(rejects, f"{out_root}/snapshot_rejects"),
+    }
+
+
 def migrate_snapshots(ledger: DataFrame, loaded: DataFrame) -> DataFrame:
     """Browser-era lists appended to the ledger for stores the ledger lacks."""
     incoming = loaded.withColumn("patient_id", F.lit(None).cast("string")).join(
@@ -185,11 +243,28 @@ def code_snapshot_migrate(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def publish_migration(spark: SparkSession, folder: str, out_root: str) -> dict[str, str]:
+    """Write the ledger merged with the browser-era lists, and the rejected
+    payloads and elements, as new table versions."""
+    codes, rejects = load_code_lists(read_table(spark, folder, "code_snapshots"))
+    merged = migrate_snapshots(_ledger(spark, folder), codes)
+    return {
+        "ledger": sinks.write_snapshot(merged, f"{out_root}/code_ledger"),
+        "rejects": sinks.write_snapshot(rejects, f"{out_root}/snapshot_rejects"),
+    }
+
+
 def code_ledger_export(spark: SparkSession, folder: str) -> DataFrame:
     """Each clinic's code list as one newest-first JSON array."""
     return C.export_lists(_ledger(spark, folder))
 
 
+def publish_ledger_export(spark: SparkSession, folder: str, export_root: str) -> str:
+    """Write the export as a new version; the previous export stays current
+    until the new one is completely written."""
+    return sinks.write_snapshot(code_ledger_export(spark, folder), export_root)
+
+
 # ---------------------------------------------------------------- attempt reports
 
 def redemption_funnel(spark: SparkSession, folder: str) -> DataFrame:

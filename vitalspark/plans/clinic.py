@@ -11,6 +11,7 @@ from vitalspark.operators import roster as RO
 from vitalspark.operators import signals as G
 from vitalspark.plans.access import AS_OF
 from vitalspark.plans.health import daily, nights, samples
+from vitalspark.sources import sinks
 from vitalspark.sources.tables import read_table, read_unique
 
 TODAY = "2024-04-15"
@@ -92,5 +93,10 @@ def patient_enroll(spark: SparkSession, folder: str) -> DataFrame:
     return RO.enroll(_roster(spark, folder), read_unique(spark, folder, "enroll_requests"))
 
 
+def publish_roster(spark: SparkSession, folder: str, roster_root: str) -> str:
+    """Write the roster after enrollment as a new version of the roster table."""
+    return sinks.write_snapshot(patient_enroll(spark, folder), roster_root)
+
+
 def enroll_request_audit(spark: SparkSession, folder: str) -> DataFrame:
     return RO.request_audit(_roster(spark, folder), read_unique(spark, folder, "enroll_requests"))

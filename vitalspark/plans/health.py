@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalspark.functions.times import local_day
+from vitalspark.functions.times import local_day, month_start
 from vitalspark.operators import ingest as I
 from vitalspark.operators import signals as G
 from vitalspark.operators import uploads as U
+from vitalspark.operators.ordering import broadcast_if_small
 from vitalspark.sources import sinks
 from vitalspark.sources.tables import read_table, read_unique
 
@@ -231,3 +232,88 @@ def daily_summary_incremental(spark: SparkSession, folder: str, cutoff: str = ME
     existing = I.ingest(old)
     merged = merge_samples(existing, new)
     return refresh_daily(G.daily_summary(existing), merged, I.ingest(new))
+
+
+# ---------------------------------------------------------------- tables kept current
+
+DAILY_KEY = ["patient_id", "metric", "day"]
+
+
+def write_daily(spark: SparkSession, folder: str, daily_path: str) -> None:
+    """Persist the daily summaries for downstream jobs (see ``save_daily``)."""
+    save_daily(daily(spark, folder), daily_path)
+
+
+def save_daily(daily_rows: DataFrame, daily_path: str) -> None:
+    """Write daily summaries partitioned by month of day.
+
+    Downstream jobs read the table (``read_daily``) instead of parsing raw
+    records again; monthly partitions let an incremental refresh rewrite only
+    the months a batch of uploads touches.
+    """
+    table = daily_rows.withColumn("month", month_start("day"))
+    table.write.mode("overwrite").partitionBy("month").parquet(daily_path)
+
+
+def read_daily(spark: SparkSession, daily_path: str) -> DataFrame:
+    return spark.read.parquet(daily_path).drop("month")
+
+
+def merge_uploads(spark: SparkSession, batch_records: DataFrame, samples_path: str, merged_log: str) -> DataFrame:
+    """Merge a batch of raw records into the month-partitioned samples table in place.
+
+    Uploads already listed in ``merged_log`` are skipped, so a rerun after a
+    stop does not merge them again. Only the months the batch has samples in
+    are read, deduplicated against the batch and rewritten; other months are
+    left as they are. Merging is idempotent, so a stop between rewriting the
+    months and logging the uploads is repaired by the rerun. Returns the
+    batch's own samples (before merging), which name the daily rows to refresh.
+    """
+    if sinks.path_exists(spark, merged_log):
+        done = spark.read.parquet(merged_log).select("upload_id")
+        batch_records = batch_records.join(done, "upload_id", "left_anti")
+    sinks.use_checkpoints(spark)
+    batch_records = batch_records.checkpoint(eager=True)
+    incoming = I.with_month(I.ingest(batch_records))
+    merged = incoming
+    if sinks.path_exists(spark, samples_path):
+        # One row per calendar month of the batch.
+        months = broadcast_if_small(incoming.select("month").distinct(), 10_000)
+        current = spark.read.parquet(samples_path).join(months, "month", "left_semi")
+        merged = I.with_month(I.dedupe_samples(
+            current.select(*I.SAMPLE_COLUMNS).unionByName(incoming.select(*I.SAMPLE_COLUMNS))
+        ))
+    sinks.replace_partitions(merged, samples_path, ["month"])
+    sinks.append(
+        batch_records.select("upload_id").distinct().withColumn("merged_at", F.current_timestamp()), merged_log
+    )
+    return incoming.drop("month")
+
+
+def refresh_daily_table(spark: SparkSession, daily_path: str, samples_path: str, batch_samples: DataFrame) -> None:
+    """Recompute the daily rows a batch of samples touches, from the merged
+    samples table, and rewrite only the months holding them."""
+    touched = G.daily_summary(batch_samples).select(*DAILY_KEY).distinct()
+    touched_months = broadcast_if_small(touched.select(month_start("day").alias("month")).distinct(), 10_000)
+    # Samples are partitioned by UTC month of start_at, which is at most one
+    # month away from the local day's month.
+    sample_months = touched_months.select(
+        F.explode(F.array(F.add_months("month", -1), F.col("month"), F.add_months("month", 1))).alias("month")
+    ).distinct()
+    affected = (
+        spark.read.parquet(samples_path).join(broadcast_if_small(sample_months, 30_000), "month", "left_semi")
+        .withColumn("day", local_day("start_at", "utc_offset_min"))
+        .join(touched, DAILY_KEY, "left_semi")
+        .drop("day", "month")
+    )
+    recomputed = G.daily_summary(affected).withColumn("month", month_start("day"))
+    kept = (
+        spark.read.parquet(daily_path).join(touched_months, "month", "left_semi")
+        .join(touched, DAILY_KEY, "left_anti")
+    )
+    sinks.replace_partitions(kept.unionByName(recomputed.select(*kept.columns)), daily_path, ["month"])
+
+
+def write_samples(spark: SparkSession, records: DataFrame, samples_path: str) -> None:
+    """Create the month-partitioned samples table from raw records."""
+    I.with_month(I.ingest(records)).write.mode("overwrite").partitionBy("month").parquet(samples_path)

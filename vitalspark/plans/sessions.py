@@ -8,6 +8,7 @@ from vitalspark.functions.times import ts_lit
 from vitalspark.operators import panel
 from vitalspark.operators import sessions as S
 from vitalspark.plans.access import AS_OF, decided_attempts
+from vitalspark.sources import sinks
 from vitalspark.sources.payloads import load_sessions
 from vitalspark.sources.tables import changes, read_table, read_unique
 
@@ -48,6 +49,11 @@ def sessions_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return S.upsert(session_snapshot_load(spark, folder), new)
 
 
+def publish_sessions(spark: SparkSession, folder: str, sessions_root: str) -> str:
+    """Write the upserted sessions as a new version of the sessions table."""
+    return sinks.write_snapshot(sessions_upsert(spark, folder), sessions_root)
+
+
 def session_orphans(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
     """Per clinic, how device sessions fail validation."""
     snaps = _snapshots(spark, folder)

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitalspark.session import checkpoint_root
+
 _SUCCESS = "_SUCCESS"
 
 
@@ -63,3 +65,30 @@ def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> N
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath, _ = _fs(spark, path)
+    return fs.exists(jpath)
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Overwrite only the partitions of ``path`` that ``df`` has rows for.
+
+    Partitions ``df`` does not touch keep their files (dynamic partition
+    overwrite). ``df`` is checkpointed to the shared checkpoint folder first,
+    because it is usually computed from the very partitions it replaces.
+    """
+    use_checkpoints(df.sparkSession)
+    staged = df.checkpoint(eager=True)
+    (
+        staged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
+
+
+def use_checkpoints(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` write to the session's shared checkpoint folder."""
+    checkpoint_root(spark)
