@@ -14,8 +14,18 @@ JOBS = {
     "code_issuance_daily": (access.code_issuance_daily, ["store_id", "day"]),
     "access_log_daily_activity": (command_log.access_log_daily_activity, ["store_id", "day"]),
     "upload_status_history": (health.upload_status_history, ["upload_id"]),
+    "expiring_codes": (access.expiring_codes, ["store_id", "id"]),
+    "code_clash_report": (access.code_clash_report, ["store_id", "code"]),
+    "codes_lookup": (access.codes_lookup, ["attempt_id"]),
+    "access_log_validate": (command_log.access_log_validate, ["cmd_id"]),
+    "health_export_ingest": (
+        health.health_export_ingest,
+        ["patient_id", "metric", "source", "start_at", "end_at", "value", "category"],
+    ),
+    "daily_summary": (health.daily_summary, ["patient_id", "metric", "day"]),
+    "source_breakdown": (health.source_breakdown, ["patient_id", "source", "metric"]),
 }
-TABLES = ("code_ledger", "access_log", "upload_events")
+TABLES = ("code_ledger", "access_log", "upload_events", "health_records", "redeem_attempts")
 
 
 def test_every_sql_file_is_checked():
@@ -38,8 +48,10 @@ def _normal(df: pd.DataFrame, key, columns):
         elif df[c].dtype == object and len(df) and hasattr(df[c].dropna().iloc[0] if df[c].notna().any() else None, "isoformat"):
             df[c] = pd.to_datetime(df[c]).astype("datetime64[us]")
         elif pd.api.types.is_integer_dtype(df[c]):
-            df[c] = df[c].astype("int64")
-    return df.sort_values(key).reset_index(drop=True)
+            df[c] = df[c].astype("Int64")
+        elif df[c].map(lambda v: hasattr(v, "__len__") and not isinstance(v, str)).any():
+            df[c] = df[c].map(lambda v: None if v is None else tuple(v))
+    return df.sort_values(key, na_position="first").reset_index(drop=True)
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.001", "sf0.01", "odd"])
