@@ -1,5 +1,6 @@
 """Access-code rules on small ledgers built here (all ids and codes are made up)."""
 
+import datetime as dt
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -99,3 +100,37 @@ def test_purge_removes_only_named_stores(spark):
     ])
     stores = spark.createDataFrame([("s1",)], "store_id string")
     assert [r.id for r in C.purge(ledger, stores).collect()] == ["b"]
+
+
+def _guessing_brute_force(rows, hours=24, threshold=3):
+    by_device = {}
+    for store, device, at in rows:
+        by_device.setdefault((store, device), []).append(at)
+    out = {}
+    for key, times in by_device.items():
+        window = max(sum(1 for u in times if t - dt.timedelta(hours=hours) <= u <= t) for t in times)
+        if window >= threshold:
+            out[key] = (window, len(times), min(times), max(times))
+    return out
+
+
+def test_guessing_devices_against_brute_force(spark):
+    base = dt.datetime(2024, 3, 1, 8, 0, 0)
+    # Made-up attempts: a busy device over several days, ties at one instant, a
+    # miss exactly 24 hours after another (inside the window), and quiet devices.
+    rows = [("s1", "bot", base + dt.timedelta(minutes=37 * i)) for i in range(200)]
+    rows += [("s1", "tied", base)] * 3
+    rows += [("s1", "edge", base), ("s1", "edge", base + dt.timedelta(hours=12)),
+             ("s1", "edge", base + dt.timedelta(hours=24))]
+    rows += [("s1", "late", base), ("s1", "late", base + dt.timedelta(hours=12)),
+             ("s1", "late", base + dt.timedelta(hours=24, seconds=1))]
+    rows += [("s2", "bot", base + dt.timedelta(days=d)) for d in range(5)]
+    decided = spark.createDataFrame(
+        [(i, s, d, t, True, C.NOT_FOUND) for i, (s, d, t) in enumerate(rows)]
+        + [(10_000, "s1", "bot", base, False, C.CONSENT_REQUIRED)],
+        "attempt_id long, store_id string, device_id string, attempted_at timestamp, consent boolean, outcome string",
+    )
+    got = {(r.store_id, r.device_id): (r.max_in_24h, r.not_found, r.first_at, r.last_at)
+           for r in C.guessing_devices(decided).collect()}
+    assert got == _guessing_brute_force(rows)
+    assert ("s1", "late") not in got and got[("s1", "edge")][0] == 3

@@ -13,7 +13,7 @@ import uuid
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +24,7 @@ from vitalspark.functions.text import (
     CODE_ALPHABET, CODE_PATTERN, DEFAULT_LABEL, clean_label, js_trim, normalize_code,
 )
 from vitalspark.functions.times import expiry_display, hours_between, iso_text, truncate_ms, week_start
-from vitalspark.operators.ordering import broadcast_if_small, rank_in_order
+from vitalspark.operators.ordering import broadcast_if_small, last_value, rank_in_order, running_count
 from vitalspark.session import checkpoint_root
 
 LEDGER_COLUMNS = [
@@ -405,20 +405,46 @@ def redemption_funnel(decided: DataFrame) -> DataFrame:
 
 
 def guessing_devices(decided: DataFrame, hours: int = 24, threshold: int = 3) -> DataFrame:
-    """Devices with many not_found attempts within a sliding window of ``hours``."""
+    """Devices with many not_found attempts within a sliding window of ``hours``.
+
+    The count in [t - hours, t] is the device's running total of misses up to t
+    minus its running total before t - hours, found by an as-of lookup. Both
+    steps sort per (device, day), so a device that sends most of the attempts
+    (a guessing bot) still spreads over many tasks.
+    """
+    keys = ["store_id", "device_id"]
     misses = decided.filter(F.col("consent") & (F.col("outcome") == NOT_FOUND))
-    w = (
-        Window.partitionBy("store_id", "device_id")
-        .orderBy(F.unix_micros("attempted_at"))
-        .rangeBetween(-hours * 3_600_000_000, 0)
+    per_instant = misses.groupBy(*keys, "attempted_at").agg(F.count("*").alias("_n"))
+    totals = running_count(
+        per_instant, keys, [F.col("attempted_at")], F.col("_n"), F.to_date("attempted_at"), "_upto"
+    )
+    # Probes sort before totals at the same instant, so they see totals strictly before it.
+    start = F.col("attempted_at") - F.expr(f"INTERVAL {int(hours)} HOURS")
+    probes = totals.select(
+        *keys, start.alias("_at"), F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_upto"),
+        F.col("attempted_at").alias("_probe_of"),
+    )
+    marks = totals.select(
+        *keys, F.col("attempted_at").alias("_at"), F.lit(1).alias("_kind"), "_upto",
+        F.lit(None).cast("timestamp").alias("_probe_of"),
     )
-    counted = misses.withColumn("_in_window", F.count("*").over(w))
-    return counted.groupBy("store_id", "device_id").agg(
-        F.max("_in_window").alias("max_in_24h"),
+    before = (
+        last_value(marks.unionByName(probes), keys, F.struct("_at", "_kind"), "_upto", F.to_date("_at"), "_before")
+        .filter(F.col("_kind") == 0)
+        .select(*keys, F.col("_probe_of").alias("attempted_at"), "_before")
+    )
+    counted = totals.join(before, [*keys, "attempted_at"], "left").withColumn(
+        "_in_window", F.col("_upto") - F.coalesce(F.col("_before"), F.lit(0))
+    )
+    peaks = counted.groupBy(*keys).agg(F.max("_in_window").alias("max_in_24h"))
+    summary = misses.groupBy(*keys).agg(
         F.count("*").alias("not_found"),
         F.min("attempted_at").alias("first_at"),
         F.max("attempted_at").alias("last_at"),
-    ).filter(F.col("max_in_24h") >= threshold)
+    )
+    return peaks.filter(F.col("max_in_24h") >= threshold).join(summary, keys).select(
+        *keys, "max_in_24h", "not_found", "first_at", "last_at"
+    )
 
 
 # ---------------------------------------------------------------- export

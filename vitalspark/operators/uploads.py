@@ -7,11 +7,12 @@ unique per event, so "latest" is always ``max_by(..., seq)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalspark.functions.times import hours_between, local_day, month_start, whole_days_between
 from vitalspark.operators.ingest import BAD_DATE, BAD_ORDER, BAD_VALUE, SAMPLE_KEY, SKIPPED, VALID
+from vitalspark.operators.ordering import rank_in_order
 
 STATUSES = ("received", "processed", "partial", "failed")
 
@@ -33,10 +34,14 @@ def status_history(events: DataFrame) -> DataFrame:
     patient holds that patient's uploads only.
     """
     summary = status_summary(events)
-    w = Window.partitionBy("patient_id").orderBy(
-        F.col("first_event_at").desc_nulls_last(), F.col("upload_id").asc()
+    # Newest first, nulls last: the bucket (negated day, nulls after every day)
+    # follows that order, so a patient with very many uploads is ranked in pieces.
+    bucket = F.coalesce(-F.unix_date(F.to_date("first_event_at")), F.lit(1 << 30))
+    ranked = rank_in_order(
+        summary, ["patient_id"], [F.col("first_event_at").desc_nulls_last(), F.col("upload_id").asc()],
+        bucket, "position",
     )
-    return summary.withColumn("position", F.row_number().over(w)).select(
+    return ranked.withColumn("position", F.col("position").cast("int")).select(
         "upload_id", "patient_id", "first_event_at", "status", "n_events", "position"
     )
 
