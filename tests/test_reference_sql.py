@@ -24,6 +24,10 @@ JOBS = {
     ),
     "daily_summary": (health.daily_summary, ["patient_id", "metric", "day"]),
     "source_breakdown": (health.source_breakdown, ["patient_id", "source", "metric"]),
+    "weekly_trend": (health.weekly_trend, ["patient_id", "metric", "week_start"]),
+    "hrv_rolling": (health.hrv_rolling, ["patient_id", "day"]),
+    "resting_heart_rate": (health.resting_heart_rate, ["patient_id", "day"]),
+    "steps_weekly": (health.steps_weekly, ["patient_id", "week_start"]),
 }
 TABLES = ("code_ledger", "access_log", "upload_events", "health_records", "redeem_attempts")
 

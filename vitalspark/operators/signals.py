@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vitalspark.functions.times import local_day, shift_minutes, week_start
 from vitalspark.operators.ingest import NUMERIC_METRICS
-from vitalspark.operators.ordering import previous_value
+from vitalspark.operators.ordering import broadcast_if_small, previous_value
 
 BASELINE_DAYS = 28
 BASELINE_MIN_DAYS = 5
@@ -76,20 +76,25 @@ def hrv_rolling(daily: DataFrame, days: int = 7) -> DataFrame:
 
 
 def weekly_trend(daily: DataFrame) -> DataFrame:
-    """Mean daily value per Monday-based week, with change against the week before."""
+    """Mean daily value per Monday-based week, with change against the week before.
+
+    The previous week is the prior row of the (patient, metric) in week order
+    when it starts exactly 7 days earlier. A window over the weekly rows (at
+    most one per week) reads the daily table once, where a self-join would
+    compute it twice.
+    """
     weeks = (
         daily.withColumn("week_start", week_start("day"))
         .groupBy("patient_id", "metric", "week_start")
         .agg(F.avg("value").alias("week_mean"), F.count("*").cast("int").alias("days"))
     )
-    prev = weeks.select(
-        "patient_id", "metric",
-        F.date_add("week_start", 7).alias("week_start"),
-        F.col("week_mean").alias("_prev_mean"),
+    w = Window.partitionBy("patient_id", "metric").orderBy("week_start")
+    prev_mean = F.when(
+        F.lag("week_start").over(w) == F.date_sub("week_start", 7), F.lag("week_mean").over(w)
     )
     change = F.col("week_mean") - F.col("_prev_mean")
     return (
-        weeks.join(prev, ["patient_id", "metric", "week_start"], "left")
+        weeks.withColumn("_prev_mean", prev_mean)
         .select(
             "patient_id", "metric", "week_start", "week_mean", "days",
             change.alias("change"),
@@ -287,14 +292,14 @@ def metric_values(daily: DataFrame, nights: DataFrame) -> DataFrame:
 def alerts(daily: DataFrame, nights: DataFrame, rules: DataFrame) -> DataFrame:
     """Patient-days where value / baseline is strictly beyond a rule's ratio.
 
-    The rules table is a handful of rows and is broadcast; the join is on metric
-    with the direction test as a residual predicate.
+    The rules table is broadcast once its row count is checked to be small; the
+    join is on metric with the direction test as a residual predicate.
     """
     values = with_baseline(metric_values(daily, nights), keys=("patient_id", "metric"))
     values = values.filter(F.col("baseline").isNotNull() & (F.col("baseline") != 0)).withColumn(
         "ratio_observed", F.col("value") / F.col("baseline")
     )
-    r = F.broadcast(rules.select("rule_id", "metric", "direction", F.col("ratio").alias("_rule_ratio")))
+    r = broadcast_if_small(rules.select("rule_id", "metric", "direction", F.col("ratio").alias("_rule_ratio")))
     hit = (
         ((F.col("direction") == "below") & (F.col("ratio_observed") < F.col("_rule_ratio")))
         | ((F.col("direction") == "above") & (F.col("ratio_observed") > F.col("_rule_ratio")))
