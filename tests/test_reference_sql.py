@@ -28,8 +28,11 @@ JOBS = {
     "hrv_rolling": (health.hrv_rolling, ["patient_id", "day"]),
     "resting_heart_rate": (health.resting_heart_rate, ["patient_id", "day"]),
     "steps_weekly": (health.steps_weekly, ["patient_id", "week_start"]),
+    "sleep_nights": (health.sleep_nights, ["patient_id", "night"]),
+    "alerts": (health.alerts, ["patient_id", "day", "rule_id"]),
+    "recovery_view": (health.recovery_view, ["patient_id", "day"]),
 }
-TABLES = ("code_ledger", "access_log", "upload_events", "health_records", "redeem_attempts")
+TABLES = ("code_ledger", "access_log", "upload_events", "health_records", "redeem_attempts", "alert_rules")
 
 
 def test_every_sql_file_is_checked():
