@@ -31,8 +31,15 @@ JOBS = {
     "sleep_nights": (health.sleep_nights, ["patient_id", "night"]),
     "alerts": (health.alerts, ["patient_id", "day", "rule_id"]),
     "recovery_view": (health.recovery_view, ["patient_id", "day"]),
+    "code_redeem_batch": (access.code_redeem_batch, ["attempt_id"]),
+    "codes_mark_redeemed": (access.codes_mark_redeemed, ["store_id", "seq", "id"]),
+    "codes_revoke": (access.codes_revoke, ["store_id", "seq", "id"]),
+    "codes_purge": (access.codes_purge, ["store_id", "seq", "id"]),
+    "codes_redeemable": (access.codes_redeemable, ["store_id", "seq", "id"]),
+    "upload_failure_report": (health.upload_failure_report, ["upload_id"]),
+    "time_to_redeem": (access.time_to_redeem, ["store_id", "week_start"]),
 }
-TABLES = ("code_ledger", "access_log", "upload_events", "health_records", "redeem_attempts", "alert_rules")
+TABLES = ("code_ledger", "access_log", "upload_events", "health_records", "redeem_attempts", "alert_rules", "code_changes")
 
 
 def test_every_sql_file_is_checked():
