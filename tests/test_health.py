@@ -122,3 +122,66 @@ def test_alerts_fire_strictly_beyond_the_ratio(spark):
     got = sorted((r.day, round(r.ratio_observed, 6)) for r in G.alerts(daily, nights, rules).collect())
     # day 6: 40 / mean(days 1-5) = 0.8 is not strictly below; day 7: 30 / mean(days 1-6) is
     assert got == [(date(2024, 1, 7), round(30 / (290 / 6), 6))]
+
+
+def _retry_lag_brute_force(events):
+    ends = {}
+    for upload, patient, seq, status, at in events:
+        e = ends.setdefault(upload, {"seqs": []})
+        e["seqs"].append((seq, patient, status, at))
+    finals = {}
+    for upload, e in ends.items():
+        seq, patient, status, at = max(e["seqs"], key=lambda x: x[0])
+        times = [x[3] for x in e["seqs"] if x[3] is not None]
+        finals[upload] = (patient, status, at, min(times) if times else None)
+    out = {}
+    for upload, (patient, status, at, _) in finals.items():
+        if status != "failed" or at is None:
+            continue
+        later = sorted(
+            (first, u) for u, (p, st, _, first) in finals.items()
+            if p == patient and st == "processed" and first is not None and first >= at
+        )
+        if later:
+            first, u = later[0]
+            out[upload] = (patient, at, u, first, round((first - at).total_seconds() / 3600, 6))
+        else:
+            out[upload] = (patient, at, None, None, None)
+    return out
+
+
+def _retry_lag_rows(df):
+    return {r.upload_id: (r.patient_id, r.failed_at, r.next_upload_id, r.next_received_at,
+                          None if r.lag_hours is None else round(r.lag_hours, 6)) for r in df.collect()}
+
+
+def test_upload_retry_lag_against_brute_force(spark, data_root):
+    from vitalspark.operators import uploads as U
+    from vitalspark.sources.tables import read_unique
+
+    t = datetime(2024, 3, 1, 9, 0)
+    h = timedelta(hours=1)
+    # Made-up upload logs: a failure answered at the same instant, two successes
+    # first seen together, a failure with no later success, a null time, and a
+    # failure that was later processed (not failed in the end).
+    events = [
+        ("u1", "p1", 1, "received", t), ("u1", "p1", 2, "failed", t + h),
+        ("u2", "p1", 3, "received", t + h), ("u2", "p1", 4, "processed", t + 2 * h),
+        ("u3", "p1", 5, "received", t + 5 * h), ("u3", "p1", 6, "failed", t + 6 * h),
+        ("u5", "p1", 7, "received", t + 9 * h), ("u5", "p1", 8, "processed", t + 9 * h),
+        ("u4", "p1", 9, "received", t + 9 * h), ("u4", "p1", 10, "processed", t + 10 * h),
+        ("u6", "p2", 11, "received", t), ("u6", "p2", 12, "failed", t + 30 * 24 * h),
+        ("u7", "p2", 13, "received", None), ("u7", "p2", 14, "failed", None),
+        ("u8", "p2", 15, "failed", t), ("u8", "p2", 16, "processed", t + h),
+        ("u9", "p2", 17, "received", t - 3 * 24 * h), ("u9", "p2", 18, "processed", t - 2 * 24 * h),
+    ]
+    df = spark.createDataFrame(events, "upload_id string, patient_id string, seq long, status string, event_at timestamp")
+    got = _retry_lag_rows(U.retry_lag(df))
+    assert got == _retry_lag_brute_force(events)
+    assert got["u1"][2] == "u2" and got["u3"][2] == "u4" and got["u6"][2] is None and "u7" not in got
+
+    for name in ("sf0.01", "odd"):
+        real = read_unique(spark, f"{data_root}/{name}", "upload_events")
+        rows = [(r.upload_id, r.patient_id, r.seq, r.status, r.event_at)
+                for r in real.select("upload_id", "patient_id", "seq", "status", "event_at").collect()]
+        assert _retry_lag_rows(U.retry_lag(real)) == _retry_lag_brute_force(rows)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vitalspark.functions.times import hours_between, local_day, month_start, whole_days_between
 from vitalspark.operators.ingest import BAD_DATE, BAD_ORDER, BAD_VALUE, SAMPLE_KEY, SKIPPED, VALID
-from vitalspark.operators.ordering import rank_in_order
+from vitalspark.operators.ordering import last_value, rank_in_order
 
 STATUSES = ("received", "processed", "partial", "failed")
 
@@ -66,6 +66,53 @@ def failure_report(events: DataFrame) -> DataFrame:
     )
 
 
+def retry_lag(events: DataFrame) -> DataFrame:
+    """For each upload that ended failed, the patient's next upload that ended
+    processed, and how long the patient went without a working upload.
+
+    An upload ends with the status of its highest seq; it failed at that
+    event's time and a processed upload counts from its first event. The next
+    success is the earliest processed upload first seen at or after the failure
+    (the lowest upload_id among those seen at the same instant), found by an
+    as-of lookup in reverse time order that sorts per (patient, day), so a
+    patient with very many uploads still spreads over many tasks. One row per
+    failed upload with a known failure time; the next columns stay null while
+    no later upload has succeeded.
+    """
+    ends = events.groupBy("upload_id").agg(
+        F.max_by("patient_id", "seq").alias("patient_id"),
+        F.max_by("status", "seq").alias("final_status"),
+        F.max_by("event_at", "seq").alias("final_at"),
+        F.min("event_at").alias("first_at"),
+    )
+    failed = ends.filter((F.col("final_status") == "failed") & F.col("final_at").isNotNull())
+    successes = (
+        ends.filter((F.col("final_status") == "processed") & F.col("first_at").isNotNull())
+        .groupBy("patient_id", "first_at")
+        .agg(F.min("upload_id").alias("next_upload_id"))
+    )
+    found = F.struct(F.col("first_at").alias("next_received_at"), "next_upload_id")
+    marks = successes.select(
+        "patient_id", F.lit(None).cast("string").alias("upload_id"), F.col("first_at").alias("_at"),
+        F.lit(0).alias("_kind"), found.alias("_next"),
+    )
+    probes = failed.select(
+        "patient_id", "upload_id", F.col("final_at").alias("_at"), F.lit(1).alias("_kind"),
+        F.lit(None).cast(marks.schema["_next"].dataType).alias("_next"),
+    )
+    # Latest first; at one instant the success comes before the failure it answers.
+    backwards = F.struct((-F.unix_micros("_at")).alias("_t"), F.col("_kind"))
+    looked_up = last_value(
+        marks.unionByName(probes), ["patient_id"], backwards, "_next", -F.unix_date(F.to_date("_at")), "_found"
+    ).filter(F.col("_kind") == 1)
+    return looked_up.select(
+        "upload_id", "patient_id", F.col("_at").alias("failed_at"),
+        F.col("_found.next_upload_id").alias("next_upload_id"),
+        F.col("_found.next_received_at").alias("next_received_at"),
+        hours_between(F.col("_found.next_received_at"), F.col("_at")).alias("lag_hours"),
+    )
+
+
 def export_times(classified: DataFrame) -> DataFrame:
     """Per upload: its patient and latest readable export instant."""
     return classified.groupBy("upload_id").agg(

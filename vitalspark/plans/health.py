@@ -183,6 +183,11 @@ def upload_failure_report(spark: SparkSession, folder: str) -> DataFrame:
     return U.failure_report(read_unique(spark, folder, "upload_events"))
 
 
+def upload_retry_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per failed upload, the patient's next successful upload and the hours between."""
+    return U.retry_lag(read_unique(spark, folder, "upload_events"))
+
+
 def upload_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
     return U.delivery_lag(classified(spark, folder), read_unique(spark, folder, "upload_events"))
 
