@@ -38,6 +38,7 @@ JOBS = {
     "codes_redeemable": (access.codes_redeemable, ["store_id", "seq", "id"]),
     "upload_failure_report": (health.upload_failure_report, ["upload_id"]),
     "time_to_redeem": (access.time_to_redeem, ["store_id", "week_start"]),
+    "code_reissue_report": (access.code_reissue_report, ["store_id", "week_start"]),
 }
 TABLES = ("code_ledger", "access_log", "upload_events", "health_records", "redeem_attempts", "alert_rules", "code_changes")
 

@@ -447,6 +447,33 @@ def guessing_devices(decided: DataFrame, hours: int = 24, threshold: int = 3) ->
     )
 
 
+def reissue_report(codes: DataFrame) -> DataFrame:
+    """Per clinic and week of a patient's first redemption: patients who redeemed,
+    how many of them needed more than one code first, and the extra codes issued.
+
+    A patient's codes before the first redeemed one (by redemption time, then
+    seq) are those with a seq up to its seq. Both steps are aggregations per
+    (clinic, patient), combined on the map side, and the join back has one
+    row per patient on its right side.
+    """
+    linked = codes.filter(F.col("patient_id").isNotNull())
+    first = (
+        linked.filter(F.col("redeemed_at").isNotNull())
+        .groupBy("store_id", "patient_id")
+        .agg(F.min(F.struct("redeemed_at", "seq")).alias("_first"))
+    )
+    needed = (
+        linked.join(first, ["store_id", "patient_id"])
+        .groupBy("store_id", "patient_id", "_first")
+        .agg(F.count_if(F.col("seq") <= F.col("_first.seq")).alias("_codes"))
+    )
+    return needed.groupBy("store_id", week_start(F.to_date("_first.redeemed_at")).alias("week_start")).agg(
+        F.count("*").alias("patients_redeemed"),
+        F.count_if(F.col("_codes") > 1).alias("patients_reissued"),
+        F.sum(F.col("_codes") - 1).alias("extra_codes"),
+    )
+
+
 # ---------------------------------------------------------------- export
 
 def export_lists(codes: DataFrame) -> DataFrame:

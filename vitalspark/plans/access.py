@@ -73,6 +73,11 @@ def time_to_redeem(spark: SparkSession, folder: str) -> DataFrame:
     return C.time_to_redeem_weekly(_ledger(spark, folder))
 
 
+def code_reissue_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per clinic and week, patients who needed more than one code before a redemption succeeded."""
+    return C.reissue_report(_ledger(spark, folder))
+
+
 def time_to_redeem_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return C.time_to_redeem_quantiles(_ledger(spark, folder))
 
