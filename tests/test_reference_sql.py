@@ -6,7 +6,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from vitalspark.plans import access, command_log, health, jobs_with_sql, reference_sql
+from vitalspark.plans import access, clinic, command_log, health, jobs_with_sql, reference_sql
 
 JOBS = {
     "code_status_counts": (access.code_status_counts, ["store_id"]),
@@ -39,8 +39,14 @@ JOBS = {
     "upload_failure_report": (health.upload_failure_report, ["upload_id"]),
     "time_to_redeem": (access.time_to_redeem, ["store_id", "week_start"]),
     "code_reissue_report": (access.code_reissue_report, ["store_id", "week_start"]),
+    "redemption_funnel": (access.redemption_funnel, ["store_id", "day"]),
+    "ledger_apply_changes": (access.ledger_apply_changes, ["store_id", "seq", "id"]),
+    "export_quality_report": (health.export_quality_report, ["upload_id"]),
+    "patient_code_history": (clinic.patient_code_history, ["patient_id"]),
+    "roster_invite_gaps": (clinic.roster_invite_gaps, ["patient_id"]),
+    "sleep_weekly": (health.sleep_weekly, ["patient_id", "week_start"]),
 }
-TABLES = ("code_ledger", "access_log", "upload_events", "health_records", "redeem_attempts", "alert_rules", "code_changes")
+TABLES = ("code_ledger", "access_log", "upload_events", "health_records", "redeem_attempts", "alert_rules", "code_changes", "patient_roster")
 
 
 def test_every_sql_file_is_checked():
