@@ -45,6 +45,12 @@ JOBS = {
     "patient_code_history": (clinic.patient_code_history, ["patient_id"]),
     "roster_invite_gaps": (clinic.roster_invite_gaps, ["patient_id"]),
     "sleep_weekly": (health.sleep_weekly, ["patient_id", "week_start"]),
+    "upload_coverage": (health.upload_coverage, ["upload_id"]),
+    "backfill_report": (health.backfill_report, ["patient_id", "export_month"]),
+    "duplicate_sample_report": (health.duplicate_sample_report, ["patient_id"]),
+    "upload_delivery_lag": (health.upload_delivery_lag, ["upload_id"]),
+    "utc_offset_changes": (health.utc_offset_changes, ["patient_id", "changed_at", "from_offset", "to_offset"]),
+    "codes_status": (access.codes_status, ["store_id", "position"]),
 }
 TABLES = ("code_ledger", "access_log", "upload_events", "health_records", "redeem_attempts", "alert_rules", "code_changes", "patient_roster")
 
