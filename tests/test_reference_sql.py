@@ -51,6 +51,14 @@ JOBS = {
     "upload_delivery_lag": (health.upload_delivery_lag, ["upload_id"]),
     "utc_offset_changes": (health.utc_offset_changes, ["patient_id", "changed_at", "from_offset", "to_offset"]),
     "codes_status": (access.codes_status, ["store_id", "position"]),
+    "alert_digest": (clinic.alert_digest, ["store_id", "day", "rule_id"]),
+    "today_summary": (clinic.today_summary, ["store_id"]),
+    "clinic_weekly_report": (clinic.clinic_weekly_report, ["store_id", "week_start"]),
+    "metric_completeness": (clinic.metric_completeness, ["patient_id", "month"]),
+    "patient_silence": (clinic.patient_silence, ["patient_id"]),
+    "patient_onboarding": (clinic.patient_onboarding, ["patient_id"]),
+    "activity_trend": (clinic.activity_trend, ["store_id", "day"]),
+    "patient_directory": (clinic.patient_directory, ["patient_id"]),
 }
 TABLES = ("code_ledger", "access_log", "upload_events", "health_records", "redeem_attempts", "alert_rules", "code_changes", "patient_roster")
 
