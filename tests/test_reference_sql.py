@@ -59,8 +59,19 @@ JOBS = {
     "patient_onboarding": (clinic.patient_onboarding, ["patient_id"]),
     "activity_trend": (clinic.activity_trend, ["store_id", "day"]),
     "patient_directory": (clinic.patient_directory, ["patient_id"]),
+    "recovery_band_weekly": (health.recovery_band_weekly, ["patient_id", "week_start"]),
+    "patient_record": (clinic.patient_record, ["patient_id"]),
+    "patient_enroll": (clinic.patient_enroll, ["patient_id"]),
+    "enroll_request_audit": (clinic.enroll_request_audit, ["request_id"]),
+    "code_ledger_validate": (access.code_ledger_validate, ["store_id", "seq", "id", "problem"]),
 }
-TABLES = ("code_ledger", "access_log", "upload_events", "health_records", "redeem_attempts", "alert_rules", "code_changes", "patient_roster")
+# Jobs whose result must equal another job's statement: incremental maintenance
+# over a split of the uploads gives the same table as computing over all of them.
+SAME_AS = {
+    "samples_merge": (health.samples_merge, "health_export_ingest"),
+    "daily_summary_incremental": (health.daily_summary_incremental, "daily_summary"),
+}
+TABLES = ("code_ledger", "access_log", "upload_events", "health_records", "redeem_attempts", "alert_rules", "code_changes", "patient_roster", "code_requests", "enroll_requests")
 
 
 def test_every_sql_file_is_checked():
@@ -100,3 +111,16 @@ def test_job_matches_sql(spark, data_root, folder_name, name):
     pd.testing.assert_frame_equal(
         _normal(got, key, list(got.columns)), _normal(expected, key, list(got.columns)), check_dtype=False
     )
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(SAME_AS))
+def test_incremental_job_matches_full_sql(spark, data_root, folder_name, name):
+    folder = os.path.join(data_root, folder_name)
+    job, statement = SAME_AS[name]
+    key = JOBS[statement][1]
+    got = job(spark, folder).toPandas()
+    expected = _duck(folder, reference_sql(statement))
+    assert sorted(got.columns) == sorted(expected.columns)
+    columns = list(expected.columns)
+    pd.testing.assert_frame_equal(_normal(got, key, columns), _normal(expected, key, columns), check_dtype=False)
