@@ -6,7 +6,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from vitalspark.plans import access, clinic, command_log, health, jobs_with_sql, reference_sql
+from vitalspark.plans import access, clinic, command_log, health, jobs_with_sql, reference_sql, sessions
 
 JOBS = {
     "code_status_counts": (access.code_status_counts, ["store_id"]),
@@ -64,6 +64,11 @@ JOBS = {
     "patient_enroll": (clinic.patient_enroll, ["patient_id"]),
     "enroll_request_audit": (clinic.enroll_request_audit, ["request_id"]),
     "code_ledger_validate": (access.code_ledger_validate, ["store_id", "seq", "id", "problem"]),
+    "session_snapshot_load": (sessions.session_snapshot_load, ["store_id", "device_id"]),
+    "sessions_validate": (sessions.sessions_validate, ["store_id", "device_id"]),
+    "sessions_gate": (sessions.sessions_gate, ["store_id", "device_id"]),
+    "sessions_clear": (sessions.sessions_clear, ["store_id", "device_id"]),
+    "sessions_upsert": (sessions.sessions_upsert, ["store_id", "device_id"]),
 }
 # Jobs whose result must equal another job's statement: incremental maintenance
 # over a split of the uploads gives the same table as computing over all of them.
@@ -71,7 +76,10 @@ SAME_AS = {
     "samples_merge": (health.samples_merge, "health_export_ingest"),
     "daily_summary_incremental": (health.daily_summary_incremental, "daily_summary"),
 }
-TABLES = ("code_ledger", "access_log", "upload_events", "health_records", "redeem_attempts", "alert_rules", "code_changes", "patient_roster", "code_requests", "enroll_requests")
+TABLES = (
+    "code_ledger", "access_log", "upload_events", "health_records", "redeem_attempts", "alert_rules",
+    "code_changes", "patient_roster", "code_requests", "enroll_requests", "session_snapshots",
+)
 
 
 def test_every_sql_file_is_checked():
