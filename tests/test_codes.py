@@ -1,6 +1,8 @@
 """Access-code rules on small ledgers built here (all ids and codes are made up)."""
 
 import datetime as dt
+
+import pytest
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -134,3 +136,30 @@ def test_guessing_devices_against_brute_force(spark):
            for r in C.guessing_devices(decided).collect()}
     assert got == _guessing_brute_force(rows)
     assert ("s1", "late") not in got and got[("s1", "edge")][0] == 3
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_export_loads_back_in_order(spark, data_root, folder_name):
+    from vitalspark.plans import access
+    from vitalspark.sources.payloads import load_code_lists
+
+    folder = f"{data_root}/{folder_name}"
+    ledger = access._ledger(spark, folder)
+    exported = access.code_ledger_export(spark, folder)
+    loaded, rejects = load_code_lists(exported.select("store_id", "payload"))
+    assert rejects.count() == 0
+    fields = ["id", "code", "patient_label", "created_at", "expires_at", "revoked", "redeemed_at"]
+
+    def newest_first(df):
+        # Millisecond precision, as browsers store times.
+        df = df.select("store_id", "seq", *[F.date_trunc("millisecond", c).alias(c) if c.endswith("_at") else c
+                                            for c in fields])
+        out = {}
+        for r in df.collect():
+            out.setdefault(r.store_id, []).append(r)
+        return {s: [tuple(r[f] for f in fields) for r in sorted(rows, key=lambda r: (-r.seq, r.id))]
+                for s, rows in out.items()}
+
+    assert newest_first(loaded) == newest_first(ledger)
+    counts = {r.store_id: r.n_codes for r in exported.collect()}
+    assert counts == {r.store_id: r["count"] for r in ledger.groupBy("store_id").count().collect()}

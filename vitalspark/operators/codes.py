@@ -490,8 +490,11 @@ def export_lists(codes: DataFrame) -> DataFrame:
         ),
         {"ignoreNullFields": "false"},
     )
-    grouped = codes.select("store_id", "seq", "id", element.alias("_json")).groupBy("store_id").agg(
-        F.sort_array(F.collect_list(F.struct("seq", "id", "_json")), asc=False).alias("_items")
+    # Newest first: seq descending, then id ascending among repeated seq (the code list's order).
+    grouped = codes.select(
+        "store_id", (-F.col("seq")).alias("_newest"), "id", element.alias("_json")
+    ).groupBy("store_id").agg(
+        F.sort_array(F.collect_list(F.struct("_newest", "id", "_json"))).alias("_items")
     )
     return grouped.select(
         "store_id",
