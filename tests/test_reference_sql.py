@@ -69,6 +69,9 @@ JOBS = {
     "sessions_gate": (sessions.sessions_gate, ["store_id", "device_id"]),
     "sessions_clear": (sessions.sessions_clear, ["store_id", "device_id"]),
     "sessions_upsert": (sessions.sessions_upsert, ["store_id", "device_id"]),
+    "session_orphans": (sessions.session_orphans, ["store_id"]),
+    "patient_devices": (sessions.patient_devices, ["patient_id"]),
+    "sleep_consistency": (health.sleep_consistency, ["patient_id", "night"]),
 }
 # Jobs whose result must equal another job's statement: incremental maintenance
 # over a split of the uploads gives the same table as computing over all of them.
