@@ -72,6 +72,8 @@ JOBS = {
     "session_orphans": (sessions.session_orphans, ["store_id"]),
     "patient_devices": (sessions.patient_devices, ["patient_id"]),
     "sleep_consistency": (health.sleep_consistency, ["patient_id", "night"]),
+    "health_quarantine": (health.health_quarantine, ["upload_id", "record_type", "start_date", "end_date", "value", "reason"]),
+    "invalid_uploads": (health.invalid_uploads, ["upload_id", "patient_id"]),
 }
 # Jobs whose result must equal another job's statement: incremental maintenance
 # over a split of the uploads gives the same table as computing over all of them.
