@@ -1,6 +1,8 @@
 """Access-code rules on small ledgers built here (all ids and codes are made up)."""
 
 import datetime as dt
+import math
+import re
 
 import pytest
 from datetime import datetime
@@ -163,3 +165,48 @@ def test_export_loads_back_in_order(spark, data_root, folder_name):
     assert newest_first(loaded) == newest_first(ledger)
     counts = {r.store_id: r.n_codes for r in exported.collect()}
     assert counts == {r.store_id: r["count"] for r in ledger.groupBy("store_id").count().collect()}
+
+
+JS_WHITE = "\t\n\x0b\x0c\r       　﻿" + "".join(
+    chr(c) for c in range(0x2000, 0x200B)
+)
+
+
+def _js_number(text):
+    t = text.strip(JS_WHITE)
+    if t == "":
+        return 0.0
+    if re.fullmatch(r"[+-]?(Infinity|([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)", t):
+        return float(t)
+    for prefix, base in (("0x", 16), ("0o", 8), ("0b", 2)):
+        if t[:2].lower() == prefix and len(t) > 2:
+            try:
+                return float(int(t[2:], base))
+            except ValueError:
+                return math.nan
+    return math.nan
+
+
+def test_issue_requests_read_like_a_browser(spark):
+    at = datetime(2024, 3, 1, 9, 30, 15, 123456)
+    # Made-up requests: validity texts as typed into a form, labels with odd spacing.
+    texts = ["7", " 30 ", "", "0", "NaN", "7d", "0x10", "0o7", "0b11", "1e1", ".5", "0.5", "-3", "1.5",
+             "Infinity", "-Infinity", "+2", "1e400", "3e10", "  4 ﻿", "0x", "--1", "1_000", "\u00855"]
+    labels = [None, "", "  ", " Ann﻿", "\u0085Bo", " Chi Lee ", "Dee"]
+    rows = [(i, "s1", f"p{i}", labels[i % len(labels)], t, at) for i, t in enumerate(texts)]
+    requests = spark.createDataFrame(
+        rows, "request_id long, store_id string, patient_id string, patient_label string, "
+              "validity_days string, requested_at timestamp")
+    got = {r.request_id: r for r in C.read_issue_requests(requests).collect()}
+    created_ms = int(datetime(2024, 3, 1, 9, 30, 15, 123000).timestamp() * 1000)
+    for i, text in enumerate(texts):
+        n = _js_number(text)
+        defaulted = math.isnan(n) or n == 0
+        days = max(14.0 if defaulted else n, 1.0)
+        rejected = math.isinf(days) or abs(created_ms + math.floor(days * 86_400_000)) > 8_640_000_000_000_000
+        label = (labels[i % len(labels)] or "").strip(JS_WHITE) or "Patient"
+        r = got[i]
+        assert (r.days, r.days_defaulted, r.days_raised, r.rejected) == (
+            days, defaulted, (not defaulted) and n < 1, rejected), text
+        assert r.validity_ms == (None if rejected else math.floor(days * 86_400_000)), text
+        assert (r.label, r.label_defaulted) == (label, label == "Patient" and labels[i % len(labels)] != "Patient")
