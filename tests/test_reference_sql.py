@@ -74,6 +74,7 @@ JOBS = {
     "sleep_consistency": (health.sleep_consistency, ["patient_id", "night"]),
     "health_quarantine": (health.health_quarantine, ["upload_id", "record_type", "start_date", "end_date", "value", "reason"]),
     "invalid_uploads": (health.invalid_uploads, ["upload_id", "patient_id"]),
+    "code_snapshot_load": (access.code_snapshot_load, ["store_id", "seq"]),
 }
 # Jobs whose result must equal another job's statement: incremental maintenance
 # over a split of the uploads gives the same table as computing over all of them.
@@ -84,6 +85,7 @@ SAME_AS = {
 TABLES = (
     "code_ledger", "access_log", "upload_events", "health_records", "redeem_attempts", "alert_rules",
     "code_changes", "patient_roster", "code_requests", "enroll_requests", "session_snapshots",
+    "code_snapshots",
 )
 
 
@@ -137,3 +139,45 @@ def test_incremental_job_matches_full_sql(spark, data_root, folder_name, name):
     assert sorted(got.columns) == sorted(expected.columns)
     columns = list(expected.columns)
     pd.testing.assert_frame_equal(_normal(got, key, columns), _normal(expected, key, columns), check_dtype=False)
+
+
+def test_snapshot_load_matches_sql_on_malformed_lists(spark, tmp_path):
+    # Made-up stored code lists: broken JSON, wrong shapes and bad elements.
+    good = '{"id":"a","code":"SC-AAAA-AAAA","patientLabel":"Ann","createdAt":"2024-01-02T03:04:05.678Z",' \
+           '"expiresAt":"2024-01-09T03:04:05.678Z","revoked":false,"redeemedAt":null}'
+    payloads = {
+        "s-ok": f'[{good},{good.replace(chr(34) + "a" + chr(34), chr(34) + "b" + chr(34))}]',
+        "s-truncated": f"[{good}",
+        "s-single-quotes": "[{'id':'x'}]",
+        "s-trailing": f"[{good}] x",
+        "s-object": good,
+        "s-scalar": f"[{good}, 5]",
+        "s-empty": "[]",
+        "s-blank": "  ",
+        "s-null": None,
+        "s-json-null": "null",
+        "s-elements": "[" + ",".join([
+            "null",
+            good.replace('"revoked":false', '"revoked":"no"'),
+            good.replace('"redeemedAt":null', '"redeemedAt":12'),
+            good.replace('"redeemedAt":null', '"redeemedAt":"yesterday"'),
+            good.replace('"redeemedAt":null', '"redeemedAt":"2024-01-03T00:00:00Z"'),
+            good.replace('"createdAt":"2024-01-02T03:04:05.678Z"', '"createdAt":"soon"'),
+            '{"revoked":true}',
+            good.replace('"redeemedAt":null,', '').replace(',"redeemedAt":null', ''),
+        ]) + "]",
+    }
+    folder = tmp_path / "lists"
+    folder.mkdir()
+    pd.DataFrame({"store_id": list(payloads), "payload": list(payloads.values())}).to_parquet(
+        folder / "code_snapshots.parquet")
+    got = access.code_snapshot_load(spark, str(folder)).toPandas()
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW code_snapshots AS SELECT * FROM read_parquet('{folder}/code_snapshots.parquet')")
+    expected = con.execute(reference_sql("code_snapshot_load")).df()
+    key = ["store_id", "seq"]
+    assert set(got.store_id) == {"s-ok", "s-elements"}
+    pd.testing.assert_frame_equal(
+        _normal(got, key, list(got.columns)), _normal(expected, key, list(got.columns)), check_dtype=False
+    )
