@@ -37,6 +37,7 @@ JOBS = {
     "codes_purge": (access.codes_purge, ["store_id", "seq", "id"]),
     "codes_redeemable": (access.codes_redeemable, ["store_id", "seq", "id"]),
     "upload_failure_report": (health.upload_failure_report, ["upload_id"]),
+    "upload_retry_lag": (health.upload_retry_lag, ["upload_id"]),
     "time_to_redeem": (access.time_to_redeem, ["store_id", "week_start"]),
     "code_reissue_report": (access.code_reissue_report, ["store_id", "week_start"]),
     "redemption_funnel": (access.redemption_funnel, ["store_id", "day"]),
