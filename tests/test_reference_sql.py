@@ -41,6 +41,7 @@ JOBS = {
     "time_to_redeem": (access.time_to_redeem, ["store_id", "week_start"]),
     "code_reissue_report": (access.code_reissue_report, ["store_id", "week_start"]),
     "redemption_funnel": (access.redemption_funnel, ["store_id", "day"]),
+    "code_guessing_devices": (access.code_guessing_devices, ["store_id", "device_id"]),
     "ledger_apply_changes": (access.ledger_apply_changes, ["store_id", "seq", "id"]),
     "export_quality_report": (health.export_quality_report, ["upload_id"]),
     "patient_code_history": (clinic.patient_code_history, ["patient_id"]),
