@@ -183,3 +183,44 @@ def test_snapshot_load_matches_sql_on_malformed_lists(spark, tmp_path):
     pd.testing.assert_frame_equal(
         _normal(got, key, list(got.columns)), _normal(expected, key, list(got.columns)), check_dtype=False
     )
+
+
+def test_guessing_devices_match_sql_on_made_up_attempts(spark, tmp_path):
+    # Made-up attempts: a device that guesses in bursts, one whose misses are
+    # exactly 24 hours apart, one just too slow, ties at one instant, a device
+    # without consent, a null device and a real code typed with spaces.
+    import datetime as dt
+
+    base = dt.datetime(2024, 3, 1, 8, 0, 0)
+    rows = [("s1", "bot", f"XX-{i:04d}", True, base + dt.timedelta(minutes=53 * i)) for i in range(120)]
+    rows += [("s1", "edge", f"E{i}", True, base + dt.timedelta(hours=12 * i)) for i in range(3)]
+    rows += [("s1", "slow", f"L{i}", True, base + dt.timedelta(hours=12 * i, seconds=i)) for i in range(3)]
+    rows += [("s2", "tied", f"T{i}", True, base) for i in range(3)]
+    rows += [("s2", "shy", f"N{i}", False, base) for i in range(5)]
+    rows += [("s2", None, f"U{i}", True, base + dt.timedelta(minutes=i)) for i in range(4)]
+    rows += [("s1", "bot", " sc-aaaa-aaaa ", True, base + dt.timedelta(minutes=5))]
+    attempts = pd.DataFrame(rows, columns=["store_id", "device_id", "raw_code", "consent", "attempted_at"])
+    attempts.insert(1, "attempt_id", range(len(attempts)))
+    attempts = attempts[["store_id", "attempt_id", "device_id", "raw_code", "consent", "attempted_at"]]
+    ledger = pd.DataFrame([{
+        "store_id": "s1", "id": "c1", "seq": 1, "code": "SC-AAAA-AAAA", "patient_id": "p1",
+        "patient_label": "Ann", "created_at": base, "expires_at": base + dt.timedelta(days=7),
+        "revoked": False, "redeemed_at": pd.NaT,
+    }])
+    folder = tmp_path / "attempts"
+    folder.mkdir()
+    attempts.to_parquet(folder / "redeem_attempts.parquet", coerce_timestamps="us")
+    ledger.to_parquet(folder / "code_ledger.parquet", coerce_timestamps="us")
+    got = access.code_guessing_devices(spark, str(folder)).toPandas()
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in ("redeem_attempts", "code_ledger"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    expected = con.execute(reference_sql("code_guessing_devices")).df()
+    key = ["store_id", "device_id"]
+    assert {"bot", "edge", "tied"} <= set(got.device_id.dropna())
+    assert "slow" not in set(got.device_id.dropna())
+    assert got.device_id.notna().all()
+    pd.testing.assert_frame_equal(
+        _normal(got, key, list(got.columns)), _normal(expected, key, list(got.columns)), check_dtype=False
+    )

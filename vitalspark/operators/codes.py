@@ -410,10 +410,15 @@ def guessing_devices(decided: DataFrame, hours: int = 24, threshold: int = 3) ->
     The count in [t - hours, t] is the device's running total of misses up to t
     minus its running total before t - hours, found by an as-of lookup. Both
     steps sort per (device, day), so a device that sends most of the attempts
-    (a guessing bot) still spreads over many tasks.
+    (a guessing bot) still spreads over many tasks. Attempts without a device
+    id cannot be attributed to a device and are left out. The totals and time
+    span come from the same per-instant table as the peak, in one aggregation.
     """
     keys = ["store_id", "device_id"]
-    misses = decided.filter(F.col("consent") & (F.col("outcome") == NOT_FOUND))
+    misses = decided.filter(
+        F.col("consent") & (F.col("outcome") == NOT_FOUND) & F.col("store_id").isNotNull()
+        & F.col("device_id").isNotNull()
+    )
     per_instant = misses.groupBy(*keys, "attempted_at").agg(F.count("*").alias("_n"))
     totals = running_count(
         per_instant, keys, [F.col("attempted_at")], F.col("_n"), F.to_date("attempted_at"), "_upto"
@@ -436,13 +441,13 @@ def guessing_devices(decided: DataFrame, hours: int = 24, threshold: int = 3) ->
     counted = totals.join(before, [*keys, "attempted_at"], "left").withColumn(
         "_in_window", F.col("_upto") - F.coalesce(F.col("_before"), F.lit(0))
     )
-    peaks = counted.groupBy(*keys).agg(F.max("_in_window").alias("max_in_24h"))
-    summary = misses.groupBy(*keys).agg(
-        F.count("*").alias("not_found"),
+    peaks = counted.groupBy(*keys).agg(
+        F.max("_in_window").alias("max_in_24h"),
+        F.sum("_n").alias("not_found"),
         F.min("attempted_at").alias("first_at"),
         F.max("attempted_at").alias("last_at"),
     )
-    return peaks.filter(F.col("max_in_24h") >= threshold).join(summary, keys).select(
+    return peaks.filter(F.col("max_in_24h") >= threshold).select(
         *keys, "max_in_24h", "not_found", "first_at", "last_at"
     )
 

@@ -1,4 +1,5 @@
--- Devices whose not_found attempts reach 3 within any 24 hours (inclusive), with their totals and time span.
+-- Devices whose not_found attempts reach 3 within any 24 hours (inclusive), with their totals and time span;
+-- attempts without a device id belong to no device.
 -- The attempt outcomes are those of the redeem batch statement, repeated here as its first step.
 WITH decided AS (
     WITH attempts AS (
@@ -45,7 +46,7 @@ WITH decided AS (
 misses AS (
     SELECT store_id, device_id, attempted_at
     FROM decided
-    WHERE outcome = 'not_found'
+    WHERE outcome = 'not_found' AND store_id IS NOT NULL AND device_id IS NOT NULL
 ),
 windowed AS (
     SELECT
