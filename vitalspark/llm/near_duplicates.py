@@ -25,7 +25,7 @@ SIMILARITY = 0.8
 TREES, DEPTH = 16, 8
 RECALL = 0.995
 #: Text that one block of a cluster holds.
-BLOCK_CHARS = 4 << 20
+BLOCK_CHARS = 1 << 20
 
 
 def prefix_length(similarity: float, recall: float = RECALL) -> int:
@@ -222,7 +222,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", si
         "root", "id", "copies", "text", "block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other")
     ).select("root", "id", "copies", "text", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), F.when(F.col("block") > F.col("other"), 1).otherwise(0).alias("side"))
     spark.sparkContext.environment.setdefault("PYTHONPATH", __file__.rsplit("/", 3)[0])
-    paired.groupBy("root", "x", "y").applyInPandas(compare(similarity), "a bigint, b bigint, n bigint").write.parquet(f"{folder}/links")
+    paired.repartition("root", "x", "y").groupBy("root", "x", "y").applyInPandas(compare(similarity), "a bigint, b bigint, n bigint").write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
     classes = components(links.filter("a <> b").select("a", "b"), "classes")
     degrees = links.groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("n"))
