@@ -12,7 +12,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalspark.llm import byte_pairs, credentials, decontamination, host_rules, near_duplicates, site_quality, token_lengths
+from vitalspark.llm import (
+    byte_pairs,
+    credentials,
+    decontamination,
+    host_rules,
+    language_model,
+    near_duplicates,
+    site_quality,
+    token_lengths,
+    training_order,
+    web_archives,
+)
+from vitalspark.session import scratch_path
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -78,3 +90,34 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to, and how many it is linked with."""
     return near_duplicates.near_duplicates(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is by a model of the others; one in seven is held out of training."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    return language_model.score(docs.withColumn("held_out", held_out), ~F.col("held_out"), keep=("doc_id", "held_out"))
+
+
+def shuffled_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies once its UTF-8 bytes, taken as token ids, are written in training order."""
+    docs = table(spark, folder, "documents").select("doc_id", F.col("text").cast("binary").alias("tokens"))
+    return training_order.write_in_order(docs, scratch_path(spark, "shards"), key=20240101)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each web page as read back from the archives that it was written to."""
+    paths = web_archives.write_archives(table(spark, folder, "pages"), scratch_path(spark, "archives"))
+    read = web_archives.read_records(web_archives.locate_records(paths))
+
+    def page(name: str) -> Column:
+        return F.regexp_extract(name, r"^<urn:page:(-?\d+)>$", 1).try_cast("bigint")
+
+    revisit = F.col("record_type") == "revisit"
+    return read.select(
+        page("record_id").alias("page_id"),
+        F.when(revisit, F.col("payload_bytes")).otherwise(F.octet_length("payload")).cast("bigint").alias("payload_bytes"),
+        F.when(revisit, F.substring_index("payload_digest", ":", -1)).otherwise(F.sha1("payload")).alias("payload_digest"),
+        "record_type",
+        page("refers_to").alias("refers_to"),
+    )
