@@ -26,6 +26,8 @@ from vitalspark.session import scratch_path
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 #: Compressed records of one archive.
 ARCHIVE_BYTES = 32 << 20
+#: Archive bytes that one task reads in a row.
+READ_BYTES = 4 << 20
 #: Shorter payloads are always stored, never referred to.
 SHORTEST_SHARED = 1000
 #: Archived pages carry no capture time of their own.
@@ -190,5 +192,7 @@ def read_records(located: DataFrame) -> DataFrame:
                 names = ["record_id", "record_type", "refers_to", "url", "payload_digest", "payload_bytes", "payload"]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64() if n == "payload_bytes" else pa.binary() if n == "payload" else pa.string()) for n, c in zip(names, zip(*out, strict=True), strict=True)], names=names)
 
-    ordered = located.repartition("path", F.floor(F.col("offset") / ARCHIVE_BYTES)).sortWithinPartitions("path", "offset")
+    # The rows are small but what they name is not, so the number of tasks is given.
+    tasks = int(located.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = located.repartition(tasks, "path", F.floor(F.col("offset") / READ_BYTES)).sortWithinPartitions("path", "offset")
     return map_batches(ordered, run, "record_id string, record_type string, refers_to string, url string, payload_digest string, payload_bytes bigint, payload binary")
