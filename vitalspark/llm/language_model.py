@@ -18,16 +18,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from vitalspark.llm.arrow_text import map_batches, mixed, owners, slices, words
+from vitalspark.llm.arrow_text import map_batches, mixed, slices, words
 
 #: Words that are told apart as the word before; all others count as one.
 CONTEXTS = 60_000
-#: Text whose tokens are packed together.
-PACKED_BYTES = 1 << 23
+#: Tokens packed together, and so are the sums of the texts that they come from.
+PACKED_TOKENS = 2_000_000
 END = np.uint64(1)
 START, RARE = 0, 1
 LEVELS = 32
-_PACKED = "partition int, n_tokens int, n_words int, n_docs int, words binary, counts binary, before binary, doc binary, docs binary"
+_PACKED = "partition int, pack bigint, n_tokens int, n_words int, n_docs int, words binary, counts binary, before binary, doc binary, docs binary"
+_SUMS = ("n_tokens", "n_known", "copies", "base_score", "score")
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -36,6 +37,26 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, at[1:], END), at + np.arange(len(at))
 
 
+def packs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Tokens of many texts: hashes, each one's text, and the texts' keys and whether they train."""
+    held, size = [], 0
+    for batch in batches:
+        for part, texts in slices(batch, "text"):
+            hashes, at = tokens(texts)
+            held.append((hashes, np.diff(at), *(part.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("key", "train"))))
+            size += len(hashes)
+            if size >= PACKED_TOKENS:
+                yield joined(held)
+                held, size = [], 0
+    if held:
+        yield joined(held)
+
+
+def joined(held: list) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    hashes, lengths, keys, train = (np.concatenate(c) for c in zip(*held, strict=True))
+    return hashes, np.repeat(np.arange(len(keys)), lengths), keys, train.astype(bool)
+
+
 class Counts:
     """What the training tokens sum up to: ``n`` tokens, ``distinct`` words, and the frequent ones' counts."""
 
@@ -59,12 +80,9 @@ def count_words(rows: DataFrame, contexts: int = CONTEXTS) -> Counts:
     """Counts over the training texts (``train``), gathered in one job."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, texts in slices(batch, "text", PACKED_BYTES):
-                hashes, at = tokens(texts)
-                used = part.column("train").to_numpy(zero_copy_only=False).astype(bool)[owners(at)]
-                word, n = np.unique(hashes[used], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], names=["word", "n"])
+        for hashes, owner, _, train in packs(batches):
+            word, n = np.unique(hashes[train[owner]], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], names=["word", "n"])
 
     seen = Observation()
     counted = map_batches(rows, run, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
@@ -87,49 +105,42 @@ def by_word(rows: DataFrame, counts, partitions: int, with_docs: bool) -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = counts.value
-        for batch in batches:
-            for part, texts in slices(batch, "text", PACKED_BYTES):
-                hashes, at = tokens(texts)
-                place, owner = known.place(hashes), owners(at)
-                before = np.roll(place, 1)
-                before[at[:-1]] = START
-                if not with_docs:
-                    used = part.column("train").to_numpy(zero_copy_only=False).astype(bool)[owner]
-                    hashes, place, before, owner = hashes[used], place[used], before[used], owner[used]
-                salt = np.where(place == RARE, 0, before + 1).astype(np.uint64)
-                target = (mixed(hashes + mixed(salt)) % np.uint64(partitions)).astype(np.int64)
-                order = np.lexsort((before, hashes, target))
-                hashes, before, owner, target = hashes[order], before[order].astype(np.uint16), owner[order], target[order]
-                keys = part.column("key").to_numpy(zero_copy_only=False).astype(np.int64)
-                bounds = np.searchsorted(target, np.arange(partitions + 1))
-                out = []
-                for p in np.flatnonzero(np.diff(bounds)):
-                    own = slice(bounds[p], bounds[p + 1])
-                    begins = np.flatnonzero(np.diff(hashes[own], prepend=~hashes[own][:1]))
-                    sizes = np.diff(begins, append=bounds[p + 1] - bounds[p]).astype(np.int32)
-                    docs, doc = np.unique(owner[own], return_inverse=True) if with_docs else (np.zeros(0, int), np.zeros(0, int))
-                    out.append((int(p), len(hashes[own]), len(begins), len(docs), packed(hashes[own][begins]), packed(sizes), packed(before[own]), packed(doc.astype(np.int32)), packed(keys[docs])))
-                if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), [pa.int32()] * 4 + [pa.binary()] * 5, strict=True)], names=[f.split()[0] for f in _PACKED.split(", ")])
+        names = [f.split()[0] for f in _PACKED.split(", ")]
+        kinds = [pa.int32(), pa.int64()] + [pa.int32()] * 3 + [pa.binary()] * 5
+        for hashes, owner, keys, train in packs(batches):
+            place = known.place(hashes)
+            before = np.roll(place, 1)
+            before[np.flatnonzero(np.diff(owner, prepend=-1))] = START
+            docs, doc = np.unique(keys, return_inverse=True)
+            pack = int(mixed(mixed(docs.view(np.uint64)).sum(keepdims=True)).view(np.int64)[0])
+            if not with_docs:
+                used = train[owner]
+                hashes, place, before, owner = hashes[used], place[used], before[used], owner[used]
+            salt = np.where(place == RARE, 0, before + 1).astype(np.uint64)
+            target = (mixed(hashes + mixed(salt)) % np.uint64(partitions)).astype(np.int64)
+            order = np.lexsort((before, hashes, target))
+            hashes, before, own_doc, target = hashes[order], before[order].astype(np.uint16), (doc * 2 + train)[owner[order]].astype(np.int32), target[order]
+            bounds = np.searchsorted(target, np.arange(partitions + 1))
+            out = []
+            for p in np.flatnonzero(np.diff(bounds)):
+                own = slice(bounds[p], bounds[p + 1])
+                begins = np.flatnonzero(np.diff(hashes[own], prepend=~hashes[own][:1]))
+                sizes = np.diff(begins, append=bounds[p + 1] - bounds[p]).astype(np.int32)
+                out.append((int(p), pack, len(hashes[own]), len(begins), len(docs), packed(hashes[own][begins]), packed(sizes), packed(before[own]), packed(own_doc[own]) if with_docs else None, None))
+            if with_docs:  # the texts' keys travel once
+                out[0] = (*out[0][:-1], packed(docs))
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*out, strict=True), kinds, strict=True)], names=names)
 
     return map_batches(rows, run, _PACKED).repartitionById(partitions, F.col("partition"))
 
 
-def gathered(batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray] | None:
-    """All tokens of a partition: number of the word, the word, the word before, and the document's key."""
-    parts: dict[str, list] = {"words": [], "counts": [], "before": [], "keys": []}
-    for batch in batches:
-        for r in batch.to_pylist():
-            parts["words"].append(unpacked(r["words"], r["n_words"], np.uint64))
-            parts["counts"].append(unpacked(r["counts"], r["n_words"], np.int32))
-            parts["before"].append(unpacked(r["before"], r["n_tokens"], np.uint16))
-            if r["n_docs"]:
-                parts["keys"].append(unpacked(r["docs"], r["n_docs"], np.int64)[unpacked(r["doc"], r["n_tokens"], np.int32)])
-    if not parts["words"]:
-        return None
-    distinct, place = np.unique(np.concatenate(parts["words"]), return_inverse=True)
-    found = {"distinct": distinct, "word": np.repeat(place, np.concatenate(parts["counts"])), "before": np.concatenate(parts["before"]).astype(np.int64)}
-    return found | ({"keys": np.concatenate(parts["keys"])} if parts["keys"] else {})
+def gathered(rows: list[dict]) -> dict[str, np.ndarray]:
+    """All tokens of a partition: number of the word, the word, and the word before."""
+    distinct, place = np.unique(np.concatenate([unpacked(r["words"], r["n_words"], np.uint64) for r in rows]), return_inverse=True)
+    counts = np.concatenate([unpacked(r["counts"], r["n_words"], np.int32) for r in rows])
+    before = np.concatenate([unpacked(r["before"], r["n_tokens"], np.uint16) for r in rows])
+    return {"distinct": distinct, "word": np.repeat(place, counts), "before": before.astype(np.int64)}
 
 
 def word_counts(distinct: np.ndarray, own: np.ndarray, known: Counts) -> np.ndarray:
@@ -151,9 +162,10 @@ def learn(pairs: DataFrame, counts, known: Counts, rounds: int = 60) -> np.ndarr
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, known = gathered(batches), counts.value
-        if found is None:
+        rows, known = [r for batch in batches for r in batch.to_pylist()], counts.value
+        if not rows:
             return
+        found = gathered(rows)
         pair, n = np.unique(found["word"] << 16 | found["before"], return_counts=True)
         word, before = pair >> 16, pair & 0xFFFF
         total = word_counts(found["distinct"], np.bincount(found["word"]), known)[word]
@@ -192,17 +204,18 @@ def score(docs: DataFrame, learned_from, text: str = "text", keep: tuple[str, ..
     whole = F.coalesce(F.col(text), F.lit(""))
     keyed = docs.select(*keep, F.xxhash64(*keep, whole).alias("key"), whole.alias("text"), F.coalesce(learned_from, F.lit(False)).alias("train"))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    known = count_words(keyed.select("text", "train"))
+    known = count_words(keyed.select("key", "text", "train"))
     counts = spark.sparkContext.broadcast(known)
     rows = keyed.select("key", "text", "train")
     weights = spark.sparkContext.broadcast(learn(by_word(rows, counts, partitions, False), counts, known))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, known = gathered(batches), counts.value
-        if found is None:
+        rows, known = [r for batch in batches for r in batch.to_pylist()], counts.value
+        if not rows:
             return
-        keys, doc = np.unique(found["keys"], return_inverse=True)
-        train = keys[doc] & 1 == 1
+        found = gathered(rows)
+        doc = [unpacked(r["doc"], r["n_tokens"], np.int32) for r in rows]
+        train = np.concatenate(doc) & 1
         pair, place = np.unique(found["word"] << 16 | found["before"], return_inverse=True)
         seen = np.bincount(place, train)[place]
         total = word_counts(found["distinct"], np.bincount(found["word"], train), known)[found["word"]]
@@ -211,15 +224,28 @@ def score(docs: DataFrame, learned_from, text: str = "text", keep: tuple[str, ..
         p = w[:, 0] * seen / np.maximum(context, 1) + w[:, 1] * total / max(known.n, 1) + w[:, 2] / (known.distinct + 1)
         base = np.log10((total + 1) / (known.n + known.distinct + 1))
         ends = found["distinct"][found["word"]] == END
-        sums = [np.bincount(doc, x, len(keys)) for x in (np.ones(len(doc)), total > 0, ends, base, np.log10(p))]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (keys, *sums)], names=["key", "n_tokens", "n_known", "copies", "base_score", "score"])
-
-    # The lowest bit of a key tells whether its text was learned from.
-    marked = F.shiftleft(F.shiftright("key", 1), 1) + F.col("train").cast("bigint")
-    keyed, rows = keyed.withColumn("key", marked), rows.withColumn("key", marked)
-    parts = map_batches(by_word(rows, counts, partitions, True), run, "key bigint, n_tokens double, n_known double, copies double, base_score double, score double")
-    names = ["n_tokens", "n_known", "base_score", "score"]
-    summed = parts.groupBy("key").agg(*[(F.sum(c) / F.sum("copies")).alias(c) for c in names])
+        values, start = (np.ones(len(total)), total > 0, ends, base, np.log10(p)), 0
+        for r, own in zip(rows, doc, strict=True):
+            part = slice(start, start + len(own))
+            sums = np.stack([np.bincount(own >> 1, v[part], r["n_docs"]) for v in values])
+            yield pa.RecordBatch.from_arrays([pa.array([r["pack"]]), pa.array([r["n_docs"]]), pa.array([packed(sums)], pa.binary()), pa.array([r["docs"]], pa.binary())], names=["pack", "n_docs", "sums", "docs"])
+            start += len(own)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        keys: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for r in batch.to_pylist():
+                sums[r["pack"]] = sums.get(r["pack"], 0) + unpacked(r["sums"], len(_SUMS) * r["n_docs"], np.float64).reshape(len(_SUMS), -1)
+                if r["docs"] is not None:
+                    keys[r["pack"]] = unpacked(r["docs"], r["n_docs"], np.int64)
+        for pack, own in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (keys[pack], *own)], names=["key", *_SUMS])
+
+    parts = map_batches(by_word(rows, counts, partitions, True), run, "pack bigint, n_docs bigint, sums binary, docs binary")
+    merged = map_batches(parts.repartition(partitions, "pack"), merge, "key bigint, " + ", ".join(f"{c} double" for c in _SUMS))
+    # Repeated rows share a key; each has one end token, so these tell how many there are.
+    summed = merged.groupBy("key").agg(*[(F.sum(c) / F.sum("copies")).alias(c) for c in _SUMS if c != "copies"])
     return keyed.select(*keep, "key").join(summed, "key").select(
         *keep, F.round("n_tokens").cast("bigint").alias("n_tokens"), F.round("n_known").cast("bigint").alias("n_known"), F.lit(known.n).cast("bigint").alias("train_tokens"), "base_score", "score"
     )
