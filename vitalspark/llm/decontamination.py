@@ -22,7 +22,7 @@ WINDOW = 13
 #: Characters of benchmark text searched for in one pass over the documents.
 BLOCK_CHARS = 16 << 20
 #: Text of one shard.
-SHARD_BYTES = 1 << 23
+SHARD_BYTES = 1 << 21
 #: Every so many positions of a shard are stored; others are reached by steps backward.
 SAMPLED = 8
 
