@@ -83,18 +83,6 @@ def measure(texts: pa.Array) -> Measured:
     return Measured(text, bucket, np.stack(form, axis=1))
 
 
-def measure_all(texts: list[str | None]) -> Measured:
-    """``measure`` for many texts, some at a time."""
-    parts, done = [], 0
-    for _, own in slices(pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())}), "text"):
-        m = measure(own)
-        parts.append(Measured(m.text + done, m.bucket, m.form))
-        done += len(own)
-    if not parts:
-        return Measured(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, 4)))
-    return Measured(*(np.concatenate([getattr(m, name) for m in parts]) for name in ("text", "bucket", "form")))
-
-
 def logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     """Weights of a logistic regression, the intercept first, by Newton's method."""
     x = np.column_stack([np.ones(len(x)), x])
@@ -123,12 +111,30 @@ def fit(texts: Measured, bad: np.ndarray, folds: int = 4) -> Classifier:
     return Classifier(texts.evidence(bad, fold >= 0), mean, scale, logistic((x - mean) / scale, bad))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, text: str, key: str, limit: int) -> tuple[list, dict[str, np.ndarray]]:
-    """At most ``limit`` labelled texts, the same ones each time, and what is wrong with them."""
-    own = labels.filter("quality is not null or toxic is not null").select(key, (F.col("quality") == 0).alias("junk"), (F.col("toxic") == 1).alias("toxic"))
-    chosen = own.orderBy(F.xxhash64(key), key).limit(limit)
-    rows = docs.select(key, F.col(text).alias("text")).join(chosen, key).orderBy(F.xxhash64(key), "text").limit(limit).collect()
-    return [r.text for r in rows], {"junk": np.array([r.junk is True for r in rows], bool), "toxic": np.array([r.toxic is True for r in rows], bool)}
+def labelled_sample(docs: DataFrame, labels: DataFrame, text: str, key: str, limit: int) -> tuple[Measured, dict[str, np.ndarray]]:
+    """At most ``limit`` labelled texts, the same ones each time, and what is wrong with them.
+
+    Texts are measured where they lie; only their words' buckets and signals come to the driver.
+    """
+    own = labels.filter("quality is not null or toxic is not null").select(F.col(key).alias("key"), (F.col("quality") == 0).alias("junk"), (F.col("toxic") == 1).alias("toxic"))
+    chosen = own.orderBy(F.xxhash64("key"), "key").limit(limit)
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in slices(batch, "text"):
+                own = measure(texts)
+                ends = np.searchsorted(own.text, np.arange(len(part) + 1)).astype(np.int32)
+                buckets = pa.ListArray.from_arrays(pa.array(ends), pa.array(own.bucket.astype(np.int32)))
+                form = pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1, dtype=np.int32) * own.form.shape[1]), pa.array(own.form.ravel()))
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("key", "junk", "toxic")), buckets, form], names=["key", "junk", "toxic", "buckets", "form"])
+
+    schema = f"key {rows.schema['key'].dataType.simpleString()}, junk boolean, toxic boolean, buckets array<int>, form array<double>"
+    found = map_batches(rows.select("key", "junk", "toxic", "text"), run, schema).orderBy(F.xxhash64("key"), "key", "buckets").limit(limit).toArrow()
+    sizes = found["buckets"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False)
+    flat = [found[c].combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in ("buckets", "form")]
+    texts = Measured(np.repeat(np.arange(len(sizes)), sizes), flat[0].astype(np.int64), flat[1].reshape(len(sizes), 4))
+    return texts, {c: np.array([x is True for x in found[c].to_pylist()], dtype=bool) for c in ("junk", "toxic")}
 
 
 def score(docs: DataFrame, classifiers: dict[str, Classifier], text: str = "text", out: str = "junk_probability") -> DataFrame:
@@ -163,8 +169,7 @@ def judge(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "do
     are judged alike. Without labels of both kinds nothing is rejected on a text's evidence.
     """
     docs = docs.drop("junk_probability", "site_rate", "section_rate", "posterior", "kept")
-    texts, faults = labelled_sample(docs, labels, text, key, limit)
-    sample = measure_all(texts)
+    sample, faults = labelled_sample(docs, labels, text, key, limit)
     scored = score(docs, {name: fit(sample, bad) for name, bad in faults.items()}, text)
     path = scratch_path(docs.sparkSession, "site-quality")
     scored.groupBy(F.col(site).alias("__site"), F.col(section).alias("__section")).agg(F.sum("junk_probability").alias("junk"), F.count("*").alias("n")).write.parquet(path)
