@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from vitalspark.functions.text import _col, js_trim
 
-_DECIMAL = r"^[+-]?(Infinity|([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)$"
-_HEX = r"^0[xX][0-9a-fA-F]+$"
-_OCT = r"^0[oO][0-7]+$"
-_BIN = r"^0[bB][01]+$"
+_DECIMAL = r"^[+-]?(Infinity|([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)\z"
+_HEX = r"^0[xX][0-9a-fA-F]+\z"
+_OCT = r"^0[oO][0-7]+\z"
+_BIN = r"^0[bB][01]+\z"
 
 MS_PER_DAY = 86_400_000
 # Largest distance from the epoch a browser date can hold, in milliseconds.
@@ -18,7 +18,9 @@ MAX_DATE_MS = 8_640_000_000_000_000
 
 
 def _radix(t: Column, base: int) -> Column:
-    return F.conv(F.substring(t, 3, 1 << 20), base, 10).cast("double")
+    """The digits after the two-character prefix, summed up as doubles so that no length overflows."""
+    digits = F.split(F.lower(F.substring(t, F.lit(3), F.length(t))), "")
+    return F.aggregate(digits, F.lit(0.0), lambda n, d: n * base + (F.instr(F.lit("0123456789abcdef"), d) - 1))
 
 
 def js_number(c) -> Column:
@@ -53,4 +55,5 @@ def validity_days(raw) -> tuple[Column, Column, Column]:
 
 def is_plain_decimal(c) -> Column:
     """A finite decimal number written plainly, such as 58 or 42.5."""
-    return F.coalesce(_col(c).rlike(r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"), F.lit(False))
+    plain = _col(c).rlike(r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z")
+    return F.coalesce(plain & (F.abs(_col(c).try_cast("double")) < float("inf")), F.lit(False))

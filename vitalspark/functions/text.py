@@ -12,7 +12,7 @@ JS_WHITESPACE = r"[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029
 
 # Code alphabet: A-Z without I and O, then 2-9 (32 symbols).
 CODE_ALPHABET = "ABCDEFGHJKLMNPQRSTUVWXYZ23456789"
-CODE_PATTERN = r"^SC-[A-HJ-NP-Z2-9]{4}-[A-HJ-NP-Z2-9]{4}$"
+CODE_PATTERN = r"^SC-[A-HJ-NP-Z2-9]{4}-[A-HJ-NP-Z2-9]{4}\z"
 
 DEFAULT_LABEL = "Patient"
 
@@ -23,7 +23,7 @@ def _col(c) -> Column:
 
 def js_trim(c) -> Column:
     """Remove JavaScript white space from both ends."""
-    return F.regexp_replace(_col(c), f"^{JS_WHITESPACE}+|{JS_WHITESPACE}+$", "")
+    return F.regexp_replace(_col(c), f"^{JS_WHITESPACE}+|{JS_WHITESPACE}+\\z", "")
 
 
 def normalize_code(c) -> Column:

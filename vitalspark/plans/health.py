@@ -26,17 +26,13 @@ def _records(spark: SparkSession, folder: str, metrics: tuple[str, ...] | None =
 
     The record-type filter reaches the Parquet scan, so jobs that need some
     metrics never parse the others. Parsing the record text is the costly step;
-    a large input arrives in many splits and is parsed where it is read, while
-    a few big files or row groups are first spread round-robin so the parse
-    does not run in a handful of tasks.
+    it runs where each split is read (``spark.sql.files.maxPartitionBytes`` sets
+    how large splits are).
     """
     records = read_table(spark, folder, "health_records")
     if metrics is not None:
         types = [t for t, m in I.METRIC_OF_RECORD_TYPE.items() if m in metrics]
         records = records.filter(F.col("record_type").isin(*types))
-    cores = spark.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() < cores:
-        records = records.repartition(cores)
     return records
 
 

@@ -2,8 +2,9 @@
 
 Parsing happens on the JVM with Spark's VARIANT type. ``try_parse_json`` rejects
 single quotes, truncation and non-JSON; it tolerates trailing text, so a
-payload is parsed as the first element of ``[payload,0]``: the wrapper has two
-elements only when the payload is exactly one JSON value.
+payload is parsed as the first element of ``[payload,0]`` and as the one field
+of an object. No text that follows a value fits into both, so both parse only
+when the payload is exactly one JSON value.
 """
 
 from __future__ import annotations
@@ -17,9 +18,10 @@ from vitalspark.functions.times import parse_iso
 def _with_variant(df: DataFrame, payload: str) -> DataFrame:
     staged = df.withColumn("_payload", F.col(payload))
     staged = staged.withColumn("_wrapped", F.expr("try_parse_json(concat('[', _payload, ',0]'))"))
+    alone = F.expr("try_parse_json(concat('{\"v\":', _payload, '}'))").isNotNull()
     arr = F.expr("try_variant_get(_wrapped, '$', 'array<variant>')")
     return staged.withColumn(
-        "_v", F.when(F.col("_payload").isNotNull() & (F.size(arr) == 2), F.expr("variant_get(_wrapped, '$[0]')"))
+        "_v", F.when(F.col("_payload").isNotNull() & alone & (F.size(arr) == 2), F.expr("variant_get(_wrapped, '$[0]')"))
     ).drop("_payload", "_wrapped")
 
 
