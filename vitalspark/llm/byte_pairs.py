@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from vitalspark.llm.arrow_text import map_batches, mixed, slices, span_hashes
 
 #: Pre-tokens merged from bytes that a worker remembers at most; the memory starts anew beyond it.
-REMEMBERED = 800_000
+REMEMBERED = 300_000
 _OTHER, _SPACE, _LETTER, _NUMBER = range(4)
 _CONTRACTIONS = ("s", "t", "m", "d", "re", "ve", "ll")
 
