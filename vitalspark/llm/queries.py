@@ -49,7 +49,11 @@ def context_lengths(spark: SparkSession, folder: str) -> DataFrame:
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of each document, with weak candidates only beside their counterparts."""
     found = credentials.find_credentials(table(spark, folder, "documents").select("doc_id", "text"))
-    counts = [F.size(F.filter("strong_spans", lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("strong_spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in ("assign", "access", "hex")]
     return found.select("doc_id", *counts, digest(credentials.described(F.col("strong_spans"))).alias("base_sha256"), credentials.described(F.col("spans")).alias("spans"))
 
 
