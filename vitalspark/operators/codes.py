@@ -24,7 +24,7 @@ from vitalspark.functions.text import (
     CODE_ALPHABET, CODE_PATTERN, DEFAULT_LABEL, clean_label, js_trim, normalize_code,
 )
 from vitalspark.functions.times import expiry_display, hours_between, iso_text, truncate_ms, week_start
-from vitalspark.operators.ordering import broadcast_if_small, last_value, rank_in_order, running_count
+from vitalspark.operators.ordering import last_value, rank_in_order, running_count
 from vitalspark.session import checkpoint_root
 
 LEDGER_COLUMNS = [
@@ -117,14 +117,15 @@ def lookup(attempts: DataFrame, codes: DataFrame) -> DataFrame:
 
 def clash_report(codes: DataFrame) -> DataFrame:
     """Code strings held by two or more rows of a store, and the row a lookup reaches."""
-    groups = codes.groupBy("store_id", "code").agg(
-        F.count("*").alias("holders"),
+    clashing = codes.groupBy("store_id", "code").agg(F.count("*").alias("holders")).filter(F.col("holders") >= 2)
+    held = codes.select("store_id", "code", "seq", "id").join(clashing, ["store_id", "code"])
+    groups = held.groupBy("store_id", "code", "holders").agg(
         F.max_by("id", "seq").alias("visible_id"),
         F.sort_array(F.collect_list(F.struct("seq", "id")), asc=False).alias("_all"),
-    ).filter(F.col("holders") >= 2)
+    )
     return groups.select(
         "store_id", "code", "holders", "visible_id",
-        F.transform(F.slice("_all", 2, 1 << 30), lambda s: s["id"]).alias("hidden_ids"),
+        F.transform(F.filter("_all", lambda s, i: i > 0), lambda s: s["id"]).alias("hidden_ids"),
     )
 
 
@@ -142,13 +143,8 @@ def revoke(codes: DataFrame, revocations: DataFrame) -> DataFrame:
 
 
 def purge(codes: DataFrame, stores: DataFrame) -> DataFrame:
-    """Delete every code of the given stores.
-
-    The purged store list is small (distinct store ids) and broadcast, so the
-    codes are filtered where they are read, whatever a store's size.
-    """
-    purged = broadcast_if_small(stores.select("store_id").distinct())
-    return codes.join(purged, "store_id", "left_anti")
+    """Delete every code of the given stores."""
+    return codes.join(stores.select("store_id").distinct(), "store_id", "left_anti")
 
 
 def mark_redeemed(codes: DataFrame, marks: DataFrame) -> DataFrame:

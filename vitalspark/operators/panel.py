@@ -109,24 +109,18 @@ def session_orphans(snapshots: DataFrame, unreadable: DataFrame, validated: Data
 
 # ---------------------------------------------------------------- clinic views
 
-def reporting_days(daily: DataFrame, nights: DataFrame) -> DataFrame:
-    """(patient_id, day) pairs with a daily summary or a sleep night."""
-    return (
-        daily.select("patient_id", "day")
-        .unionByName(nights.select("patient_id", F.col("night").alias("day")))
-        .distinct()
-    )
+def today_summary(roster: DataFrame, values: DataFrame, day: str) -> DataFrame:
+    """Patients enrolled, reporting, silent and alerted per store on one day.
 
-
-def today_summary(roster: DataFrame, daily: DataFrame, nights: DataFrame, alerts: DataFrame, day: str) -> DataFrame:
-    d = F.lit(day).cast("date")
+    ``values``: daily values of all metrics beside the rules that they break
+    (``signals.with_broken_rules``, values without any included).
+    """
     end_of_day = F.lit(day).cast("date").cast("timestamp") + F.expr("INTERVAL 1 DAY")
-    reporting = reporting_days(daily.filter(F.col("day") == d), nights.filter(F.col("night") == d)).select(
-        "patient_id", F.lit(True).alias("_reporting")
+    today = values.filter(F.col("day") == F.lit(day).cast("date")).groupBy("patient_id").agg(
+        F.lit(True).alias("_reporting"), F.when(F.count("rule_id") > 0, F.lit(True)).alias("_alerted")
     )
-    alerted = alerts.filter(F.col("day") == d).select("patient_id").distinct().withColumn("_alerted", F.lit(True))
     enrolled = F.col("enrolled_at") < end_of_day
-    flagged = roster.join(reporting, "patient_id", "left").join(alerted, "patient_id", "left")
+    flagged = roster.join(today, "patient_id", "left")
     per = flagged.groupBy("store_id").agg(
         F.count_if(enrolled).alias("enrolled"),
         F.count_if(enrolled & F.col("_reporting").isNotNull()).alias("reporting"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vitalspark.functions.times import local_day, shift_minutes, week_start
 from vitalspark.operators.ingest import NUMERIC_METRICS
-from vitalspark.operators.ordering import broadcast_if_small, previous_value
+from vitalspark.operators.ordering import previous_value
 
 BASELINE_DAYS = 28
 BASELINE_MIN_DAYS = 5
@@ -289,22 +289,29 @@ def metric_values(daily: DataFrame, nights: DataFrame) -> DataFrame:
     return numeric.unionByName(sleep)
 
 
-def alerts(daily: DataFrame, nights: DataFrame, rules: DataFrame) -> DataFrame:
-    """Patient-days where value / baseline is strictly beyond a rule's ratio.
+def with_broken_rules(values: DataFrame, rules: DataFrame, how: str = "inner") -> DataFrame:
+    """Values beside each rule whose ratio value / baseline is strictly beyond.
 
-    The rules table is broadcast once its row count is checked to be small; the
-    join is on metric with the direction test as a residual predicate.
+    ``how="left"`` keeps values that break no rule, with a null ``rule_id``. The
+    rules are a handful of rows that clinicians maintain, so they are broadcast.
     """
-    values = with_baseline(metric_values(daily, nights), keys=("patient_id", "metric"))
-    values = values.filter(F.col("baseline").isNotNull() & (F.col("baseline") != 0)).withColumn(
-        "ratio_observed", F.col("value") / F.col("baseline")
-    )
-    r = broadcast_if_small(rules.select("rule_id", "metric", "direction", F.col("ratio").alias("_rule_ratio")))
+    observed = F.when(F.col("baseline") != 0, F.col("value") / F.col("baseline"))
+    beyond = F.broadcast(rules.select(
+        "rule_id", F.col("metric").alias("_rule_metric"), "direction", F.col("ratio").alias("_rule_ratio")
+    ))
     hit = (
         ((F.col("direction") == "below") & (F.col("ratio_observed") < F.col("_rule_ratio")))
         | ((F.col("direction") == "above") & (F.col("ratio_observed") > F.col("_rule_ratio")))
     )
-    return values.join(r, "metric").filter(hit).select(
+    return values.withColumn("ratio_observed", observed).join(
+        beyond, (F.col("metric") == F.col("_rule_metric")) & hit, how
+    ).drop("_rule_metric", "_rule_ratio")
+
+
+def alerts(daily: DataFrame, nights: DataFrame, rules: DataFrame) -> DataFrame:
+    """Patient-days where value / baseline is strictly beyond a rule's ratio."""
+    values = with_baseline(metric_values(daily, nights), keys=("patient_id", "metric"))
+    return with_broken_rules(values, rules).select(
         "patient_id", "day", "rule_id", "metric", "value", "baseline", "ratio_observed", "direction",
     )
 

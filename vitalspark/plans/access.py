@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalspark.functions.text import normalize_code
 from vitalspark.functions.times import ts_lit
 from vitalspark.operators import codes as C
 from vitalspark.operators import sessions as S
@@ -278,8 +277,3 @@ def redemption_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 def code_guessing_devices(spark: SparkSession, folder: str) -> DataFrame:
     return C.guessing_devices(decided_attempts(spark, folder))
-
-
-def typed_codes(spark: SparkSession, folder: str) -> DataFrame:
-    """Attempts with their normalised code, for ad-hoc review."""
-    return _attempts(spark, folder).withColumn("norm", normalize_code("raw_code"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,7 +51,10 @@ def patient_silence(spark: SparkSession, folder: str, as_of_day: str = SILENCE_A
 def patient_record(spark: SparkSession, folder: str) -> DataFrame:
     """Latest daily values of the patients named in issue requests."""
     ids = read_unique(spark, folder, "code_requests").filter(F.col("patient_id").isNotNull())
-    return P.patient_record(_roster(spark, folder), daily(spark, folder), nights(spark, folder), ids)
+    wanted = ids.select("patient_id").distinct()
+    return P.patient_record(
+        _roster(spark, folder), daily(spark, folder, patients=wanted), nights(spark, folder, patients=wanted), ids
+    )
 
 
 def _signals(spark: SparkSession, folder: str):
@@ -57,9 +62,13 @@ def _signals(spark: SparkSession, folder: str):
 
 
 def today_summary(spark: SparkSession, folder: str, day: str = TODAY) -> DataFrame:
-    d, n = _signals(spark, folder)
-    found = G.alerts(d, n, read_table(spark, folder, "alert_rules"))
-    return P.today_summary(_roster(spark, folder), d, n, found, day)
+    """One day's card per clinic, from the records of that day and of its baseline."""
+    first = str(date.fromisoformat(day) - timedelta(days=G.BASELINE_DAYS))
+    # Sleep has no last day: segments that run on belong to the night in which they began.
+    values = G.metric_values(daily(spark, folder, since=first, until=day), nights(spark, folder, since=first))
+    values = G.with_baseline(values, keys=("patient_id", "metric"))
+    beside_rules = G.with_broken_rules(values, read_table(spark, folder, "alert_rules"), how="left")
+    return P.today_summary(_roster(spark, folder), beside_rules, day)
 
 
 def clinic_weekly_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,11 +81,11 @@ def metric_completeness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def activity_trend(spark: SparkSession, folder: str, start: str = TREND_START, end: str = TREND_END) -> DataFrame:
-    return P.activity_trend(_roster(spark, folder), samples(spark, folder), start, end)
+    return P.activity_trend(_roster(spark, folder), samples(spark, folder, since=start, until=end), start, end)
 
 
 def hrv_quantiles_by_clinic(spark: SparkSession, folder: str) -> DataFrame:
-    return P.hrv_quantiles(_roster(spark, folder), daily(spark, folder))
+    return P.hrv_quantiles(_roster(spark, folder), daily(spark, folder, ("hrv",)))
 
 
 def reporting_patients_approx(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,8 @@ the deduplicated samples and the daily table derived from them.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,25 +16,40 @@ from vitalspark.functions.times import local_day, month_start
 from vitalspark.operators import ingest as I
 from vitalspark.operators import signals as G
 from vitalspark.operators import uploads as U
-from vitalspark.operators.ordering import broadcast_if_small
 from vitalspark.sources import sinks
 from vitalspark.sources.tables import read_table, read_unique
 
 MERGE_CUTOFF = "2024-04-01 00:00:00"
 
 
-def _records(spark: SparkSession, folder: str, metrics: tuple[str, ...] | None = None) -> DataFrame:
-    """Raw records, optionally only those of record types that carry ``metrics``.
+#: Days by which the same instant's local dates, and their text, may differ at most.
+DATE_MARGIN = 3
+
+
+def _records(
+    spark: SparkSession, folder: str, metrics: tuple[str, ...] | None = None,
+    since: str | None = None, until: str | None = None, patients: DataFrame | None = None,
+) -> DataFrame:
+    """Raw records, optionally only those that a job can need.
 
-    The record-type filter reaches the Parquet scan, so jobs that need some
-    metrics never parse the others. Parsing the record text is the costly step;
-    it runs where each split is read (``spark.sql.files.maxPartitionBytes`` sets
-    how large splits are).
+    ``metrics`` keeps the record types that carry them; ``since`` and ``until``
+    keep the records that overlap these local days (and some around them, whose
+    days a job tells apart once they are parsed); ``patients`` keeps those
+    patients' records. Types and dates are compared as text, so the filters reach
+    the Parquet scan. Parsing the record text is the costly step; it runs where
+    each split is read (``spark.sql.files.maxPartitionBytes`` sets how large
+    splits are).
     """
     records = read_table(spark, folder, "health_records")
     if metrics is not None:
         types = [t for t, m in I.METRIC_OF_RECORD_TYPE.items() if m in metrics]
         records = records.filter(F.col("record_type").isin(*types))
+    if since is not None:
+        records = records.filter(F.col("end_date") >= str(date.fromisoformat(since) - timedelta(days=DATE_MARGIN)))
+    if until is not None:
+        records = records.filter(F.col("start_date") < str(date.fromisoformat(until) + timedelta(days=DATE_MARGIN)))
+    if patients is not None:
+        records = records.join(patients, "patient_id", "left_semi")
     return records
 
 
@@ -44,17 +61,17 @@ def classified(spark: SparkSession, folder: str) -> DataFrame:
 ALL_METRICS = tuple(I.METRIC_OF_RECORD_TYPE.values())
 
 
-def samples(spark: SparkSession, folder: str, metrics: tuple[str, ...] = ALL_METRICS) -> DataFrame:
-    """Typed, deduplicated samples of the given metrics."""
-    return I.ingest(_records(spark, folder, metrics))
+def samples(spark: SparkSession, folder: str, metrics: tuple[str, ...] = ALL_METRICS, **only) -> DataFrame:
+    """Typed, deduplicated samples of the given metrics; ``only`` as in ``_records``."""
+    return I.ingest(_records(spark, folder, metrics, **only))
 
 
-def daily(spark: SparkSession, folder: str) -> DataFrame:
-    return G.daily_summary(samples(spark, folder, I.NUMERIC_METRICS))
+def daily(spark: SparkSession, folder: str, metrics: tuple[str, ...] = I.NUMERIC_METRICS, **only) -> DataFrame:
+    return G.daily_summary(samples(spark, folder, metrics, **only))
 
 
-def nights(spark: SparkSession, folder: str) -> DataFrame:
-    return G.sleep_nights(samples(spark, folder, ("sleep",)))
+def nights(spark: SparkSession, folder: str, **only) -> DataFrame:
+    return G.sleep_nights(samples(spark, folder, ("sleep",), **only))
 
 
 # ---------------------------------------------------------------- ingestion
@@ -125,7 +142,7 @@ def daily_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hrv_rolling(spark: SparkSession, folder: str) -> DataFrame:
-    return G.hrv_rolling(daily(spark, folder))
+    return G.hrv_rolling(daily(spark, folder, ("hrv",)))
 
 
 def weekly_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,11 +150,11 @@ def weekly_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resting_heart_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return G.resting_heart_rate(daily(spark, folder))
+    return G.resting_heart_rate(daily(spark, folder, ("resting_hr",)))
 
 
 def steps_weekly(spark: SparkSession, folder: str) -> DataFrame:
-    return G.steps_weekly(daily(spark, folder))
+    return G.steps_weekly(daily(spark, folder, ("steps",)))
 
 
 def sleep_nights(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,6 +277,12 @@ def read_daily(spark: SparkSession, daily_path: str) -> DataFrame:
     return spark.read.parquet(daily_path).drop("month")
 
 
+def months_in(rows: DataFrame) -> list[date]:
+    """Distinct values of ``month``: one per calendar month at most, so they fit a
+    filter that prunes a table's partitions."""
+    return [row.month for row in rows.select("month").distinct().collect()]
+
+
 def merge_uploads(spark: SparkSession, batch_records: DataFrame, samples_path: str, merged_log: str) -> DataFrame:
     """Merge a batch of raw records into the month-partitioned samples table in place.
 
@@ -278,9 +301,7 @@ def merge_uploads(spark: SparkSession, batch_records: DataFrame, samples_path: s
     incoming = I.with_month(I.ingest(batch_records))
     merged = incoming
     if sinks.path_exists(spark, samples_path):
-        # One row per calendar month of the batch.
-        months = broadcast_if_small(incoming.select("month").distinct(), 10_000)
-        current = spark.read.parquet(samples_path).join(months, "month", "left_semi")
+        current = spark.read.parquet(samples_path).filter(F.col("month").isin(months_in(incoming)))
         merged = I.with_month(I.dedupe_samples(
             current.select(*I.SAMPLE_COLUMNS).unionByName(incoming.select(*I.SAMPLE_COLUMNS))
         ))
@@ -295,21 +316,19 @@ def refresh_daily_table(spark: SparkSession, daily_path: str, samples_path: str,
     """Recompute the daily rows a batch of samples touches, from the merged
     samples table, and rewrite only the months holding them."""
     touched = G.daily_summary(batch_samples).select(*DAILY_KEY).distinct()
-    touched_months = broadcast_if_small(touched.select(month_start("day").alias("month")).distinct(), 10_000)
+    touched_months = months_in(touched.select(month_start("day").alias("month")))
     # Samples are partitioned by UTC month of start_at, which is at most one
     # month away from the local day's month.
-    sample_months = touched_months.select(
-        F.explode(F.array(F.add_months("month", -1), F.col("month"), F.add_months("month", 1))).alias("month")
-    ).distinct()
+    sample_months = {(m + timedelta(days=shift)).replace(day=1) for m in touched_months for shift in (-1, 0, 31)}
     affected = (
-        spark.read.parquet(samples_path).join(broadcast_if_small(sample_months, 30_000), "month", "left_semi")
+        spark.read.parquet(samples_path).filter(F.col("month").isin(list(sample_months)))
         .withColumn("day", local_day("start_at", "utc_offset_min"))
         .join(touched, DAILY_KEY, "left_semi")
         .drop("day", "month")
     )
     recomputed = G.daily_summary(affected).withColumn("month", month_start("day"))
     kept = (
-        spark.read.parquet(daily_path).join(touched_months, "month", "left_semi")
+        spark.read.parquet(daily_path).filter(F.col("month").isin(touched_months))
         .join(touched, DAILY_KEY, "left_anti")
     )
     sinks.replace_partitions(kept.unionByName(recomputed.select(*kept.columns)), daily_path, ["month"])

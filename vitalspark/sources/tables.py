@@ -21,7 +21,6 @@ COPY_KEYS = {
     "code_requests": ["request_id"],
     "redeem_attempts": ["attempt_id"],
     "session_snapshots": ["store_id", "device_id"],
-    "access_log": ["cmd_id"],
     "code_changes": ["change_id"],
 }
 

@@ -25,8 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vitalspark.functions.times import month_start, shift_minutes
 from vitalspark.operators.ingest import NUMERIC_METRICS, classify_records, valid_rows
-from vitalspark.operators.ordering import broadcast_if_small
-from vitalspark.operators.signals import BASELINE_DAYS, with_baseline
+from vitalspark.operators.signals import BASELINE_DAYS, with_baseline, with_broken_rules
 from vitalspark.streaming.runner import append_to_table, each_batch
 
 ALLOWED_DELAY = "2 days"
@@ -92,15 +91,7 @@ def alerts_for_days(new_days: DataFrame, history: DataFrame, rules: DataFrame) -
         keys=("patient_id", "metric"),
     )
     fresh = values.join(new_days.select("patient_id", "metric", "day"), ["patient_id", "metric", "day"], "left_semi")
-    fresh = fresh.filter(F.col("baseline").isNotNull() & (F.col("baseline") != 0)).withColumn(
-        "ratio_observed", F.col("value") / F.col("baseline")
-    )
-    r = broadcast_if_small(rules.select("rule_id", "metric", "direction", F.col("ratio").alias("_rule_ratio")))
-    hit = (
-        ((F.col("direction") == "below") & (F.col("ratio_observed") < F.col("_rule_ratio")))
-        | ((F.col("direction") == "above") & (F.col("ratio_observed") > F.col("_rule_ratio")))
-    )
-    return fresh.join(r, "metric").filter(hit).select(*ALERT_COLUMNS)
+    return with_broken_rules(fresh, rules).select(*ALERT_COLUMNS)
 
 
 def raise_alerts(

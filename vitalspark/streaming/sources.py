@@ -19,19 +19,18 @@ def read_stream(
     spark: SparkSession,
     folder: str,
     schema: StructType | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
 ) -> DataFrame:
     """A streaming DataFrame over the Parquet files arriving in ``folder``.
 
     Without a ``schema`` the schema of the files already there is used (a
-    footer read); streams over an empty folder need one.
+    footer read); streams over an empty folder need one. Without a limit of
+    ``files_per_batch`` all files that are there form one micro-batch.
     """
     use_utc(spark)
     if schema is None:
         schema = spark.read.parquet(folder).schema
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
-    return as_instants(stream)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return as_instants(reader.parquet(folder))
