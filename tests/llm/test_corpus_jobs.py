@@ -51,8 +51,9 @@ def tiktoken_encoding(path):
 def test_encoding_agrees_with_tiktoken_and_decodes(spark, vocabulary):
     texts = invented(1, ["a", "The", "'s", "'ve", "'", " ", "  ", "\n", "\t", "\x85", "\xa0", "é", "漢", "12", "²", ".", "😀", "́", "\x1c"]) + ["x" * 3000]
     own = tiktoken_encoding(vocabulary)
-    rows = byte_pairs.decode(byte_pairs.encode(frame(spark, texts), vocabulary), vocabulary).collect()
+    rows = byte_pairs.decode(byte_pairs.encode(frame(spark, texts), vocabulary, decoded="at_once"), vocabulary).collect()
     assert len(rows) == len(texts)
+    assert all(r.at_once == r.decoded for r in rows)
     for r in rows:
         assert r.token_ids == own.encode_ordinary(r.text or "")
         assert bytes(r.decoded) == (r.text or "").encode()

@@ -12,7 +12,7 @@ import heapq
 import sys
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +20,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalspark.llm.arrow_text import map_batches, mixed, slices, span_hashes
+from vitalspark.llm.arrow_text import extended, map_batches, mixed, slices, span_hashes
 
-#: Pre-tokens merged from bytes that a worker remembers at most; the memory starts anew beyond it.
+#: Pre-tokens merged from bytes, and pairs of tokens, that a worker remembers at most; the memory starts anew beyond it.
 REMEMBERED = 300_000
 _OTHER, _SPACE, _LETTER, _NUMBER = range(4)
 _CONTRACTIONS = ("s", "t", "m", "d", "re", "ve", "ll")
@@ -32,12 +32,13 @@ _CONTRACTIONS = ("s", "t", "m", "d", "re", "ve", "ll")
 def _kinds() -> np.ndarray:
     """Kind of each code point: white space, letter, number or other."""
     kinds = np.zeros(sys.maxunicode + 1, dtype=np.uint8)
-    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
-    for kind, pattern in ((_SPACE, r"\p{White_Space}+"), (_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+")):
-        for m in regex.finditer(pattern, everything):
-            a, b = ord(everything[m.start()]), ord(everything[m.end() - 1])
-            kinds[a : b + 1] = kind
-    kinds[0xD800:0xE000] = _OTHER
+    for start in range(0, len(kinds), 1 << 11):
+        if 0xD800 <= start < 0xE000:  # surrogates, which no text holds
+            continue
+        block = "".join(map(chr, range(start, start + (1 << 11))))
+        for kind, pattern in ((_SPACE, r"\p{White_Space}+"), (_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+")):
+            for m in regex.finditer(pattern, block):
+                kinds[start + m.start() : start + m.end()] = kind
     return kinds
 
 
@@ -178,6 +179,8 @@ class Encoder:
         known = found >= 0
         if len(self.merged) > REMEMBERED:
             self.merged.clear()
+        if len(self.joined) > REMEMBERED:
+            self.joined.clear()
         pieces: list[tuple[int, ...]] = []
         misses = np.flatnonzero(~known)
         for key, a, b in zip(distinct[misses].tolist(), starts[first[misses]].tolist(), ends[first[misses]].tolist(), strict=True):
@@ -236,12 +239,15 @@ def encoder(name: str, vocabulary: list[bytes]) -> Encoder:
     return _encoders[name]
 
 
-def encode(docs: DataFrame, path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def encode(docs: DataFrame, path: str, text: str = "text", ids: str = "token_ids", decoded: str | None = None) -> DataFrame:
     """Adds ``ids``: each whole text's token ids. A null text has none; a column of that name is replaced.
 
+    ``decoded`` names a further column for the bytes that these ids stand for, as ``decode``
+    gives them; decoding in the same pass spares sending the ids to other workers.
     The vocabulary at ``path`` (some MB) is read on the driver and shipped to the workers.
     """
-    docs = docs.drop(ids)
+    added = {ids: "array<int>"} | ({decoded: "binary"} if decoded else {})
+    docs = docs.drop(*added)
     shared = docs.sparkSession.sparkContext.broadcast(read_ranks(path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,10 +255,12 @@ def encode(docs: DataFrame, path: str, text: str = "text", ids: str = "token_ids
         for batch in batches:
             for part, texts in slices(batch, text):
                 values, at = own.encode(texts.to_pylist())
-                column = pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(values))
-                yield pa.RecordBatch.from_arrays([*part.columns, column], names=[*part.schema.names, ids])
+                columns = [pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(values))]
+                if decoded:
+                    columns.append(pa.array([own.decode(values[a:b]) for a, b in pairwise(at)], pa.binary()))
+                yield pa.RecordBatch.from_arrays([*part.columns, *columns], names=[*part.schema.names, *added])
 
-    return map_batches(docs, run, docs.select("*", F.array(F.lit(0)).alias(ids)).schema)
+    return map_batches(docs, run, extended(docs.schema, added))
 
 
 def decode(docs: DataFrame, path: str, ids: str = "token_ids", out: str = "decoded") -> DataFrame:

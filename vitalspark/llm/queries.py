@@ -59,10 +59,9 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of each document and the text that they decode to."""
-    path = vocabulary()
-    encoded = byte_pairs.encode(table(spark, folder, "documents").select("doc_id", "text"), path).drop("text")
+    encoded = byte_pairs.encode(table(spark, folder, "documents").select("doc_id", "text"), vocabulary(), decoded="decoded")
     listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return byte_pairs.decode(encoded, path).select(
+    return encoded.select(
         "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), digest(listed).alias("ids_sha256"), digest(F.col("decoded")).alias("decoded_sha256")
     )
 
