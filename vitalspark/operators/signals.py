@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalspark.functions.times import local_day, shift_minutes, week_start
@@ -316,6 +316,44 @@ def alerts(daily: DataFrame, nights: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+ALERT_KEY = ["patient_id", "day", "rule_id"]
+
+
+def alert_changes(before: DataFrame, after: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Alerts raised, withdrawn or revised between two states of the alerts table.
+
+    Values and baselines that differ by no more than ``tolerance``, relative to the
+    larger, count as equal.
+    """
+    def side(alerts: DataFrame, name: str) -> DataFrame:
+        return alerts.select(
+            *ALERT_KEY, F.col("value").alias(f"{name}_value"), F.col("baseline").alias(f"{name}_baseline"),
+            F.lit(True).alias(f"_{name}"),
+        )
+
+    def differs(column: str) -> Column:
+        old, new = F.col(f"old_{column}"), F.col(f"new_{column}")
+        return F.abs(new - old) > F.greatest(F.abs(old), F.abs(new)) * tolerance
+
+    change = (
+        F.when(F.col("_old").isNull(), "raised").when(F.col("_new").isNull(), "withdrawn")
+        .when(differs("value") | differs("baseline"), "revised")
+    )
+    both = side(before, "old").join(side(after, "new"), ALERT_KEY, "full").withColumn("change", change)
+    return both.filter(F.col("change").isNotNull()).select(
+        *ALERT_KEY, "change", "old_value", "old_baseline", "new_value", "new_baseline"
+    )
+
+
+def apply_alert_changes(alerts: DataFrame, changes: DataFrame) -> DataFrame:
+    """(patient_id, day, rule_id, value, baseline) of the alerts after ``changes``."""
+    columns = [*ALERT_KEY, "value", "baseline"]
+    current = changes.filter(F.col("change") != "withdrawn").select(
+        *ALERT_KEY, F.col("new_value").alias("value"), F.col("new_baseline").alias("baseline")
+    )
+    return alerts.select(columns).join(changes, ALERT_KEY, "left_anti").unionByName(current)
+
+
 def offset_changes(samples: DataFrame) -> DataFrame:
     """Samples whose UTC offset differs from the patient's previous sample.
 

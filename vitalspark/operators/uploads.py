@@ -7,7 +7,10 @@ unique per event, so "latest" is always ``max_by(..., seq)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalspark.functions.times import hours_between, local_day, month_start, whole_days_between
@@ -195,3 +198,31 @@ def source_breakdown(samples: DataFrame) -> DataFrame:
     return samples.groupBy("patient_id", "source", "metric").agg(
         F.count("*").alias("samples"), F.min("start_at").alias("first_at"), F.max("end_at").alias("last_at")
     )
+
+
+SAMPLE_CONTENT = [c for c in SAMPLE_KEY if c != "patient_id"]
+
+
+def misfiled(valid: DataFrame) -> DataFrame:
+    """Uploads that hold samples which also occur under another patient.
+
+    Samples are equal if all but their patient is; nulls equal nulls. Only samples
+    found under several patients are joined with their owners.
+    """
+    held = valid.select("upload_id", "patient_id", *SAMPLE_CONTENT).distinct()
+    totals = held.groupBy("upload_id", "patient_id").agg(F.count("*").alias("samples"))
+    owners = held.select("patient_id", *SAMPLE_CONTENT).distinct()
+    mixed = owners.groupBy(*SAMPLE_CONTENT).agg(F.count("*").alias("_owners")).filter("_owners > 1")
+
+    def same(a: str, b: str) -> Column:
+        return reduce(and_, [F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")) for c in SAMPLE_CONTENT])
+
+    others = owners.alias("o").join(mixed.alias("m"), same("o", "m"), "left_semi")
+    shared = (
+        held.alias("h").join(others.alias("o"), same("h", "o") & (F.col("h.patient_id") != F.col("o.patient_id")))
+        .groupBy("h.upload_id", "h.patient_id", F.col("o.patient_id").alias("other_patient_id"))
+        .agg(F.count("*").alias("shared"))
+    )
+    return shared.join(totals, ["upload_id", "patient_id"]).select(
+        "upload_id", "patient_id", "other_patient_id", "samples", "shared"
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vitalspark.functions.times import local_day, month_start
 from vitalspark.operators import ingest as I
+from vitalspark.operators import rhythm as R
 from vitalspark.operators import signals as G
 from vitalspark.operators import uploads as U
 from vitalspark.sources import sinks
@@ -186,8 +187,18 @@ def alerts(spark: SparkSession, folder: str) -> DataFrame:
     return alert_rows(spark, folder).drop("direction")
 
 
+def activity_rhythm(spark: SparkSession, folder: str) -> DataFrame:
+    """Per patient and month: regularity, fragmentation and amplitude of hourly steps."""
+    return R.activity_rhythm(samples(spark, folder, ("steps",)))
+
+
 # ---------------------------------------------------------------- uploads
 
+def misfiled_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploads whose samples also appear under another patient."""
+    return U.misfiled(I.valid_rows(classified(spark, folder)))
+
+
 def upload_status_history(spark: SparkSession, folder: str) -> DataFrame:
     return U.status_history(read_unique(spark, folder, "upload_events"))
 
@@ -252,6 +263,48 @@ def daily_summary_incremental(spark: SparkSession, folder: str, cutoff: str = ME
     return refresh_daily(G.daily_summary(existing), merged, I.ingest(new))
 
 
+def _alerts_of(samples: DataFrame, rules: DataFrame) -> DataFrame:
+    return G.alerts(G.daily_summary(samples), G.sleep_nights(samples), rules)
+
+
+def alerts_revised(spark: SparkSession, folder: str, cutoff: str = MERGE_CUTOFF) -> DataFrame:
+    """What a new batch of uploads changes about the alerts: late data shifts past values and baselines.
+
+    Only patients with records in the batch are computed; the others' alerts stay.
+    """
+    old, new = split_uploads(spark, folder, cutoff)
+    rules = read_table(spark, folder, "alert_rules")
+    old = old.join(new.select("patient_id").distinct(), "patient_id", "left_semi")
+    return G.alert_changes(_alerts_of(I.ingest(old), rules), _alerts_of(I.ingest(old.unionByName(new)), rules))
+
+
+def update_alerts(spark: SparkSession, batch_records: DataFrame, samples_path: str, rules: DataFrame,
+                  alerts_root: str, revised_log: str) -> DataFrame | None:
+    """Bring the stored alerts up to date after a batch of uploads was merged into the samples table.
+
+    Uploads listed in ``revised_log`` are skipped; None if all are. The alerts of the
+    batch's patients are computed anew from the samples table and compared with the stored
+    ones, the next version of the alerts table is written, and then the uploads are logged.
+    A stop in between is repaired by the rerun, which finds no further change. Returns the
+    changes.
+    """
+    if sinks.path_exists(spark, revised_log):
+        done = spark.read.parquet(revised_log).select("upload_id")
+        batch_records = batch_records.join(done, "upload_id", "left_anti")
+    uploads = batch_records.select("upload_id", "patient_id").distinct()
+    if uploads.isEmpty():
+        return None
+    patients = uploads.select("patient_id").distinct()
+    stored = sinks.read_snapshot(spark, alerts_root)
+    current = spark.read.parquet(samples_path).join(patients, "patient_id", "left_semi")
+    changes = G.alert_changes(stored.join(patients, "patient_id", "left_semi"), _alerts_of(current, rules))
+    sinks.use_checkpoints(spark)
+    changes = changes.checkpoint(eager=True)
+    sinks.write_snapshot(G.apply_alert_changes(stored, changes), alerts_root)
+    sinks.append(uploads.select("upload_id").distinct(), revised_log)
+    return changes
+
+
 # ---------------------------------------------------------------- tables kept current
 
 DAILY_KEY = ["patient_id", "metric", "day"]

@@ -23,13 +23,13 @@ def session_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
     return sessions
 
 
-def _validated(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
+def validated(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     return S.validate(session_snapshot_load(spark, folder), read_table(spark, folder, "code_ledger"), ts_lit(as_of))
 
 
 def sessions_validate(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
     """Each session with its first failing check."""
-    return _validated(spark, folder, as_of).select("store_id", "device_id", "code_id", "valid", "reason")
+    return validated(spark, folder, as_of).select("store_id", "device_id", "code_id", "valid", "reason")
 
 
 def sessions_gate(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
@@ -64,4 +64,4 @@ def session_orphans(spark: SparkSession, folder: str, as_of: str = AS_OF) -> Dat
 
 def patient_devices(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
     """Per linked patient, device sessions pointing at their codes and how many are valid."""
-    return panel.patient_devices(_validated(spark, folder, as_of))
+    return panel.patient_devices(validated(spark, folder, as_of))
