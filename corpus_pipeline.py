@@ -14,28 +14,43 @@ from vitalspark.llm.queries import table, vocabulary
 from vitalspark.session import scratch_path
 
 
+#: Columns that the operators read; the others wait under names of their own.
+READ = ("doc_id", "text", "source", "lang")
+
+
+def set_aside(docs: DataFrame) -> DataFrame:
+    """Documents whose further columns no operator can mistake for its own."""
+    return docs.withColumnsRenamed({c: f"__own_{i}" for i, c in enumerate(docs.columns) if c not in READ})
+
+
+def restored(judged: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs``, under their names again."""
+    return judged.select([F.col(c if c in READ else f"__own_{i}").alias(c) for i, c in enumerate(docs.columns)])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier and their site's record speak for."""
-    return site_quality.judge(docs, table(spark, folder, "labels")).filter("kept").select(docs.columns)
+    return restored(site_quality.judge(set_aside(docs), table(spark, folder, "labels")).filter("kept"), docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each class of near-duplicates."""
+    """The first document of each class of near-duplicates, and once if its row repeats."""
     classes = near_duplicates.near_duplicates(docs)
-    return docs.join(classes.filter("doc_id = class_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    firsts = classes.filter("doc_id = class_id").select("doc_id").distinct()
+    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that don't repeat benchmark passages in a twentieth of their words or more."""
-    marked = decontamination.mark_passages(docs, table(spark, folder, "benchmark"))
-    return marked.filter(~decontamination.contaminated()).select(docs.columns)
+    marked = decontamination.mark_passages(set_aside(docs), table(spark, folder, "benchmark"))
+    return restored(marked.filter(~decontamination.contaminated()), docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with their secrets replaced by a mark."""
-    found = credentials.find_credentials(docs)
-    redacted = found.withColumn("text", credentials.redacted(F.col("text"), F.col("spans")))
-    return redacted.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    found = credentials.find_credentials(set_aside(docs))
+    redacted = restored(found.withColumn("text", credentials.redacted(F.col("text"), F.col("spans"))), docs)
+    return redacted.withColumns({c: F.length("text").cast("bigint") for c in docs.columns if c == "n_chars"})
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
