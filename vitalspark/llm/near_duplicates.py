@@ -26,6 +26,8 @@ TREES, DEPTH = 16, 8
 RECALL = 0.995
 #: Text that one block of a cluster holds.
 BLOCK_CHARS = 1 << 20
+#: What a text counts for beside its own characters, as every pair of a block's texts takes memory.
+TEXT_CHARS = 256
 
 
 def prefix_length(similarity: float, recall: float = RECALL) -> int:
@@ -150,7 +152,7 @@ def linked(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndar
             blocks.append(block)
         shared += blocks[0] @ blocks[1].T
     union = np.diff(at)[:, None] + np.diff(other_at)[None, :] - shared
-    close = (shared >= np.float32(similarity) * union - 1e-3) & (shared > 0)
+    close = (shared >= similarity * union - 1e-6) & (shared > 0)
     a, b = np.nonzero(np.triu(close, 1) if left is right else close)
     return a, b
 
@@ -215,7 +217,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", si
     texts = clustered.join(firsts.select(F.col("first").alias("id"), "copies"), "id").join(rows.dropDuplicates(["id"]), "id")
     texts.write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
-    blocks = texts.groupBy("root").agg(F.ceil(F.sum(F.length("text")) / BLOCK_CHARS).alias("blocks"))
+    blocks = texts.groupBy("root").agg(F.ceil(F.sum(F.length("text") + TEXT_CHARS) / BLOCK_CHARS).alias("blocks"))
     placed = texts.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
     # Every block meets itself and each other block once.
     paired = placed.select(
