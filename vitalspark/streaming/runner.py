@@ -59,12 +59,14 @@ def upsert_buckets(batch: DataFrame, table_path: str, key: list[str], buckets: i
 
     The table is partitioned by ``bucket = pmod(xxhash64(key), buckets)``; only
     buckets the batch touches are read and rewritten (dynamic partition
-    overwrite), so the cost of a micro-batch follows its size, not the table's.
-    The merged buckets are checkpointed before the overwrite so the write never
-    reads the files it replaces.
+    overwrite). A batch with many more keys than there are buckets touches them
+    all, so choose ``buckets`` well above the keys of a usual micro-batch. The
+    batch is checkpointed, as it is read several times and computing it may
+    advance a stream's state; so are the merged buckets, as the write must not
+    read the files it replaces.
     """
     spark = batch.sparkSession
-    rows = batch.withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)))
+    rows = batch.withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(buckets))).checkpoint(eager=True)
     merged = rows
     if path_exists(spark, table_path):
         # At most ``buckets`` small integers: a bounded broadcast that lets the
