@@ -117,9 +117,9 @@ def ingest_classified(classified: DataFrame) -> DataFrame:
     Filtering on ``status`` first lets Spark push the filter below the parsing
     projection and parse every date twice. Instead all classified rows are
     grouped by the sample key and a group is kept when it holds a valid row.
-    An invalid record never shares a key with a valid one (its time is null,
-    its end precedes its start, its type is unknown, or its value is null or
-    not finite), so the kept groups are exactly the deduplicated valid samples.
+    An invalid record may share a key with a valid one (``4e1`` reads as 40 but is
+    no plain decimal); only valid records decide whether a group is kept and
+    under which upload, so the kept groups are the deduplicated valid samples.
     """
     kept = classified.groupBy(*SAMPLE_KEY).agg(
         F.min(F.when(F.col("status") == VALID, F.struct("upload_id", "utc_offset_min"))).alias("_kept")
