@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vitalspark.llm import byte_pairs, credentials, decontamination, host_rules, language_model, near_duplicates, site_quality, token_lengths, training_order, web_archives
+from vitalspark.llm import byte_pairs, credentials, decontamination, host_rules, language_model, near_duplicates, queries, site_quality, token_lengths, training_order, web_archives
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
 ALPHANUMERIC = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -208,6 +208,19 @@ def test_training_order_is_a_permutation_that_reads_back(spark, tmp_path):
         assert b"".join(found[i, k] for k in range(len((text or "").encode()) // 64 + 1)).rstrip(b"\xff") == (text or "").encode()
 
 
+def test_shards_hold_token_ids_of_the_vocabulary(spark, vocabulary, tmp_path):
+    texts = invented(11, ["The ", "word", "é", "漢", "😀", "\n"], 40, 900)
+    frame(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    own = tiktoken_encoding(vocabulary)
+    pieces = defaultdict(list)
+    for r in sorted(queries.shuffled_sequences(spark, str(tmp_path)).collect(), key=lambda r: r.piece):
+        pieces[r.doc_id].append(training_order.read_slots(r.path, r.position, 1)[0])
+    assert len(pieces) == len(texts)
+    for i, text in enumerate(texts):
+        ids, expected = np.concatenate(pieces[i]).view("<u2").tolist(), own.encode_ordinary(text or "")
+        assert ids == expected + [0xFFFF] * (len(ids) - len(expected)) and len(ids) > len(expected)
+
+
 def test_archives_read_back_with_revisits(spark, tmp_path):
     pages = [(i, f"http://x/{i}\n é", ["é" * 600, None, "short", f"{i}" * 1500][i % 4]) for i in range(24)]
     paths = web_archives.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path))

@@ -239,23 +239,34 @@ def encoder(name: str, vocabulary: list[bytes]) -> Encoder:
     return _encoders[name]
 
 
-def encode(docs: DataFrame, path: str, text: str = "text", ids: str = "token_ids", decoded: str | None = None) -> DataFrame:
+def at_width(ids: np.ndarray, at: np.ndarray, width: int) -> pa.Array:
+    """Each text's ids as bytes, given all ids in a row and where each text's begin, with the end."""
+    offsets = pa.py_buffer((at * width).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, offsets, pa.py_buffer(ids.astype(f"<u{width}"))])
+
+
+def encode(docs: DataFrame, path: str, text: str = "text", ids: str = "token_ids", decoded: str | None = None, width: int | None = None) -> DataFrame:
     """Adds ``ids``: each whole text's token ids. A null text has none; a column of that name is replaced.
 
+    With a ``width`` of 2 or 4, ``ids`` is binary: every id in so many bytes, the lowest first.
+    The highest number of that width is no token's id, so that it can end and pad texts.
     ``decoded`` names a further column for the bytes that these ids stand for, as ``decode``
     gives them; decoding in the same pass spares sending the ids to other workers.
     The vocabulary at ``path`` (some MB) is read on the driver and shipped to the workers.
     """
-    added = {ids: "array<int>"} | ({decoded: "binary"} if decoded else {})
+    added = {ids: "binary" if width else "array<int>"} | ({decoded: "binary"} if decoded else {})
     docs = docs.drop(*added)
-    shared = docs.sparkSession.sparkContext.broadcast(read_ranks(path))
+    vocabulary = read_ranks(path)
+    if width and len(vocabulary) >= 1 << 8 * width:
+        raise ValueError(f"{len(vocabulary)} token ids don't fit {width} bytes")
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(path, shared.value)
         for batch in batches:
             for part, texts in slices(batch, text):
                 values, at = own.encode(texts.to_pylist())
-                columns = [pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(values))]
+                columns = [at_width(values, at, width) if width else pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(values))]
                 if decoded:
                     columns.append(pa.array([own.decode(values[a:b]) for a, b in pairwise(at)], pa.binary()))
                 yield pa.RecordBatch.from_arrays([*part.columns, *columns], names=[*part.schema.names, *added])

@@ -103,9 +103,14 @@ def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shuffled_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies once its UTF-8 bytes, taken as token ids, are written in training order."""
-    docs = table(spark, folder, "documents").select("doc_id", F.col("text").cast("binary").alias("tokens"))
-    return training_order.write_in_order(docs, scratch_path(spark, "shards"), key=20240101)
+    """Where each piece of each document lies once its token ids, two bytes each, are written in training order.
+
+    The ids are kept in the scratch folder, as their number must be known before they are dealt out.
+    """
+    encoded = scratch_path(spark, "token-ids")
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    byte_pairs.encode(docs, vocabulary(), ids="tokens", width=2).select("doc_id", "tokens").write.option("compression", "zstd").parquet(encoded)
+    return training_order.write_in_order(spark.read.parquet(encoded), scratch_path(spark, "shards"), key=20240101)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
