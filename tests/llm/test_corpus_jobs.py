@@ -102,6 +102,17 @@ def test_weak_candidates_need_their_counterpart(spark):
     assert rows[0].red == "[secret] [secret] end" and rows[1].red == texts[1]
 
 
+def test_usual_forms_of_keys_and_addresses_are_found(spark):
+    # Made-up credentials.
+    key, access = "aB3/" * 10, "AKIA" + "Q" * 12
+    texts = [f"aws_access_key_id={access}\naws_secret_access_key={key}\n", f"{access} {key}= end"]
+    texts += [f"{scheme}://db.example token=abcdefgh1" for scheme in ("postgresql", "postgres", "mongodb+srv", "rediss", "amqps")]
+    rows = {r.doc_id: r for r in credentials.find_credentials(frame(spark, texts)).withColumn("red", credentials.redacted(F.col("text"), F.col("spans"))).collect()}
+    assert rows[0].red == "aws_access_key_id=[secret]\naws_secret_access_key=[secret]\n"
+    assert [s.kind for s in rows[1].spans] == ["access"]
+    assert {rows[i].red for i in range(2, len(texts))} == {"[secret] [secret]"}
+
+
 def test_host_rules_agree_with_plain_counts(spark):
     texts = invented(4, ["a ", "b ", "c", "\n", "#", "|", " é ", "\x85", "\t"]) + ["one two three four " * 20, " ".join(f"w{i}" for i in range(60))]
     rows = host_rules.judge(frame(spark, texts)).collect()
