@@ -113,6 +113,21 @@ def test_usual_forms_of_keys_and_addresses_are_found(spark):
     assert {rows[i].red for i in range(2, len(texts))} == {"[secret] [secret]"}
 
 
+def test_scope_is_the_gap_between_the_parts(spark):
+    # Made-up credentials, some longer than a scope.
+    token, address = "token=" + "aZ9." * 150, "https://db.example/" + "p" * 700
+    texts, linked = [], []
+    for gap in (1, credentials.SCOPE, credentials.SCOPE + 1):
+        for a, b in ((token, address), (address, token)):
+            texts.append(a + " " * gap + b)
+            linked.append(gap <= credentials.SCOPE)
+    far = " " * (credentials.SCOPE + 1)
+    texts.append(token + far + address + far + token)
+    linked.append(False)
+    rows = {r.doc_id: r.spans for r in credentials.find_credentials(frame(spark, texts)).collect()}
+    assert [any(s.kind == "endpoint" for s in rows[i]) for i in range(len(texts))] == linked
+
+
 def test_host_rules_agree_with_plain_counts(spark):
     texts = invented(4, ["a ", "b ", "c", "\n", "#", "|", " é ", "\x85", "\t"]) + ["one two three four " * 20, " ".join(f"w{i}" for i in range(60))]
     rows = host_rules.judge(frame(spark, texts)).collect()

@@ -3,12 +3,12 @@
 Some findings stand alone: assigned passwords and tokens, access identifiers, long
 hexadecimal strings. A bare 40-character key or a service address says little alone; each is
 reported only if its scope, ``SCOPE`` characters around it, also holds its counterpart.
-Everything is a DataFrame expression or join.
+Everything is a DataFrame expression, window or join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -57,27 +57,29 @@ def strong_spans(text: Column) -> Column:
 def linked_spans(texts: DataFrame) -> DataFrame:
     """Weak candidates with a counterpart in their scope, for each text (``text_hash``, ``linked``).
 
-    An interval join: candidates and counterparts meet in bins as wide as a scope. Of a bin's
-    counterparts only the first start and the last end are needed, so a text full of
-    findings makes no pairs.
+    What counts is the gap between the two, however long they are. In the order of a text, a
+    candidate looks back from the end of its scope: of all counterparts that begin before it,
+    the one that reaches furthest tells. So a text full of findings makes no pairs.
     """
     weak = texts.filter(F.col("text").rlike(KEY) | F.col("text").rlike(ENDPOINT)).select(F.xxhash64("text").alias("text_hash"), "text").dropDuplicates(["text_hash"])
     parts = weak.select(
         "text_hash",
         F.explode(F.concat(strong_spans(F.col("text")), matches(F.col("text"), KEY, "key"), matches(F.col("text"), ENDPOINT, "endpoint"))).alias("part"),
-    ).select("text_hash", "part", F.floor(F.col("part.start") / SCOPE).alias("bin"))
-    completes = F.create_map(*[F.lit(x) for kind in KINDS for x in (kind, [weak_kind for weak_kind, with_kinds in COUNTERPARTS.items() if kind in with_kinds])])
-    anchors = (
-        parts.filter(F.col("part.kind").isin(*{k for kinds in COUNTERPARTS.values() for k in kinds}))
-        .select("text_hash", F.explode(completes[F.col("part.kind")]).alias("kind"), "part", "bin")
-        .groupBy("text_hash", "kind", "bin")
-        .agg(F.min("part.start").alias("first"), F.max("part.start").alias("last"))
-        .withColumn("bin", F.explode(F.array(F.col("bin") - 1, F.col("bin"), F.col("bin") + 1)))
     )
-    candidates = parts.filter(F.col("part.kind").isin(*COUNTERPARTS)).withColumn("kind", F.col("part.kind"))
-    start = F.col("part.start")
-    near = start.between(F.col("first") - SCOPE, F.col("first") + SCOPE) | start.between(F.col("last") - SCOPE, F.col("last") + SCOPE)
-    return candidates.join(anchors, ["text_hash", "kind", "bin"]).filter(near).groupBy("text_hash").agg(F.array_sort(F.collect_set("part")).alias("linked"))
+    concerns = {kind: [kind] if kind in COUNTERPARTS else [weak_kind for weak_kind, with_kinds in COUNTERPARTS.items() if kind in with_kinds] for kind in KINDS}
+    by_kind = F.create_map(*[F.lit(x) for pair in concerns.items() for x in pair])
+    candidate = F.col("part.kind").isin(*COUNTERPARTS)
+    placed = parts.select(
+        "text_hash",
+        "part",
+        F.explode(by_kind[F.col("part.kind")]).alias("kind"),
+        candidate.alias("candidate"),
+        F.when(candidate, F.col("part.end") + SCOPE).otherwise(F.col("part.start")).alias("at"),
+        F.when(~candidate, F.col("part.end")).alias("reach"),
+    )
+    before = Window.partitionBy("text_hash", "kind").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    near = placed.withColumn("reach", F.max("reach").over(before)).filter(F.col("candidate") & (F.col("reach") >= F.col("part.start") - SCOPE))
+    return near.groupBy("text_hash").agg(F.array_sort(F.collect_set("part")).alias("linked"))
 
 
 def find_credentials(docs: DataFrame, text: str = "text") -> DataFrame:
