@@ -222,6 +222,15 @@ def test_model_counts_agree_and_beat_single_words(spark):
     assert sum(r.score for r in held_out) > 0.6 * sum(r.base_score for r in held_out)
 
 
+def test_scores_do_not_depend_on_the_number_of_frequent_words(spark):
+    texts = invented(12, [f"w{i} " for i in range(60)], 80, 60)
+    train = F.col("doc_id") % 5 != 2
+    few, all_words = ({r.doc_id: r for r in language_model.score(frame(spark, texts), train, frequent=n).collect()} for n in (4, 1000))
+    assert len(few) == len(all_words) == len(texts)
+    for i, r in few.items():
+        assert tuple(r) == pytest.approx(tuple(all_words[i]))
+
+
 def test_training_order_is_a_permutation_that_reads_back(spark, tmp_path):
     for n in (1, 2, 3, 17, 4097):
         assert sorted(training_order.permuted(np.arange(n), n, 5)) == list(range(n))
