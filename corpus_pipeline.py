@@ -34,10 +34,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each class of near-duplicates, and once if its row repeats."""
+    """The first document of each class of near-duplicates, and once if its row repeats.
+
+    Documents without a ``doc_id`` can't be compared and are all kept.
+    """
     classes = near_duplicates.near_duplicates(docs)
     firsts = classes.filter("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    kept = docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    return kept.unionAll(docs.filter("doc_id is null"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

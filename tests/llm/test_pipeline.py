@@ -65,6 +65,13 @@ def test_stages_decide_and_keep_all_columns(spark, folder):
     assert all((safe[i].text, safe[i].kept, safe[i].spans) == (texts[i], f"own{i}", i) for i in safe if i != 7)
 
 
+def test_documents_without_an_id_stay(spark, folder):
+    rows = documents(["one two", "one two", "three four"])
+    where = folder([*rows, (None, *rows[2][1:]), (None, None, *rows[0][2:])])
+    once = stage(spark, "near duplicates", where).collect()
+    assert sorted((str(r.doc_id), str(r.text)) for r in once) == [("0", "one two"), ("2", "three four"), ("None", "None"), ("None", "three four")]
+
+
 def test_quality_stage_drops_what_labels_call_junk(spark, folder):
     rnd = random.Random(5)
     # Made-up junk: a few words over and over.
