@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.llm import (
+    alignment,
     byte_pairs,
     credentials,
     decontamination,
     host_rules,
     language_model,
     near_duplicates,
+    packing,
     site_quality,
     token_lengths,
     training_order,
@@ -27,14 +29,18 @@ from vitalspark.llm import (
 from vitalspark.session import scratch_path
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+#: A vocabulary for packing, and the id that ends a document.
+WORD_VOCABULARY, END_ID = "word_bpe_49k.json", 1
+#: Two vocabularies to align.
+BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def vocabulary() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary(name: str = VOCABULARY) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def digest(value: Column) -> Column:
@@ -129,3 +135,23 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "record_type",
         page("refers_to").alias("refers_to"),
     )
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which training sequence each piece of each document lies in, and a checksum of its ids there."""
+    sequences = packing.packed_sequences(table(spark, folder, "documents"), vocabulary(WORD_VOCABULARY), END_ID)
+
+    def own_ids(piece: Column) -> Column:
+        return F.substring("tokens", (piece["offset"] * 4 + 1).cast("int"), (piece["length"] * 4).cast("int"))
+
+    pieces = F.transform("pieces", lambda p: p.withField("ids_crc32", F.crc32(own_ids(p))))
+    return sequences.select("sequence_id", F.inline(pieces)).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def vocabulary_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens that two vocabularies make of each document answer to each other."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    aligned = alignment.aligned_tokens(docs, vocabulary(BYTE_VOCABULARY), vocabulary(PIECE_VOCABULARY), groups=None)
+    return alignment.agreement(aligned.drop("text")).select(
+        F.col("doc_id").cast("bigint").alias("doc_id"), F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
