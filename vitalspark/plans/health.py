@@ -17,7 +17,7 @@ from vitalspark.operators import ingest as I
 from vitalspark.operators import rhythm as R
 from vitalspark.operators import signals as G
 from vitalspark.operators import uploads as U
-from vitalspark.sources import sinks
+from vitalspark.sources import exports, sinks
 from vitalspark.sources.tables import read_table, read_unique
 
 MERGE_CUTOFF = "2024-04-01 00:00:00"
@@ -107,6 +107,35 @@ def invalid_uploads(spark: SparkSession, folder: str) -> DataFrame:
     return I.invalid_uploads(classified(spark, folder))
 
 
+def exported_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw records of all uploaded export files, and a row for each file that can't be read."""
+    return exports.read_exports(read_table(spark, folder, "export_files"))
+
+
+def export_files_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed, deduplicated biosignal samples from whole export files; damaged files give none."""
+    return I.ingest(exports.readable(exported_records(spark, folder)))
+
+
+def export_files_unreadable(spark: SparkSession, folder: str) -> DataFrame:
+    """Export files that can't be read, with the reason: exports to request again from the patient."""
+    return exports.unreadable(exported_records(spark, folder))
+
+
+def write_export_files(parsed: DataFrame, out_root: str) -> dict[str, str]:
+    """Write what ``sources.exports.read_exports`` found: samples by month, files set aside, the quarantine.
+
+    The files are parsed once, into a snapshot that the other tables are made from.
+    """
+    records = parsed.sparkSession.read.parquet(sinks.write_snapshot(parsed, f"{out_root}/records"))
+    classified_records = I.classify_records(exports.readable(records))
+    return {
+        "samples": sinks.write_snapshot(I.with_month(I.ingest_classified(classified_records)), f"{out_root}/samples", ["month"]),
+        "unreadable": sinks.write_snapshot(exports.unreadable(records), f"{out_root}/unreadable"),
+        "quarantine": sinks.write_snapshot(I.quarantine(classified_records), f"{out_root}/quarantine"),
+    }
+
+
 def export_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per upload, records by validation outcome."""
     return U.quality_report(classified(spark, folder))
