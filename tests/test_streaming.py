@@ -5,8 +5,10 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from vitalspark.operators import ingest as I
 from vitalspark.operators import replay as R
-from vitalspark.streaming import commands, health, uploads
+from vitalspark.operators import signals as G
+from vitalspark.streaming import changes, commands, days, uploads
 from vitalspark.streaming.runner import append_to_table
 from vitalspark.streaming.sources import read_stream
 
@@ -97,22 +99,49 @@ def _steps(upload, day, hour, value, patient="p1"):
     return (upload, patient, STEPS, "Phone", "count", start, end, str(value), "2024-03-30 00:00:00 +0000")
 
 
-def test_finished_days_drop_rows_of_days_already_emitted(spark, tmp_path):
-    batches = [
-        [_steps("u1", 1, 10, 100), _steps("u1", 1, 12, 50), _steps("u1", 2, 9, 10)],
-        [_steps("u2", 6, 10, 5), _steps("u2", 1, 12, 50)],  # a repeat of a 1 March sample
-        [_steps("u3", 5, 23, 3)],  # the watermark has passed 1 March: it is emitted here
-        [_steps("u4", 1, 20, 7)],  # so this 1 March row is late and dropped
-        [_steps("flush", 28, 0, 1, patient="made-up")],
+def _arrive(spark, folder, number, rows, schema):
+    """One more file for a stream that reads ``folder``, as if it had just come in."""
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/arrival={number}")
+    return f"{folder}/*"
+
+
+def _daily(rows):
+    columns = ["patient_id", "metric", "day", "n", "total", "mean_value", "min_value", "max_value", "value"]
+    return sorted(map(tuple, rows.select(*columns).collect()))
+
+
+def test_days_are_revised_by_whatever_arrives(spark, tmp_path):
+    """After each arrival the daily table equals the summary of all rows so far, also across restarts."""
+    moved = ("u0", "p1", STEPS, "Phone", "count", "2024-03-02 01:00:00 +0900", "2024-03-02 01:30:00 +0900", "9", "2024-03-30 00:00:00 +0000")
+    here = ("u5", "p1", STEPS, "Phone", "count", "2024-03-01 16:00:00 +0000", "2024-03-01 16:30:00 +0000", "9", "2024-03-30 00:00:00 +0000")
+    arrivals = [
+        [_steps("u1", 1, 10, 100), _steps("u1", 1, 12, 50), _steps("u1", 2, 9, 10), here],
+        [_steps("u2", 28, 10, 5), _steps("u2", 1, 12, 50)],  # much later, and a sample that is known
+        [_steps("u3", 1, 20, 7), _steps("u3", 1, 20, 7)],  # late, and twice
+        [moved],  # a known sample under a lower upload, whose offset puts it on another day
+        [_steps("u1", 1, 10, 100)],  # nothing new
+        [(*_steps("u4", 5, 1, "--")[:8], None), (*_steps("u4", 5, 2, 4)[:3], None, *_steps("u4", 5, 2, 4)[4:])],
     ]
-    glob = _write_arrivals(spark, str(tmp_path / "in"), batches, RAW_SCHEMA)
-    out = str(tmp_path / "out")
-    q = health.append_finished_days(read_stream(spark, glob), out, str(tmp_path / "ck"), available_now=True)
-    q.awaitTermination()
-    got = {(r.day.day, r.n, r.total) for r in spark.read.parquet(out).filter("patient_id = 'p1'").collect()}
-    assert got == {(1, 2, 150.0), (2, 1, 10.0), (5, 1, 3.0), (6, 1, 5.0)}
-    dropped = sum(op["numRowsDroppedByWatermark"] for p in q.recentProgress for op in p["stateOperators"])
-    assert dropped == 1
+    source, table, checkpoint = (str(tmp_path / name) for name in ("in", "daily", "checkpoint"))
+    so_far = []
+    for number, rows in enumerate(arrivals):
+        glob = _arrive(spark, source, number, rows, RAW_SCHEMA)
+        days.keep_daily_table(read_stream(spark, glob), table, checkpoint, buckets=4, available_now=True).awaitTermination()
+        so_far += rows
+        expected = G.daily_summary(I.ingest(spark.createDataFrame(so_far, RAW_SCHEMA)))
+        assert _daily(days.read_daily_table(spark, table)) == _daily(expected)
+
+
+def test_changed_rows_win_and_merge(spark, tmp_path):
+    path = str(tmp_path / "table")
+    for batch_id in range(7):
+        rows = [(batch_id % 3, batch_id, None), (10 + batch_id, batch_id, "x")]
+        for _ in range(1 + batch_id % 2):  # a repeated micro-batch replaces itself
+            changes.write_changes(spark.createDataFrame(rows, "k int, v int, w string"), path, ["k"], batch_id, merge_every=3)
+    (tmp_path / "table/changes/__batch=7").mkdir()  # a micro-batch that isn't complete
+    assert changes.committed(spark, f"{path}/base") == [2, 5]
+    found = {r.k: (r.v, r.w) for r in changes.read_changes(spark, path, ["k"]).collect()}
+    assert found == {0: (6, None), 1: (4, None), 2: (5, None)} | {10 + i: (i, "x") for i in range(7)}
 
 
 def test_upload_status_upserts_latest_status(spark, tmp_path):
@@ -124,9 +153,8 @@ def test_upload_status_upserts_latest_status(spark, tmp_path):
     ]
     glob = _write_arrivals(spark, str(tmp_path / "in"), batches, schema)
     table = str(tmp_path / "status")
-    q = uploads.keep_status_table(read_stream(spark, glob), table, str(tmp_path / "ck"), buckets=4,
-                                  available_now=True)
+    q = uploads.keep_status_table(read_stream(spark, glob), table, str(tmp_path / "ck"), available_now=True)
     q.awaitTermination()
     got = {r.upload_id: (r.status, r.n_events, r.first_event_at)
-           for r in spark.read.parquet(table).collect()}
+           for r in uploads.read_status_table(spark, table).collect()}
     assert got == {"u1": ("partial", 3, _at(0)), "u2": ("failed", 2, _at(5))}

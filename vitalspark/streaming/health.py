@@ -1,4 +1,6 @@
-"""Daily summaries and baseline alerts over health records read as a stream.
+"""Baseline alerts over health records read as a stream, from days that are over.
+
+``streaming.days`` keeps daily summaries that late records revise; here a day counts once.
 
 Records are classified with the batch ingestion rules (a row-level projection,
 so it runs unchanged on a stream). Valid numeric samples are grouped by
@@ -26,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vitalspark.functions.times import month_start, shift_minutes
 from vitalspark.operators.ingest import NUMERIC_METRICS, classify_records, valid_rows
 from vitalspark.operators.signals import BASELINE_DAYS, with_baseline, with_broken_rules
-from vitalspark.streaming.runner import append_to_table, each_batch
+from vitalspark.streaming.runner import each_batch
 
 ALLOWED_DELAY = "2 days"
 DAILY_COLUMNS = ["patient_id", "metric", "day", "n", "total", "mean_value", "min_value", "max_value", "value"]
@@ -61,21 +63,6 @@ def finished_days(records: DataFrame, delay: str = ALLOWED_DELAY) -> DataFrame:
     )
 
 
-def append_finished_days(
-    records: DataFrame, table_path: str, checkpoint: str, *, delay: str = ALLOWED_DELAY,
-    available_now: bool = False, interval: str | None = None,
-) -> StreamingQuery:
-    """Start the stream that appends each finished day to ``table_path``.
-
-    Rows dropped as late are reported in the query progress
-    (``numRowsDroppedByWatermark``); ``runner.LateRowCounter`` totals them.
-    """
-    return append_to_table(
-        finished_days(records, delay), table_path, checkpoint, name="daily_summary",
-        available_now=available_now, interval=interval,
-    )
-
-
 def alerts_for_days(new_days: DataFrame, history: DataFrame, rules: DataFrame) -> DataFrame:
     """Alerts among ``new_days``, with baselines from ``history`` (which includes them)."""
     keys = new_days.select("patient_id", "metric").distinct()

@@ -1,10 +1,9 @@
-"""Starting stream jobs: append to a file table, upsert per micro-batch, count late rows.
+"""Starting stream jobs: append to a file table, or handle each micro-batch.
 
 Every job keeps its progress in a checkpoint folder given by the caller (a
 shared file system on a cluster). Appends go through Spark's file sink, whose
 commit log makes each micro-batch visible exactly once even when a batch is
-retried after an executor or driver loss. Upserts are idempotent: a retried
-batch rewrites the same buckets with the same rows.
+retried after an executor or driver loss.
 """
 
 from __future__ import annotations
@@ -12,8 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery
 
 from vitalspark.sources.sinks import _fs
 
@@ -54,66 +52,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def upsert_buckets(batch: DataFrame, table_path: str, key: list[str], buckets: int) -> None:
-    """Replace the rows of ``batch``'s keys in a bucketed Parquet table.
-
-    The table is partitioned by ``bucket = pmod(xxhash64(key), buckets)``; only
-    buckets the batch touches are read and rewritten (dynamic partition
-    overwrite). A batch with many more keys than there are buckets touches them
-    all, so choose ``buckets`` well above the keys of a usual micro-batch. The
-    batch is checkpointed, as it is read several times and computing it may
-    advance a stream's state; so are the merged buckets, as the write must not
-    read the files it replaces.
-    """
-    spark = batch.sparkSession
-    rows = batch.withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(buckets))).checkpoint(eager=True)
-    merged = rows
-    if path_exists(spark, table_path):
-        # At most ``buckets`` small integers: a bounded broadcast that lets the
-        # scan skip every untouched bucket.
-        touched = F.broadcast(rows.select("bucket").distinct())
-        kept = (
-            spark.read.parquet(table_path)
-            .join(touched, "bucket", "left_semi")
-            .join(rows.select(*key), key, "left_anti")
-        )
-        merged = kept.unionByName(rows)
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table_path)
-    )
-
-
-def upsert_each_batch(
-    stream: DataFrame,
-    table_path: str,
-    checkpoint: str,
-    key: list[str],
-    *,
-    buckets: int = 64,
-    name: str | None = None,
-    available_now: bool = False,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Keep a keyed table current: each micro-batch's rows replace those of their keys."""
-
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        upsert_buckets(batch, table_path, key, buckets)
-
-    writer = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger_options(available_now, interval))
-    )
-    if name:
-        writer = writer.queryName(name)
-    return writer.start()
-
-
 def each_batch(
     stream: DataFrame,
     handler: Callable[[DataFrame, int], None],
@@ -133,38 +71,3 @@ def each_batch(
     if name:
         writer = writer.queryName(name)
     return writer.start()
-
-
-class LateRowCounter(StreamingQueryListener):
-    """Totals, per query name, the rows stateful operators dropped as too late.
-
-    Register with ``spark.streams.addListener``; the totals survive the
-    ``recentProgress`` buffer, which only keeps the last updates.
-    """
-
-    def __init__(self) -> None:
-        self.dropped: dict[str, int] = {}
-
-    def onQueryStarted(self, event) -> None:
-        pass
-
-    def onQueryProgress(self, event) -> None:
-        p = event.progress
-        late = sum(op.numRowsDroppedByWatermark for op in p.stateOperators)
-        key = p.name or str(p.id)
-        self.dropped[key] = self.dropped.get(key, 0) + late
-
-    def onQueryIdle(self, event) -> None:
-        pass
-
-    def onQueryTerminated(self, event) -> None:
-        pass
-
-
-def dropped_late(query: StreamingQuery) -> int:
-    """Rows dropped as late over the progress updates the query still holds."""
-    return sum(
-        op.get("numRowsDroppedByWatermark", 0)
-        for p in query.recentProgress
-        for op in p.get("stateOperators", [])
-    )
