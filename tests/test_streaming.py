@@ -5,10 +5,11 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from vitalspark.operators import codes as C
 from vitalspark.operators import ingest as I
 from vitalspark.operators import replay as R
 from vitalspark.operators import signals as G
-from vitalspark.streaming import changes, commands, days, uploads
+from vitalspark.streaming import changes, commands, days, redemptions, uploads
 from vitalspark.streaming.runner import append_to_table
 from vitalspark.streaming.sources import read_stream
 
@@ -86,6 +87,49 @@ def test_command_stream_equals_replay_and_survives_restart(spark, tmp_path):
     assert got[6] == ("no_longer_valid", "c2") and got[8] == ("not_found", None)
 
 
+def test_commands_exactly_three_days_late_still_count(spark, tmp_path):
+    week = _at(24 * 30)
+    arrivals = [
+        [_issue(1, _at(0), "c1", "SC-AAAA-AAAA", week), _issue(2, _at(0), "c2", "SC-BBBB-BBBB", week), _redeem(9, _at(24), "SC-AAAA-AAAA", "d9")],
+        [_issue(10, _at(96), "c3", "SC-CCCC-CCCC", week)],
+        [_redeem(3, _at(24), "SC-AAAA-AAAA", "d3")],  # exactly three days behind, and before command 9
+        [("s1", 4, _at(50), "revoke", "c2", None, None, None, None, None, None), _redeem(5, _at(51), "SC-BBBB-BBBB", "d5")],
+        [("zz", 11, _at(24 * 60), "purge", None, None, None, None, None, None, None)],  # made up to move the watermark
+    ]
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for number, rows in enumerate(arrivals):
+        stream = read_stream(spark, _arrive(spark, source, number, rows, LOG_SCHEMA))
+        append_to_table(commands.redeem_outcomes(stream, buckets=2), out, str(tmp_path / "ck"), available_now=True).awaitTermination()
+    got = {r.cmd_id: (r.outcome, r.code_id) for r in spark.read.parquet(out).collect()}
+    assert got == {3: ("redeemed", "c1"), 9: ("no_longer_valid", "c1"), 5: ("no_longer_valid", "c2")}
+
+
+def test_attempts_in_several_arrivals_equal_the_batch(spark, tmp_path):
+    """Attempts up to exactly a day late, repeated, and across restarts."""
+    ledger = spark.createDataFrame(
+        [("s1", f"c{i}", i, code, None, "Patient", _at(-99), _at(24 * 30), False, None) for i, code in enumerate(["SC-AAAA-AAAA", "SC-BBBB-BBBB"])],
+        "store_id string, id string, seq long, code string, patient_id string, patient_label string, created_at timestamp, expires_at timestamp, revoked boolean, redeemed_at timestamp",
+    )
+    schema = "store_id string, attempt_id long, device_id string, raw_code string, consent boolean, attempted_at timestamp"
+
+    def attempt(i, hours, code, consent=True):
+        return ("s1", i, f"d{i}", code, consent, _at(hours))
+
+    arrivals = [
+        [attempt(5, 10, "sc-aaaa-aaaa"), attempt(6, 34, "SC-BBBB-BBBB", consent=False)],
+        [attempt(1, 10, "SC-AAAA-AAAA"), attempt(5, 10, "sc-aaaa-aaaa")],  # exactly a day behind, and a copy
+        [attempt(7, 40, "SC-BBBB-BBBB"), attempt(8, 39, "SC-BBBB-BBBB"), attempt(9, 41, "nothing")],
+        [("zz", 99, "made up", "", False, _at(24 * 60))],  # made up to move the watermark
+    ]
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for number, rows in enumerate(arrivals):
+        stream = read_stream(spark, _arrive(spark, source, number, rows, schema))
+        append_to_table(redemptions.redemption_outcomes(stream, ledger), out, str(tmp_path / "ck"), available_now=True).awaitTermination()
+    columns = ["attempt_id", "outcome", "code_id"]
+    expected = C.decide_redemptions(spark.createDataFrame(sum(arrivals[:3], []), schema).dropDuplicates(["attempt_id"]), ledger)
+    assert sorted(map(tuple, spark.read.parquet(out).select(columns).collect())) == sorted(map(tuple, expected.select(columns).collect()))
+
+
 RAW_SCHEMA = (
     "upload_id string, patient_id string, record_type string, source_name string, unit string, "
     "start_date string, end_date string, value string, export_date string"

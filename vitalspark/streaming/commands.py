@@ -10,34 +10,39 @@ keep state instead. Commands are routed to keys ``(store_id, bucket)``:
 
 Each key therefore sees, in order, exactly the commands that decide its redeems,
 and a clinic with a third of all traffic still spreads over ``buckets`` tasks.
-Per key the state holds the commands not yet decided, the codes alive since the
-store's last purge (expired ones included) and the position up to which the log
-has been applied. A command is applied once the event-time watermark (largest
-``cmd_at`` seen minus the allowed lateness) has reached it, so no earlier
-command of the store can still arrive; rows at or before the applied position
-are late repeats or stragglers and are dropped. Outcomes are appended once each.
+Its state is three maps on disk: the commands not yet decided, by hour; the codes
+alive since the store's last purge (expired ones included), by code string; and
+the strings by code id, so that a revoke finds its code. A command reads and
+writes only the entries it names. It is applied once the event-time watermark
+has reached it, so no earlier command of the store can still arrive; what
+arrives behind the watermark is a late repeat or too late, and is dropped.
+Outcomes are appended once each.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor
 
 from vitalspark.functions.shipping import ship_by_value
 from vitalspark.functions.text import normalize_code
 from vitalspark.operators.codes import CONSENT_REQUIRED, NO_LONGER_VALID, NOT_FOUND, REDEEMED
+from vitalspark.streaming.runner import inclusive
 
+#: How far commands may arrive behind the newest, that far included.
 LATENESS = "3 days"
 BUCKETS = 32
 
 OUTCOME_SCHEMA = (
     "store_id string, cmd_id long, cmd_at timestamp, device_id string, code_id string, outcome string"
 )
-STATE_SCHEMA = "done_us long, done_id long, pending string, codes string"
+COMMAND = ["cmd_us", "cmd_id", "op", "code_id", "match_key", "expires_us", "device_id", "consent"]
+_HOUR_US = 3_600_000_000
 _FANNED_OUT = ("revoke", "purge")
 _APPLIED = ("issue", "redeem") + _FANNED_OUT
 
@@ -63,75 +68,87 @@ def route(commands: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     )
 
 
-def _none(v):
-    return None if v is None or (isinstance(v, float) and v != v) else v
-
-
-def _apply(cmd: list, codes: dict, outcomes: list, store_id: str) -> None:
-    cmd_us, cmd_id, op, code_id, key, expires_us, device_id, consent = cmd
-    if op == "purge":
-        codes.clear()
-    elif op == "revoke":
-        for entry in codes.values():
-            if entry[0] == code_id:
-                entry[2] = True
-    elif op == "issue":
-        if key is not None:
+class Redemptions(StatefulProcessor):
+    """Decides the redeems of one (store, bucket) in the order of the log."""
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.pending = handle.getMapState("pending", "hour long", "commands string")
+        self.codes = handle.getMapState("codes", "code string", "code_id string, expires_us long, revoked boolean, used boolean")
+        self.strings = handle.getMapState("strings", "code_id string", "codes string")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        decided_us = timerValues.getCurrentWatermarkInMs() * 1000
+        hours: dict[int, dict[str, list]] = {}
+        for piece in rows:
+            columns = [piece[c].astype(object).where(piece[c].notna(), None).tolist() for c in COMMAND]
+            for cmd_us, cmd_id, op, code_id, code, expires_us, device_id, consent in zip(*columns, strict=True):
+                if cmd_us > decided_us:
+                    expires_us = None if expires_us is None else int(expires_us)
+                    hours.setdefault(cmd_us // _HOUR_US, {})[str(cmd_id)] = [int(cmd_us), int(cmd_id), op, code_id, code, expires_us, device_id, bool(consent)]
+        for hour, commands in hours.items():
+            stored = self.pending.getValue((hour,))
+            self._wait(hour, (json.loads(stored[0]) if stored else {}) | commands)
+        yield from ()
+
+    def _wait(self, hour: int, commands: dict[str, list]) -> None:
+        """Keeps an hour's commands and comes back when the watermark has reached the first of them."""
+        self.pending.updateValue((hour,), (json.dumps(commands),))
+        self.handle.registerTimer(-(-min(c[0] for c in commands.values()) // 1000))
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        decided_us = timerValues.getCurrentWatermarkInMs() * 1000
+        outcomes: list[tuple] = []
+        for hour in sorted(hour for (hour,) in self.pending.keys() if hour * _HOUR_US <= decided_us):
+            commands = json.loads(self.pending.getValue((hour,))[0])
+            for command in sorted((c for c in commands.values() if c[0] <= decided_us), key=lambda c: c[:2]):
+                outcomes += self._apply(*command)
+            left = {i: c for i, c in commands.items() if c[0] > decided_us}
+            if left:
+                self._wait(hour, left)
+            else:
+                self.pending.removeKey((hour,))
+        if outcomes:
+            out = pd.DataFrame([(key[0], *o) for o in outcomes], columns=["store_id", "cmd_id", "cmd_at", "device_id", "code_id", "outcome"])
+            out["cmd_at"] = pd.to_datetime(out["cmd_at"], unit="us")
+            yield out
+
+    def _apply(self, cmd_us: int, cmd_id: int, op: str, code_id: str | None, code: str | None, expires_us: int | None, device_id: str | None, consent: bool) -> list[tuple]:
+        """Changes the codes, or returns a redeem's outcome."""
+        if op == "purge":
+            self.codes.clear()
+            self.strings.clear()
+        elif op == "revoke":
+            for own in self._strings(code_id):
+                held = self.codes.getValue((own,))
+                if held and held[0] == code_id:
+                    self.codes.updateValue((own,), (*held[:2], True, held[3]))
+        elif op == "issue" and code is not None:
             # The newest code with a string is the one lookups reach.
-            codes[key] = [code_id, expires_us, False, False]
-    elif op == "redeem":
-        matched = None
-        if not consent:
-            outcome = CONSENT_REQUIRED
-        elif key is None or key not in codes:
-            outcome = NOT_FOUND
-        else:
-            entry = codes[key]
-            matched = entry[0]
-            if entry[2] or entry[3] or entry[1] is None or cmd_us >= entry[1]:
+            self.codes.updateValue((code,), (code_id, expires_us, False, False))
+            if code_id is not None:
+                self.strings.updateValue((code_id,), (json.dumps([*{*self._strings(code_id), code}]),))
+        elif op == "redeem":
+            held = self.codes.getValue((code,)) if consent and code is not None else None
+            if not consent:
+                outcome = CONSENT_REQUIRED
+            elif held is None:
+                outcome = NOT_FOUND
+            elif held[2] or held[3] or held[1] is None or cmd_us >= held[1]:
                 outcome = NO_LONGER_VALID
             else:
                 outcome = REDEEMED
-                entry[3] = True
-        outcomes.append((store_id, cmd_id, cmd_us, device_id, matched, outcome))
-
-
-def _step(key, frames, state):
-    store_id = key[0]
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    if state.exists:
-        done_us, done_id, pending_text, codes_text = state.get
-        pending, codes = json.loads(pending_text), json.loads(codes_text)
-    else:
-        done_us, done_id, pending, codes = None, None, {}, {}
-    cols = ["cmd_us", "cmd_id", "op", "code_id", "match_key", "expires_us", "device_id", "consent"]
-    for pdf in frames:
-        for row in pdf[cols].itertuples(index=False, name=None):
-            cmd = [_none(v) for v in row]
-            cmd[0], cmd[1] = int(cmd[0]), int(cmd[1])
-            if cmd[5] is not None:
-                cmd[5] = int(cmd[5])
-            if done_us is not None and (cmd[0], cmd[1]) <= (done_us, done_id):
-                continue
-            pending[str(cmd[1])] = cmd
-    ready = sorted((c for c in pending.values() if c[0] <= watermark_us), key=lambda c: (c[0], c[1]))
-    outcomes: list = []
-    for cmd in ready:
-        _apply(cmd, codes, outcomes, store_id)
-        del pending[str(cmd[1])]
-    if ready:
-        done_us, done_id = ready[-1][0], ready[-1][1]
-    if pending or codes or done_us is not None:
-        state.update((done_us, done_id, json.dumps(pending), json.dumps(codes)))
-        if pending:
-            next_ms = -(-min(c[0] for c in pending.values()) // 1000)
-            state.setTimeoutTimestamp(max(next_ms, state.getCurrentWatermarkMs() + 1))
-    else:
-        state.remove()
-    if outcomes:
-        out = pd.DataFrame(outcomes, columns=["store_id", "cmd_id", "cmd_us", "device_id", "code_id", "outcome"])
-        out["cmd_at"] = pd.to_datetime(out["cmd_us"], unit="us")
-        yield out[["store_id", "cmd_id", "cmd_at", "device_id", "code_id", "outcome"]]
+                self.codes.updateValue((code,), (*held[:3], True))
+            return [(cmd_id, cmd_us, device_id, held[0] if held else None, outcome)]
+        return []
+
+    def _strings(self, code_id: str | None) -> list[str]:
+        """Code strings issued under an id: one, unless an id was issued again."""
+        stored = self.strings.getValue((code_id,)) if code_id is not None else None
+        return json.loads(stored[0]) if stored else []
+
+    def close(self) -> None:
+        pass
 
 
 ship_by_value(__name__)
@@ -141,9 +158,8 @@ def redeem_outcomes(commands: DataFrame, lateness: str = LATENESS, buckets: int
     """Streaming outcomes of redeem commands, appended once each.
 
     ``commands`` is a streaming DataFrame with the access log's columns; rows may
-    arrive up to ``lateness`` after their ``cmd_at``.
+    arrive up to ``lateness`` behind the newest, that far included. Map state needs
+    the RocksDB store, which ``streaming.runner`` sets.
     """
-    routed = route(commands.withWatermark("cmd_at", lateness), buckets)
-    return routed.groupBy("store_id", "bucket").applyInPandasWithState(
-        _step, OUTCOME_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
+    routed = route(commands.withWatermark("cmd_at", inclusive(lateness)), buckets)
+    return routed.groupBy("store_id", "bucket").transformWithStateInPandas(Redemptions(), OUTCOME_SCHEMA, "Append", "EventTime")

@@ -13,7 +13,6 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -33,19 +32,6 @@ SHARE_SCHEMA = "patient_id string, utc_day int, metric string, day int, n long,
 SHARE_COLUMNS = [column.split()[0] for column in SHARE_SCHEMA.split(", ")]
 #: A sample, then the upload and the local day that it counts under.
 SAMPLE = ["metric", "source", "start_us", "end_us", "value", "upload_id", "day"]
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-@contextmanager
-def state_on_disk(spark: SparkSession):
-    """Streams started within keep their state in RocksDB, which map state needs."""
-    before = spark.conf.get(_PROVIDER)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.set(_PROVIDER, before)
 
 
 class DaySamples(StatefulProcessor):
@@ -113,8 +99,10 @@ def keep_daily_table(
     def write(batch: DataFrame, batch_id: int) -> None:
         write_changes(batch, table_path, SHARE_KEY, batch_id)
 
-    with state_on_disk(records.sparkSession):
-        return each_batch(day_shares(records, buckets), write, checkpoint, output_mode="update", name="daily_summary", available_now=available_now, interval=interval)
+    return each_batch(
+        day_shares(records, buckets), write, checkpoint, output_mode="update",
+        name="daily_summary", available_now=available_now, interval=interval,
+    )
 
 
 def read_daily_table(spark: SparkSession, table_path: str) -> DataFrame:

@@ -27,7 +27,9 @@ from vitalspark.functions.text import normalize_code
 from vitalspark.operators.codes import (
     CONSENT_REQUIRED, NO_LONGER_VALID, NOT_FOUND, REDEEMED, newest_by_code,
 )
+from vitalspark.streaming.runner import inclusive
 
+#: How far attempts may arrive behind the newest, that far included.
 LATENESS = "1 day"
 OUTCOME_SCHEMA = (
     "store_id string, attempt_id long, device_id string, code_id string, outcome string, attempted_at timestamp"
@@ -133,7 +135,7 @@ def redemption_outcomes(attempts: DataFrame, ledger: DataFrame, lateness: str =
     force a re-read of the ledger.
     """
     lookup = ledger_lookup(ledger).checkpoint(eager=True)
-    keyed = keyed_attempts(attempts.withWatermark("attempted_at", lateness), lookup)
+    keyed = keyed_attempts(attempts.withWatermark("attempted_at", inclusive(lateness)), lookup)
     return keyed.groupBy("store_id", "target").applyInPandasWithState(
         _step, OUTCOME_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )

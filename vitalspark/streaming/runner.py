@@ -3,12 +3,14 @@
 Every job keeps its progress in a checkpoint folder given by the caller (a
 shared file system on a cluster). Appends go through Spark's file sink, whose
 commit log makes each micro-batch visible exactly once even when a batch is
-retried after an executor or driver loss.
+retried after an executor or driver loss. State is kept in RocksDB on the
+workers' disks, so it may outgrow their memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +18,29 @@ from pyspark.sql.streaming import StreamingQuery
 from vitalspark.sources.sinks import _fs
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession):
+    """Streams started within keep their state in RocksDB; others are left as they are."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
+def inclusive(lateness: str) -> str:
+    """A watermark delay that still admits rows exactly ``lateness`` behind the newest.
+
+    Spark counts a row at the watermark itself as late.
+    """
+    return f"{lateness} 1 millisecond"
+
+
 def trigger_options(available_now: bool, interval: str | None) -> dict:
     if available_now:
         return {"availableNow": True}
@@ -44,7 +69,8 @@ def append_to_table(
         writer = writer.queryName(name)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return writer.start()
+    with state_on_disk(stream.sparkSession):
+        return writer.start()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -70,4 +96,5 @@ def each_batch(
     )
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    with state_on_disk(stream.sparkSession):
+        return writer.start()
