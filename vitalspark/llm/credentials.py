@@ -8,6 +8,8 @@ Everything is a DataFrame expression, window or join.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ KEY = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/
 ENDPOINT = r"(?:https?|s3|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb(?:\+srv)?|rediss?|amqps?)://[A-Za-z0-9._:/@-]+"
 #: Characters between a weak candidate and its counterpart at most.
 SCOPE = 200
+#: Items of an array that are worked on together.
+BLOCK = 256
 #: Shortest assigned value that counts.
 VALUE_LENGTH = 8
 KINDS = ("assign", "access", "hex", "key", "endpoint")
@@ -26,6 +30,36 @@ COUNTERPARTS = {"key": ("access",), "endpoint": ("assign", "access", "hex")}
 SPAN = "array<struct<start:bigint,rank:int,kind:string,end:bigint>>"
 
 
+def scan(items: Column, zero: Column, step: Callable[[Column, Column], Column], kind: str) -> Column:
+    """The states that ``step`` goes through over an array, one for each item; ``kind`` is their type.
+
+    Growing one long array would copy it for each item, so it grows in blocks.
+    """
+    none = F.array().cast(f"array<{kind}>")
+
+    def of_block(done: Column, block: Column) -> Column:
+        start = F.struct(done["last"].alias("last"), none.alias("states"))
+
+        def add(state: Column, item: Column) -> Column:
+            following = step(state["last"], item)
+            return F.struct(following.alias("last"), F.concat(state["states"], F.array(following)).alias("states"))
+
+        return F.aggregate(block, start, add, lambda own: F.struct(own["last"].alias("last"), F.concat(done["blocks"], F.array(own["states"])).alias("blocks")))
+
+    start = F.struct(zero.cast(kind).alias("last"), F.array().cast(f"array<array<{kind}>>").alias("blocks"))
+    return F.aggregate(in_blocks(items), start, of_block, lambda done: F.flatten(done["blocks"]))
+
+
+def in_blocks(items: Column) -> Column:
+    """The array cut into arrays of up to ``BLOCK`` items."""
+
+    def cut(whole: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(whole), F.lit(1)), F.lit(BLOCK))
+        return F.transform(starts, lambda i: F.slice(whole, i, BLOCK))
+
+    return F.transform(F.array(items), cut)[0]  # by way of an array, so that the items are computed once
+
+
 def matches(text: Column, pattern: str, kind: str, value_group: int = 0, shortest: int = 1) -> Column:
     """Leftmost matches as spans in characters, end exclusive, if the group's text is long enough.
 
@@ -36,17 +70,17 @@ def matches(text: Column, pattern: str, kind: str, value_group: int = 0, shortes
         F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.length).alias("size"),
         F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group)), F.length).alias("value"),
     )
-    none = F.lit(None).cast(SPAN)
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(SPAN).alias("spans"))
 
-    def step(state: Column, x: Column) -> Column:
-        begin = state["at"] + x["gap"]
-        end = begin + F.coalesce(x["size"], F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(x["value"] >= shortest, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+    def placed(matched: Column) -> Column:
+        ends = scan(matched, F.lit(0), lambda at, x: at + x["gap"] + F.coalesce(x["size"], F.lit(0)), "bigint")
+        spans = F.zip_with(matched, ends, lambda x, end: F.when(x["value"] >= shortest, span(end - x["size"], end)))
+        return F.filter(spans, F.isnotnull)
+
+    def span(begin: Column, end: Column) -> Column:
+        return F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"))
 
-    spans = F.aggregate(found, start, step)["spans"]
-    return F.coalesce(F.when(text.rlike(pattern), spans).otherwise(none), F.array().cast(SPAN))
+    spans = F.transform(F.array(found), placed)[0]
+    return F.coalesce(F.when(text.rlike(pattern), spans), F.array().cast(SPAN))
 
 
 def strong_spans(text: Column) -> Column:
@@ -57,9 +91,10 @@ def strong_spans(text: Column) -> Column:
 def linked_spans(texts: DataFrame) -> DataFrame:
     """Weak candidates with a counterpart in their scope, for each text (``text_hash``, ``linked``).
 
-    What counts is the gap between the two, however long they are. In the order of a text, a
-    candidate looks back from the end of its scope: of all counterparts that begin before it,
-    the one that reaches furthest tells. So a text full of findings makes no pairs.
+    What counts is the gap between the two, however long they are; a counterpart that lies within
+    the candidate, such as a checksum in an address, is part of it and doesn't count. Of all
+    counterparts that begin before a candidate, the one that reaches furthest tells, and of all
+    that end after it, the one that begins first. So a text full of findings makes no pairs.
     """
     weak = texts.filter(F.col("text").rlike(KEY) | F.col("text").rlike(ENDPOINT)).select(F.xxhash64("text").alias("text_hash"), "text").dropDuplicates(["text_hash"])
     parts = weak.select(
@@ -68,17 +103,14 @@ def linked_spans(texts: DataFrame) -> DataFrame:
     )
     concerns = {kind: [kind] if kind in COUNTERPARTS else [weak_kind for weak_kind, with_kinds in COUNTERPARTS.items() if kind in with_kinds] for kind in KINDS}
     by_kind = F.create_map(*[F.lit(x) for pair in concerns.items() for x in pair])
-    candidate = F.col("part.kind").isin(*COUNTERPARTS)
-    placed = parts.select(
-        "text_hash",
-        "part",
-        F.explode(by_kind[F.col("part.kind")]).alias("kind"),
-        candidate.alias("candidate"),
-        F.when(candidate, F.col("part.end") + SCOPE).otherwise(F.col("part.start")).alias("at"),
-        F.when(~candidate, F.col("part.end")).alias("reach"),
+    placed = parts.select("text_hash", "part", "part.start", "part.end", F.explode(by_kind[F.col("part.kind")]).alias("kind"), F.col("part.kind").isin(*COUNTERPARTS).alias("candidate"))
+    own = Window.partitionBy("text_hash", "kind")
+    before = own.orderBy("start").rangeBetween(Window.unboundedPreceding, -1)
+    after = own.orderBy("end").rangeBetween(1, Window.unboundedFollowing)
+    reach = placed.withColumn("reach", F.max(F.when(~F.col("candidate"), F.col("end"))).over(before))
+    near = reach.withColumn("next", F.min(F.when(~F.col("candidate"), F.col("start"))).over(after)).filter(
+        F.col("candidate") & ((F.col("reach") >= F.col("start") - SCOPE) | (F.col("next") <= F.col("end") + SCOPE))
     )
-    before = Window.partitionBy("text_hash", "kind").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    near = placed.withColumn("reach", F.max("reach").over(before)).filter(F.col("candidate") & (F.col("reach") >= F.col("part.start") - SCOPE))
     return near.groupBy("text_hash").agg(F.array_sort(F.collect_set("part")).alias("linked"))
 
 
@@ -99,20 +131,23 @@ def find_credentials(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """The text with every span replaced; spans that overlap are replaced together."""
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("pieces"))
 
-    def step(state: Column, span: Column) -> Column:
-        piece = F.substring(text, (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(span["start"] >= state["at"], F.concat(state["pieces"], F.array(piece))).otherwise(state["pieces"]).alias("pieces"),
-        )
+    def kept(own: Column) -> Column:
+        """What lies before, between and after the spans, as begin and end."""
+        reach = scan(own, F.lit(0), lambda at, s: F.greatest(at, s["end"]), "bigint")
+        gaps = F.transform(F.array(reach), lambda r: F.zip_with(F.concat(F.array(F.lit(0).cast("bigint")), r), F.concat(F.transform(own, lambda s: s["start"]), F.array(F.length(text).cast("bigint"))), lambda a, b: F.struct(a.alias("begin"), b.alias("end"))))[0]
+        return F.filter(gaps, lambda g: g["begin"] <= g["end"])
+
+    def cut(whole: Column, begin: Column, end: Column) -> Column:
+        return F.substring(whole, (begin + 1).cast("int"), (end - begin).cast("int"))
 
-    def finish(state: Column) -> Column:
-        rest = F.substring(text, (state["at"] + 1).cast("int"), F.length(text))
-        return F.array_join(F.concat(state["pieces"], F.array(rest)), mark)
+    def pieces(block: Column) -> Column:
+        """A block's pieces, taken from its own part of the text, as each search for a place begins at the front."""
+        first, last = block[0]["begin"], F.element_at(block, -1)["end"]
+        return F.transform(F.array(cut(text, first, last)), lambda part: F.transform(block, lambda g: cut(part, g["begin"] - first, g["end"] - first)))[0]
 
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, finish)).otherwise(text)
+    whole = F.flatten(F.transform(in_blocks(F.transform(F.array(spans), kept)[0]), pieces))
+    return F.when(F.size(spans) > 0, F.array_join(whole, mark)).otherwise(text)
 
 
 def described(spans: Column) -> Column:
