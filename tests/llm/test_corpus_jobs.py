@@ -71,6 +71,30 @@ def test_context_totals_agree_with_every_length(spark):
         assert r.kept_tokens + r.cut_tokens == sum(lengths)
 
 
+def test_contexts_of_any_length(spark):
+    lengths = [0, 3, 3, 10, 500]
+    totals = token_lengths.context_totals(spark.createDataFrame([(n,) for n in lengths], "length long"))
+    limits = [0, 1, 3, 9, 11, 4096]
+    rows = token_lengths.at_limits(totals, limits).collect()
+    assert [tuple(r) for r in rows] == [(k, sum(n <= k for n in lengths), sum(min(n, k) for n in lengths)) for k in limits]
+    assert [tuple(r) for r in token_lengths.at_limits(totals.limit(0), [7]).collect()] == [(7, 0, 0)]
+
+
+def test_long_white_space_is_encoded(spark, vocabulary):
+    texts = [" " * 1_600_000 + "x", "a" + "\n" * 100_000, "a" + "\t " * 60_000 + "b"]
+    found = sorted(r.length for r in token_lengths.encoded_lengths(frame(spark, texts), vocabulary).collect())
+    assert found == sorted(len(r.token_ids) for r in byte_pairs.encode(frame(spark, texts), vocabulary).collect())
+    assert token_lengths.encoded_lengths(empty(spark), vocabulary).collect() == []
+
+
+def test_long_runs_of_two_letters_are_told_apart(spark, vocabulary):
+    letters = ["ab"[i.bit_count() % 2] for i in range(1 << 12)]  # a sequence that clashes in hashes of powers
+    texts = ["".join(letters[:n]) for n in (1024, 4096)]
+    texts += [t.translate(str.maketrans("ab", "ba")) for t in texts]
+    own = tiktoken_encoding(vocabulary)
+    assert {r.text: r.token_ids for r in byte_pairs.encode(frame(spark, texts), vocabulary).collect()} == {t: own.encode_ordinary(t) for t in texts}
+
+
 def test_encoded_lengths(spark, vocabulary):
     texts = invented(2, ["word ", "é", "\n"], 20)
     own = tiktoken_encoding(vocabulary)
@@ -102,6 +126,22 @@ def test_weak_candidates_need_their_counterpart(spark):
     assert rows[0].red == "[secret] [secret] end" and rows[1].red == texts[1]
 
 
+def test_parts_of_an_address_do_not_complete_it(spark):
+    checksum = "0123456789abcdef" * 2  # Made up, like the token.
+    texts = [f"https://img.example/{checksum}.png", f"https://img.example/{checksum}.png token=abcdefgh1", f"https://img.example/token=abcdefgh1 {checksum[:8]}"]
+    rows = {r.doc_id: r for r in credentials.find_credentials(frame(spark, texts)).withColumn("red", credentials.redacted(F.col("text"), F.col("spans"))).collect()}
+    assert [[s.kind for s in rows[i].spans] for i in range(3)] == [["hex"], ["endpoint", "hex", "assign"], ["endpoint", "assign"]]
+    assert rows[1].red == "[secret] [secret]" and rows[2].red == f"[secret] {checksum[:8]}"
+
+
+def test_texts_full_of_findings(spark):
+    sums = [hashlib.md5(str(i).encode()).hexdigest() for i in range(20_000)]
+    text = "é".join(f" {s}  file{i}\n" for i, s in enumerate(sums))
+    (row,) = credentials.find_credentials(frame(spark, [text])).withColumn("red", credentials.redacted(F.col("text"), F.col("spans"))).collect()
+    assert [(s.start, s.end) for s in row.spans] == [m.span() for m in re.finditer("[0-9a-f]{32}", text)]
+    assert row.red == re.sub("[0-9a-f]{32}", "[secret]", text)
+
+
 def test_usual_forms_of_keys_and_addresses_are_found(spark):
     # Made-up credentials.
     key, access = "aB3/" * 10, "AKIA" + "Q" * 12
@@ -231,29 +271,46 @@ def test_scores_do_not_depend_on_the_number_of_frequent_words(spark):
         assert tuple(r) == pytest.approx(tuple(all_words[i]))
 
 
-def test_training_order_is_a_permutation_that_reads_back(spark, tmp_path):
+def written(rows, stride):
+    """Each document's bytes, read back from the shards."""
+    found = defaultdict(bytes)
+    for r in sorted(rows, key=lambda r: r.start):
+        record, offset = divmod(r.position, stride)
+        data = training_order.read_slots(r.path, record * stride, 1, stride).tobytes()[offset : offset + r.length]
+        assert r.start == len(found[r.doc_id]) and len(data) == r.length
+        found[r.doc_id] += data
+    return found
+
+
+@pytest.mark.parametrize("writers", [training_order.WRITERS, 3])
+def test_training_order_is_a_permutation_that_reads_back(spark, tmp_path, monkeypatch, writers):
+    monkeypatch.setattr(training_order, "WRITERS", writers)
+    monkeypatch.setattr(training_order, "DEALT_BYTES", 500)
     for n in (1, 2, 3, 17, 4097):
         assert sorted(training_order.permuted(np.arange(n), n, 5)) == list(range(n))
-    texts = invented(9, ["abc", "é"], 50, 400)
-    docs = frame(spark, texts).select("doc_id", F.col("text").cast("binary").alias("tokens"))
+    texts = [*invented(9, ["abc", "é"], 50, 400), "ab" * 9000]
+    docs = frame(spark, texts).select("doc_id", F.col("text").cast("binary").alias("tokens")).repartition(3, "doc_id")
     rows = training_order.write_in_order(docs, str(tmp_path), stride=64, shard_bytes=640).collect()
-    assert sorted(r.slot for r in rows) == list(range(len(rows)))
-    found = {(r.doc_id, r.piece): training_order.read_slots(r.path, r.position, 1, 64).tobytes() for r in rows}
-    for i, text in enumerate(texts):
-        assert b"".join(found[i, k] for k in range(len((text or "").encode()) // 64 + 1)).rstrip(b"\xff") == (text or "").encode()
+    slots = {r.slot for r in rows}
+    assert slots == set(range(len(slots))) and len(slots) < sum(len((t or "").encode()) + 2 for t in texts) / 64 + 4
+    found = written(rows, 64)
+    assert {i: found[i] for i in range(len(texts))} == {i: (t or "").encode() + training_order.END for i, t in enumerate(texts)}
+
+
+def test_repeated_rows_and_empty_tables_in_training_order(spark, tmp_path):
+    docs = spark.createDataFrame([(1, b"ab"), (1, b"ab"), (None, None)], "doc_id long, tokens binary")
+    rows = training_order.write_in_order(docs, str(tmp_path)).collect()
+    assert sorted((r.doc_id or 0, r.start, r.length) for r in rows) == [(0, 0, 2), (1, 0, 4), (1, 0, 4)]
+    assert training_order.write_in_order(docs.limit(0), str(tmp_path)).collect() == []
 
 
 def test_shards_hold_token_ids_of_the_vocabulary(spark, vocabulary, tmp_path):
     texts = invented(11, ["The ", "word", "é", "漢", "😀", "\n"], 40, 900)
     frame(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
-    own = tiktoken_encoding(vocabulary)
-    pieces = defaultdict(list)
-    for r in sorted(queries.shuffled_sequences(spark, str(tmp_path)).collect(), key=lambda r: r.piece):
-        pieces[r.doc_id].append(training_order.read_slots(r.path, r.position, 1)[0])
-    assert len(pieces) == len(texts)
+    own, found = tiktoken_encoding(vocabulary), written(queries.shuffled_sequences(spark, str(tmp_path)).collect(), training_order.STRIDE)
+    assert len(found) == len(texts)
     for i, text in enumerate(texts):
-        ids, expected = np.concatenate(pieces[i]).view("<u2").tolist(), own.encode_ordinary(text or "")
-        assert ids == expected + [0xFFFF] * (len(ids) - len(expected)) and len(ids) > len(expected)
+        assert np.frombuffer(found[i], "<u2").tolist() == [*own.encode_ordinary(text or ""), 0xFFFF]
 
 
 def test_archives_read_back_with_revisits(spark, tmp_path):

@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame
 SLICE_BYTES = 1 << 21
 
 _RATIO = 0x9E3779B97F4A7C15
-_INVERSE = pow(_RATIO, -1, 1 << 64)
 _VALUES = np.random.default_rng(20240101).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_powers: dict[int, np.ndarray] = {}
+_kept: dict[str, np.ndarray] = {}
 
 
 def byte_table(outside: bytes | range) -> np.ndarray:
@@ -61,14 +60,6 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         start = stop
 
 
-def _power(ratio: int, n: int) -> np.ndarray:
-    if len(_powers.get(ratio, ())) < n:
-        steps = np.full(max(n, SLICE_BYTES + 1), ratio, dtype=np.uint64)
-        steps[0] = 1
-        _powers[ratio] = np.multiply.accumulate(steps)
-    return _powers[ratio][:n]
-
-
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spreads 64-bit values evenly; different values stay different."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -77,10 +68,27 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each span ``values[start:end]``, the same wherever the span stands."""
-    total = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum(values * _power(_RATIO, len(values)), out=total[1:])
-    return mixed((total[ends] - total[starts]) * _power(_INVERSE, len(values) + 1)[starts] + (ends - starts).astype(np.uint64))
+    """A hash of each span ``values[start:end]``, the same wherever the span stands.
+
+    Spans follow one another and none is empty. Each place in a span has a random factor of its
+    own; powers of one factor would give some long runs of two letters the same hash.
+    """
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    lengths = np.diff(starts, append=len(values))
+    place = np.arange(starts[0], len(values)) - np.repeat(starts, lengths)
+    factors = _factors(int(lengths.max()))
+    products = np.append(values[starts[0] :] * factors[place], np.uint64(0))
+    bounds = np.stack([starts, ends], axis=1).ravel() - starts[0]
+    return mixed(np.add.reduceat(products, bounds)[::2] + (ends - starts).astype(np.uint64))
+
+
+def _factors(n: int) -> np.ndarray:
+    if n > SLICE_BYTES:
+        return mixed(np.arange(1, n + 1, dtype=np.uint64) * np.uint64(_RATIO))
+    if "factors" not in _kept:
+        _kept["factors"] = _factors(SLICE_BYTES + 1)
+    return _kept["factors"]
 
 
 def words(texts: pa.Array, inside: np.ndarray = SPACED, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:

@@ -115,7 +115,7 @@ def shuffled_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """
     encoded = scratch_path(spark, "token-ids")
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    byte_pairs.encode(docs, vocabulary(), ids="tokens", width=2).select("doc_id", "tokens").write.option("compression", "zstd").parquet(encoded)
+    training_order.token_bytes(docs, vocabulary()).select("doc_id", "tokens").write.option("compression", "zstd").parquet(encoded)
     return training_order.write_in_order(spark.read.parquet(encoded), scratch_path(spark, "shards"), key=20240101)
 
 

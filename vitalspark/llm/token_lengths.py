@@ -2,32 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalspark.llm.arrow_text import map_batches, slices
-from vitalspark.llm.byte_pairs import read_ranks
+from vitalspark.llm.byte_pairs import encoder, read_ranks
 
 #: How the vocabulary files split a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: White space of this length is encoded by ``byte_pairs``, as ``tiktoken`` fails on far longer runs.
+LONG_SPACE = 100_000
 #: Lengths summed up together before their sums are summed.
 SPAN = 1024
 
 
+def library_encoding(vocabulary: list[bytes]) -> Callable[[str], list[int]]:
+    """Encodes a text by a vocabulary, whatever white space it holds."""
+    encoding = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks={token: i for i, token in enumerate(vocabulary)}, special_tokens={})
+    long_space = re.compile(rf"\s{{{LONG_SPACE}}}")
+
+    def encode(text: str) -> list[int]:
+        if len(text) >= LONG_SPACE and long_space.search(text):
+            return encoder("long white space", vocabulary).encode([text])[0].tolist()
+        return encoding.encode_ordinary(text)
+
+    return encode
+
+
 def encoded_lengths(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
     """``length``: each whole text's tokens by the vocabulary at ``path``; 0 for null and empty texts."""
     shared = docs.sparkSession.sparkContext.broadcast(read_ranks(path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = {token: i for i, token in enumerate(shared.value)}
-        encoding = tiktoken.Encoding("lengths", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        encode = library_encoding(shared.value)
         for batch in batches:
             for _, texts in slices(batch, text):
-                yield pa.RecordBatch.from_pydict({"length": pa.array([len(encoding.encode_ordinary(t.as_py())) for t in texts], pa.int64())})
+                yield pa.RecordBatch.from_pydict({"length": pa.array([len(encode(t.as_py())) for t in texts], pa.int64())})
 
     return map_batches(docs.select(text), run, "length bigint")
 
@@ -79,3 +94,19 @@ def context_totals(lengths: DataFrame, length: str = "length") -> DataFrame:
         (F.col("all_tokens") - cut).alias("kept_tokens"),
         cut.alias("cut_tokens"),
     )
+
+
+def at_limits(totals: DataFrame, limits: list[int]) -> DataFrame:
+    """What contexts of any given lengths hold, from the rows of ``context_totals``: ``n_fitting`` texts
+    and ``kept_tokens`` for each ``context``. Between two lengths that occur, every longer text
+    adds a token for each step. An empty table gives zeros."""
+    everything = totals.agg(F.coalesce(F.sum("n_docs"), F.lit(0)).alias("n"), *[
+        F.max_by(F.struct("length", "n_fitting", "kept_tokens"), F.when(F.col("length") <= limit, F.col("length"))).alias(f"at_{i}") for i, limit in enumerate(limits)
+    ])
+
+    def held(i: int, limit: int) -> Column:
+        below = F.coalesce(f"at_{i}", F.struct(F.lit(0).cast("bigint").alias("length"), F.lit(0).cast("bigint").alias("n_fitting"), F.lit(0).cast("bigint").alias("kept_tokens")))
+        kept = below["kept_tokens"] + (F.lit(limit) - below["length"]) * (F.col("n") - below["n_fitting"])
+        return F.struct(F.lit(limit).cast("bigint").alias("context"), below["n_fitting"].alias("n_fitting"), kept.cast("bigint").alias("kept_tokens"))
+
+    return everything.select(F.inline(F.array(*[held(i, limit) for i, limit in enumerate(limits)])))
