@@ -133,6 +133,7 @@ def write_in_order(docs: DataFrame, folder: str, tokens: str = "tokens", doc_id:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = TaskContext.get().partitionId()
+        codec = pa.Codec("zstd", compression_level=3)
         number, done = first.get(own, 0), 0
         for records, ids, start, begin, until in sequences(batches):
             slots = permuted(number + done + np.arange(len(records)), total, key)
@@ -144,7 +145,7 @@ def write_in_order(docs: DataFrame, folder: str, tokens: str = "tokens", doc_id:
             piece_bounds = np.searchsorted(slot[by_slot] // per_shard, [*shard[bounds[:-1]], shards])
             fields = [ids, *map(pa.array, (start, until - begin, slot, begin % stride))]
             pieces = pa.StructArray.from_arrays(fields, PIECE).take(pa.array(by_slot))
-            packed = [pa.compress(records[order[a:b]].tobytes(), codec="zstd", asbytes=True) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            packed = [codec.compress(records[order[a:b]].tobytes(), asbytes=True) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
             lists = [pa.ListArray.from_arrays(pa.array(at, pa.int32()), values) for at, values in ((bounds, pa.array(slots[order])), (piece_bounds, pieces))]
             yield pa.RecordBatch.from_arrays([pa.array(shard[bounds[:-1]] // per_task, pa.int32()), pa.array(shard[bounds[:-1]]), *lists, pa.array(packed, pa.binary())], names=["task", "shard", "slots", "pieces", "data"])
             done += len(records)
@@ -168,7 +169,7 @@ def write_in_order(docs: DataFrame, folder: str, tokens: str = "tokens", doc_id:
     dealt = map_batches(rows, deal, f"task int, shard bigint, slots array<bigint>, pieces array<{piece}>, data binary")
     by_shard = dealt.repartitionById(-(-shards // per_task), F.col("task")).sortWithinPartitions("shard").drop("task")
     manifest = scratch_path(spark, "training-order")
-    map_batches(by_shard, write, f"doc_id {id_type}, start bigint, length bigint, slot bigint, path string, position bigint").write.parquet(manifest)
+    map_batches(by_shard, write, f"doc_id {id_type}, start bigint, length bigint, slot bigint, path string, position bigint").write.option("compression", "zstd").parquet(manifest)
     return spark.read.parquet(manifest)
 
 
