@@ -8,6 +8,7 @@ the words under them are merged into spans.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,7 @@ from vitalspark.llm.arrow_text import ALPHANUMERIC, extended, map_batches, owner
 #: Words of a phrase; an item with fewer is one phrase.
 WINDOW = 13
 #: Characters of benchmark text searched for in one pass over the documents.
-BLOCK_CHARS = 16 << 20
+BLOCK_CHARS = 2 << 20
 #: Text of one shard.
 SHARD_BYTES = 1 << 21
 #: Every so many positions of a shard are stored; others are reached by steps backward.
@@ -157,6 +158,17 @@ def find(texts: pa.Array, phrases: Phrases) -> tuple[np.ndarray, np.ndarray, np.
     return at, np.cumsum(hit[:-1]) > 0, found[0], found[1]
 
 
+_built: dict[str, Phrases] = {}
+
+
+def _phrases(name: str, texts: list[str | None], window: int) -> Phrases:
+    """A worker's phrases of a block of items, built once; only the last block's stay."""
+    if name not in _built:
+        _built.clear()
+        _built[name] = Phrases(texts, window)
+    return _built[name]
+
+
 def mark_passages(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text", window: int = WINDOW) -> DataFrame:
     """Adds what each whole text shares with the items; columns of these names are replaced.
 
@@ -180,11 +192,11 @@ def mark_passages(docs: DataFrame, items: DataFrame, text: str = "text", item_id
 
 
 def _mark_block(marked: DataFrame, docs: DataFrame, text: str, ids: list, texts: list, window: int, first: bool) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast((ids, texts))
+    shared, name = docs.sparkSession.sparkContext.broadcast((ids, texts)), uuid.uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, texts = shared.value
-        phrases = Phrases(texts, window)
+        phrases = _phrases(name, texts, window)
         for batch in batches:
             for part, own in slices(batch, text, SHARD_BYTES):
                 at, hit, text_no, item_no = find(own, phrases)
