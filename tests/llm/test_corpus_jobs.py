@@ -352,3 +352,46 @@ def test_classifier_on_held_out_documents(spark):
     assert len(kept) == 901
     assert sum(kept[i] == (i % 5 > 0) for i in range(500, 900)) >= 390
     assert all(r.kept for r in site_quality.judge(docs, table.limit(0)).collect() if r.doc_id < 900)
+
+
+def test_rates_and_posterior_agree_with_plain_code(spark):
+    rnd = random.Random(13)
+    texts = [(i, rnd.choice(["# | # |", "one two three four five six seven "]) * rnd.randint(1, 30), f"host{i % 7}", rnd.choice(["en", "fr", None])) for i in range(300)]
+    texts += [texts[0], (300, None, None, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(i, int("#" not in t), 0) for i, t, _, _ in texts[:150]], "doc_id long, quality int, toxic int")
+    rows = site_quality.judge(docs, labels).collect()
+    assert len(rows) == len(texts)
+
+    def strength(groups):
+        """From each group's junk, documents and the rate above it."""
+        beyond = sum(n * (j / n - m) ** 2 for j, n, m in groups) - sum(m * (1 - m) for _, _, m in groups)
+        total = sum(n for _, n, _ in groups)
+        return min(total, max(1, sum(n * m * (1 - m) for _, n, m in groups) / beyond - 1)) if beyond > 0 else total
+
+    sites, sections = defaultdict(list), defaultdict(list)
+    for r in rows:
+        sites[r.source].append(r.junk_probability)
+        sections[r.source, r.lang].append(r.junk_probability)
+    overall = sum(r.junk_probability for r in rows) / len(rows)
+    of_sites = strength([(sum(p), len(p), overall) for p in sites.values()])
+    above = {site: (sum(p) + of_sites * overall) / (len(p) + of_sites) for site, p in sites.items()}
+    of_sections = strength([(sum(p), len(p), above[site]) for (site, _), p in sections.items()])
+    odds = lambda p: math.log(p / (1 - p))
+    for r in rows:
+        site, section = sites[r.source], sections[r.source, r.lang]
+        site_rate = (sum(site) - r.junk_probability + of_sites * overall) / (len(site) - 1 + of_sites)
+        section_rate = (sum(section) - r.junk_probability + of_sections * site_rate) / (len(section) - 1 + of_sections)
+        shift = max(-site_quality.MAX_SHIFT, min(site_quality.MAX_SHIFT, odds(section_rate) - odds(overall)))
+        posterior = 1 / (1 + math.exp(-odds(r.junk_probability) - shift))
+        assert (r.site_rate, r.section_rate, r.posterior) == pytest.approx((site_rate, section_rate, posterior), rel=1e-6)
+        assert r.kept == (r.posterior < 0.5)
+    assert site_quality.judge(docs.limit(0), labels).collect() == []
+
+
+def test_documents_of_a_failing_host_go(spark):
+    good, short = " ".join(f"w{i}" for i in range(60)), "too short"
+    rows = [(i, good if i % 10 == 0 else short, "bad") for i in range(200)] + [(1000 + i, good, f"host{i % 5}") for i in range(400)]
+    found = {r.doc_id: r for r in host_rules.judge(spark.createDataFrame([*rows, (2000, good * 5000, "host1")], "doc_id long, text string, source string")).collect()}
+    assert not found[0].base_failed and not found[0].kept and found[1].base_failed
+    assert found[1000].kept and len(found) == len(rows) + 1

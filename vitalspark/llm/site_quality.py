@@ -3,7 +3,7 @@
 A text classifier gives every document a probability of being junk or abusive. Sites
 and their sections get posteriors from the documents that they hold: a section's rate is
 shrunk towards its site's and that towards the overall rate, the more the fewer documents
-there are. A document's odds are then shifted by its section's.
+there are and the more alike the groups are. A document's odds are then shifted by its section's.
 """
 
 from __future__ import annotations
@@ -22,8 +22,6 @@ from vitalspark.session import scratch_path
 #: Labelled documents that the classifier is fitted to at most.
 MAX_LABELLED = 10_000
 BUCKETS = 1 << 18
-#: Documents that a site counts for before it has any of its own.
-PRIOR_DOCUMENTS = 50.0
 #: Largest shift of a document's log-odds by its site.
 MAX_SHIFT = 1.0
 SIGNALS = ("n_words", "repeats", "symbols", "variety", "worst word", "word evidence")
@@ -157,9 +155,27 @@ def log_odds(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
-def shrunk(junk: Column, n: Column, towards: Column) -> Column:
-    """A group's rate as if it had ``PRIOR_DOCUMENTS`` more documents at the rate above it."""
-    return (junk + PRIOR_DOCUMENTS * towards) / (n + PRIOR_DOCUMENTS)
+def prior_strength(groups: DataFrame, rate: Column, towards: Column) -> float:
+    """How many documents at the rate ``towards`` a group's own rate is worth less than.
+
+    ``groups`` have ``n`` documents each. By how much more than chance their rates differ
+    from those above them tells how alike the groups are: the more, the stronger the prior.
+    """
+    sums = groups.agg(
+        F.sum("n").alias("n"),
+        F.sum(F.col("n") * (rate - towards) ** 2).alias("differ"),
+        F.sum(F.col("n") * towards * (1 - towards)).alias("vary"),
+        F.sum(towards * (1 - towards)).alias("chance"),
+    ).first()
+    if not sums.n:
+        return 1.0
+    beyond = sums.differ - sums.chance
+    return min(float(sums.n), max(1.0, sums.vary / beyond - 1)) if beyond > 0 else float(sums.n)
+
+
+def shrunk(junk: Column, n: Column, towards: Column, strength: float) -> Column:
+    """A group's rate as if it had ``strength`` more documents at the rate above it."""
+    return (junk + strength * towards) / (n + strength)
 
 
 def judge(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", site: str = "source", section: str = "lang", limit: int = MAX_LABELLED) -> DataFrame:
@@ -176,9 +192,16 @@ def judge(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "do
     sections = docs.sparkSession.read.parquet(path)
     total = sections.agg((F.sum("junk") / F.sum("n")).alias("rate")).first().rate
     overall = min(max(total if total is not None else 0.5, 1e-6), 1 - 1e-6)
-    sites = sections.groupBy(F.col("__site").alias("__own")).agg(shrunk(F.sum("junk"), F.sum("n"), F.lit(overall)).alias("site_rate"))
-    rates = sections.join(sites, F.col("__site").eqNullSafe(F.col("__own"))).select("__site", "__section", "site_rate", shrunk(F.col("junk"), F.col("n"), F.col("site_rate")).alias("section_rate"))
-    joined = scored.join(rates, F.col(site).eqNullSafe(F.col("__site")) & F.col(section).eqNullSafe(F.col("__section")), "left")
+    sites = sections.groupBy(F.col("__site").alias("__own")).agg(F.sum("junk").alias("site_junk"), F.sum("n").alias("site_n"))
+    both = sections.join(sites, F.col("__site").eqNullSafe(F.col("__own"))).drop("__own")
+    of_sites = prior_strength(sites.withColumnRenamed("site_n", "n"), F.col("site_junk") / F.col("n"), F.lit(overall))
+    above = shrunk(F.col("site_junk"), F.col("site_n"), F.lit(overall), of_sites)
+    of_sections = prior_strength(both, F.col("junk") / F.col("n"), above)
+    joined = scored.join(both, F.col(site).eqNullSafe(F.col("__site")) & F.col(section).eqNullSafe(F.col("__section")), "left")
+    # A document's own evidence counts once, so its groups' rates are those of the others.
+    own = F.col("junk_probability")
+    joined = joined.withColumn("site_rate", shrunk(F.col("site_junk") - own, F.col("site_n") - 1, F.lit(overall), of_sites))
+    joined = joined.withColumn("section_rate", shrunk(F.col("junk") - own, F.col("n") - 1, F.col("site_rate"), of_sections))
     shift = F.least(F.greatest(log_odds(F.col("section_rate")) - log_odds(F.lit(overall)), F.lit(-MAX_SHIFT)), F.lit(MAX_SHIFT))
     posterior = 1 / (1 + F.exp(-(log_odds(F.col("junk_probability")) + shift)))
     return joined.select(*[F.col(f"`{c}`") for c in scored.columns], "site_rate", "section_rate", posterior.alias("posterior")).withColumn("kept", F.col("posterior") < 0.5)
