@@ -210,3 +210,15 @@ def test_issue_requests_read_like_a_browser(spark):
             days, defaulted, (not defaulted) and n < 1, rejected), text
         assert r.validity_ms == (None if rejected else math.floor(days * 86_400_000)), text
         assert (r.label, r.label_defaulted) == (label, label == "Patient" and labels[i % len(labels)] != "Patient")
+
+
+def test_parts_of_an_export_join_to_the_whole(spark, small):
+    codes = spark.read.parquet(f"{small}/code_ledger.parquet")
+    whole = {r.store_id: (r.payload, r.n_codes) for r in C.export_lists(codes).collect()}
+    parts = sorted(map(tuple, C.export_parts(codes, part_codes=7).collect()))
+    joined = {}
+    for store, part, payload, n in parts:
+        text, total = joined.get(store, ("", 0))
+        joined[store] = (text + payload, total + n)
+        assert n <= 7
+    assert joined == whole and len(parts) > len(whole)

@@ -185,3 +185,27 @@ def test_upload_retry_lag_against_brute_force(spark, data_root):
         rows = [(r.upload_id, r.patient_id, r.seq, r.status, r.event_at)
                 for r in real.select("upload_id", "patient_id", "seq", "status", "event_at").collect()]
         assert _retry_lag_rows(U.retry_lag(real)) == _retry_lag_brute_force(rows)
+
+
+def test_sleep_merges_across_any_number_of_days(spark):
+    """Against one pass over each patient's intervals in order, some of them days long."""
+    rng = np.random.default_rng(5)
+    rows = []
+    for patient in range(6):
+        at = datetime(2024, 2, 27)
+        for i in range(60):
+            at += timedelta(minutes=int(rng.integers(0, 600)))
+            length = int(rng.choice([0, 30, 120, 400, 4000], p=[0.1, 0.3, 0.3, 0.25, 0.05]))
+            rows.append((f"p{patient}", "sleep", "asleep", at, at + timedelta(minutes=length), int(rng.choice([0, 60]))))
+            if i % 9 == 0:  # touches the one before
+                rows.append((f"p{patient}", "sleep", "asleep", at + timedelta(minutes=length), at + timedelta(minutes=length + 10), 0))
+    expected, last = [], None
+    for patient, _, _, start, end, offset in sorted(rows, key=lambda r: (r[0], r[3], r[4], r[5])):
+        if last and last[0] == patient and start <= last[2]:
+            last[2] = max(last[2], end)
+        else:
+            last = [patient, start, end, offset]
+            expected.append(last)
+    samples = spark.createDataFrame(rows, "patient_id string, metric string, category string, start_at timestamp, end_at timestamp, utc_offset_min int")
+    found = G.merged_sleep(samples).select("patient_id", "start_at", "end_at", "utc_offset_min").collect()
+    assert sorted(map(list, found)) == expected

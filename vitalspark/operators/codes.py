@@ -477,13 +477,13 @@ def reissue_report(codes: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- export
 
-def export_lists(codes: DataFrame) -> DataFrame:
-    """One newest-first JSON array per store, as browsers store code lists.
+#: Codes of a clinic in one part of its export.
+PART_CODES = 10_000
 
-    Each element is rendered where its row lives; only the finished element
-    texts are gathered per store, in seq order.
-    """
-    element = F.to_json(
+
+def _export_element() -> Column:
+    """A code as browsers store it, as JSON text."""
+    return F.to_json(
         F.struct(
             F.col("id"), F.col("code"), F.col("patient_label").alias("patientLabel"),
             iso_text("created_at").alias("createdAt"), iso_text("expires_at").alias("expiresAt"),
@@ -491,14 +491,42 @@ def export_lists(codes: DataFrame) -> DataFrame:
         ),
         {"ignoreNullFields": "false"},
     )
-    # Newest first: seq descending, then id ascending among repeated seq (the code list's order).
-    grouped = codes.select(
-        "store_id", (-F.col("seq")).alias("_newest"), "id", element.alias("_json")
-    ).groupBy("store_id").agg(
-        F.sort_array(F.collect_list(F.struct("_newest", "id", "_json"))).alias("_items")
-    )
-    return grouped.select(
-        "store_id",
-        F.concat(F.lit("["), F.array_join(F.transform("_items", lambda x: x["_json"]), ","), F.lit("]")).alias("payload"),
-        F.size("_items").cast("long").alias("n_codes"),
+
+
+def _export_items(codes: DataFrame, *keys: str) -> DataFrame:
+    """The elements of each group, newest first: seq descending, then id ascending among repeated seq."""
+    newest = F.struct((-F.col("seq")).alias("_newest"), "id", _export_element().alias("_json"))
+    return codes.groupBy(*keys).agg(F.sort_array(F.collect_list(newest)).alias("_items"))
+
+
+def _joined_items() -> Column:
+    return F.array_join(F.transform("_items", lambda x: x["_json"]), ",")
+
+
+def export_lists(codes: DataFrame) -> DataFrame:
+    """One newest-first JSON array per store, as browsers store code lists.
+
+    Each element is rendered where its row lives; only the finished element
+    texts are gathered per store, in seq order. A list is one value, so it must
+    fit a task; ``export_parts`` has no such bound.
+    """
+    return _export_items(codes, "store_id").select(
+        "store_id", F.concat(F.lit("["), _joined_items(), F.lit("]")).alias("payload"), F.size("_items").cast("long").alias("n_codes")
     )
+
+
+def export_parts(codes: DataFrame, part_codes: int = PART_CODES) -> DataFrame:
+    """The same arrays in parts of ``part_codes`` codes: a clinic's parts, joined in order, are its list.
+
+    ``part`` counts from 0; the first part opens the array and the last closes it. A code's
+    part follows from its rank, which is counted in buckets of ``seq``, so a clinic of any size
+    spreads over tasks.
+    """
+    newest = [F.col("seq").desc(), F.col("id")]
+    bucket = -F.floor(F.col("seq") / part_codes)
+    placed = rank_in_order(codes, ["store_id"], newest, bucket, "_rank").withColumn("part", F.floor((F.col("_rank") - 1) / part_codes))
+    last = codes.groupBy("store_id").agg(F.floor((F.count("*") - 1) / part_codes).alias("_last"))
+    parts = _export_items(placed, "store_id", "part").join(last, "store_id")
+    opening = F.when(F.col("part") == 0, "[").otherwise(",")
+    closing = F.when(F.col("part") == F.col("_last"), "]").otherwise("")
+    return parts.select("store_id", "part", F.concat(opening, _joined_items(), closing).alias("payload"), F.size("_items").cast("long").alias("n_codes"))

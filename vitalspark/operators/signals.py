@@ -126,35 +126,51 @@ def steps_weekly(daily: DataFrame, active_threshold: float = 5000.0) -> DataFram
 
 # ---------------------------------------------------------------- sleep
 
-def _merge_pass(intervals: DataFrame, keys: list[str]) -> DataFrame:
-    """Merge intervals that overlap or touch (next start <= running end) within keys."""
-    order = [F.col("start_at"), F.col("end_at")]
-    w = Window.partitionBy(*keys).orderBy(*order)
+def _merged_by_day(asleep: DataFrame) -> DataFrame:
+    """Intervals that overlap or touch, merged among those that begin on the same UTC day."""
+    w = Window.partitionBy("patient_id", "_day").orderBy("start_at", "end_at")
     running_end = F.max("end_at").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    starts = intervals.withColumn(
-        "_new", F.when(running_end.isNull() | (F.col("start_at") > running_end), 1).otherwise(0)
+    opens = F.when(running_end.isNull() | (F.col("start_at") > running_end), 1).otherwise(0)
+    pieces = asleep.withColumn("_opens", opens).withColumn(
+        "_piece", F.sum("_opens").over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
-    starts = starts.withColumn("_island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return starts.groupBy(*keys, "_island").agg(
+    return pieces.groupBy("patient_id", "_day", "_piece").agg(
         F.min("start_at").alias("start_at"),
         F.max("end_at").alias("end_at"),
         F.min(F.struct("start_at", "end_at", "utc_offset_min"))["utc_offset_min"].alias("utc_offset_min"),
-    ).drop("_island")
+    ).drop("_piece")
 
 
 def merged_sleep(samples: DataFrame) -> DataFrame:
     """Asleep intervals merged per patient.
 
-    A first pass merges within (patient, UTC month of start) so a patient with a
-    very large history is sorted in pieces; a second pass merges the much smaller
-    set of pieces per patient, joining intervals that cross a month boundary.
+    Intervals are sorted only within (patient, UTC day of start) and merged there. Then
+    each day is one row, and the latest end of all earlier days is carried to it: the pieces
+    that begin by then continue what came before, and the others open merged intervals,
+    numbered by running counts. So no task sorts more than one patient's day of intervals,
+    however many a patient has; what is sorted per patient is a row for each day.
     """
     asleep = samples.filter((F.col("metric") == "sleep") & (F.col("category") == "asleep")).select(
-        "patient_id", "start_at", "end_at", "utc_offset_min",
-        F.trunc(F.to_date("start_at"), "month").alias("_piece"),
+        "patient_id", "start_at", "end_at", "utc_offset_min", F.to_date("start_at").alias("_day"),
+    )
+    days = _merged_by_day(asleep).groupBy("patient_id", "_day").agg(
+        F.sort_array(F.collect_list(F.struct("start_at", "end_at", "utc_offset_min"))).alias("_pieces"),
+        F.max("end_at").alias("_end"),
     )
-    pieces = _merge_pass(asleep, ["patient_id", "_piece"]).drop("_piece")
-    return _merge_pass(pieces, ["patient_id"])
+    earlier = Window.partitionBy("patient_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_carried", F.max("_end").over(earlier))
+    # Pieces of a day are apart and in order, so those that continue earlier days come first.
+    days = days.withColumn(
+        "_continued", F.size(F.filter("_pieces", lambda p: F.coalesce(p["start_at"] <= F.col("_carried"), F.lit(False))))
+    )
+    days = days.withColumn("_before", F.coalesce(F.sum(F.size("_pieces") - F.col("_continued")).over(earlier), F.lit(0)))
+    pieces = days.select("patient_id", "_before", "_continued", F.posexplode("_pieces").alias("_place", "_piece"))
+    island = F.col("_before") + F.greatest(F.col("_place") + 1 - F.col("_continued"), F.lit(0))
+    return pieces.groupBy("patient_id", island.alias("_island")).agg(
+        F.min("_piece.start_at").alias("start_at"),
+        F.max("_piece.end_at").alias("end_at"),
+        F.min("_piece")["utc_offset_min"].alias("utc_offset_min"),
+    ).drop("_island")
 
 
 def sleep_nights(samples: DataFrame) -> DataFrame:

@@ -263,6 +263,11 @@ def code_ledger_export(spark: SparkSession, folder: str) -> DataFrame:
     return C.export_lists(_ledger(spark, folder))
 
 
+def code_ledger_export_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """The same lists in parts, for clinics whose list is too long for one value."""
+    return C.export_parts(_ledger(spark, folder))
+
+
 def publish_ledger_export(spark: SparkSession, folder: str, export_root: str) -> str:
     """Write the export as a new version; the previous export stays current
     until the new one is completely written."""

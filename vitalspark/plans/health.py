@@ -17,6 +17,7 @@ from vitalspark.operators import ingest as I
 from vitalspark.operators import rhythm as R
 from vitalspark.operators import signals as G
 from vitalspark.operators import uploads as U
+from vitalspark.session import scratch_path
 from vitalspark.sources import exports, sinks
 from vitalspark.sources.tables import read_table, read_unique
 
@@ -296,15 +297,48 @@ def _alerts_of(samples: DataFrame, rules: DataFrame) -> DataFrame:
     return G.alerts(G.daily_summary(samples), G.sleep_nights(samples), rules)
 
 
+def _before_and_after(classified_records: DataFrame, new_uploads: DataFrame) -> DataFrame:
+    """Samples with the offset that they count under before (``_old``) and after (``_new``) a batch of uploads.
+
+    ``_old`` is null for samples that only the batch has.
+    """
+    valid = F.col("status") == I.VALID
+    marked = classified_records.join(new_uploads.select("upload_id", F.lit(True).alias("_batch")), "upload_id", "left")
+    kept = F.struct("upload_id", "utc_offset_min")
+    both = marked.groupBy(*I.SAMPLE_KEY).agg(
+        F.min(F.when(valid & F.col("_batch").isNull(), kept))["utc_offset_min"].alias("_old"),
+        F.min(F.when(valid, kept))["utc_offset_min"].alias("_new"),
+    )
+    return both.filter(F.col("_new").isNotNull())
+
+
+def _near_changes(samples: DataFrame) -> DataFrame:
+    """Samples that can matter to an alert which the batch changes.
+
+    A changed day moves its own alerts and the baselines of the 28 days after it, which look
+    back as far again. Sleep is kept whole, as its intervals merge across days.
+    """
+    start = F.unix_date(F.to_date("start_at"))
+    changed = samples.filter(~F.col("_old").eqNullSafe(F.col("_new"))).groupBy("patient_id", "metric").agg(F.min(start).alias("_first"), F.max(start).alias("_last"))
+    margin = G.BASELINE_DAYS + DATE_MARGIN
+    near = start.between(F.col("_first") - margin, F.col("_last") + margin)
+    return samples.join(changed, ["patient_id", "metric"]).filter(near | (F.col("metric") == "sleep")).drop("_first", "_last")
+
+
 def alerts_revised(spark: SparkSession, folder: str, cutoff: str = MERGE_CUTOFF) -> DataFrame:
     """What a new batch of uploads changes about the alerts: late data shifts past values and baselines.
 
-    Only patients with records in the batch are computed; the others' alerts stay.
+    Records are read and parsed once; both states of the alerts come from the samples around
+    what the batch changes, kept in the scratch folder. All other alerts stay.
     """
-    old, new = split_uploads(spark, folder, cutoff)
+    received = read_unique(spark, folder, "upload_events").filter((F.col("status") == "received") & F.col("event_at").isNotNull())
+    new_uploads = received.groupBy("upload_id").agg(F.min("event_at").alias("_received")).filter(F.col("_received") >= F.lit(cutoff).cast("timestamp"))
+    staged = scratch_path(spark, "revised-samples")
+    _before_and_after(I.classify_records(_records(spark, folder, ALL_METRICS)), new_uploads).write.parquet(staged)
+    samples = _near_changes(spark.read.parquet(staged))
     rules = read_table(spark, folder, "alert_rules")
-    old = old.join(new.select("patient_id").distinct(), "patient_id", "left_semi")
-    return G.alert_changes(_alerts_of(I.ingest(old), rules), _alerts_of(I.ingest(old.unionByName(new)), rules))
+    before = samples.filter(F.col("_old").isNotNull()).withColumn("utc_offset_min", F.col("_old"))
+    return G.alert_changes(_alerts_of(before, rules), _alerts_of(samples.withColumn("utc_offset_min", F.col("_new")), rules))
 
 
 def update_alerts(spark: SparkSession, batch_records: DataFrame, samples_path: str, rules: DataFrame,
