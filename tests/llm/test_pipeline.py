@@ -8,7 +8,7 @@ import pytest
 import corpus_pipeline
 from vitalspark.llm import byte_pairs
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, spans int, n_words string"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, spans int, `n.words` string"
 # Made-up secret.
 SECRET = "password = Zx9kQ2mLp7Wv"
 
