@@ -40,8 +40,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     """
     classes = near_duplicates.near_duplicates(docs)
     firsts = classes.filter("doc_id = class_id").select("doc_id").distinct()
-    kept = docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
-    return kept.unionAll(docs.filter("doc_id is null"))
+    apart = set_aside(docs)
+    kept = apart.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return restored(kept.unionByName(apart.filter("doc_id is null")), docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -58,7 +59,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every document; none for null and empty texts. Other columns than these are left out."""
     return byte_pairs.encode(docs, vocabulary()).select("doc_id", "lang", "source", "token_ids")
 
 
