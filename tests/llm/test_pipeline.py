@@ -49,7 +49,7 @@ def test_stages_decide_and_keep_all_columns(spark, folder):
     texts = [*clean, clean[0] + " end", clean[1], f"{sentence(rnd, 60)} {passage}", f"{clean[2][:300]} {SECRET} {sentence(rnd, 60)}", None, ""]
     rows = documents(texts)
     where = folder([*rows, rows[3]], benchmark=[("q1", passage), (None, None)])
-    columns = [c.split()[0] for c in SCHEMA.split(", ")]
+    columns = [c.split()[0].strip('`') for c in SCHEMA.split(", ")]
 
     once = stage(spark, "near duplicates", where)
     assert once.columns == columns
