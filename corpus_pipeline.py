@@ -15,7 +15,7 @@ from vitalspark.session import scratch_path
 
 
 #: Columns that the operators read; the others wait under names of their own.
-READ = ("doc_id", "text", "source", "lang")
+READ = ("doc_id", "text", "lang", "source")
 
 
 def set_aside(docs: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document; none for null and empty texts. Other columns than these are left out."""
-    return byte_pairs.encode(docs, vocabulary()).select("doc_id", "lang", "source", "token_ids")
+    return byte_pairs.encode(docs.select(*READ), vocabulary()).drop("text")
 
 
 STAGES = [
