@@ -78,7 +78,7 @@ def test_quality_stage_drops_what_labels_call_junk(spark, folder):
     texts = [sentence(rnd, 80) if i % 2 else " ".join(["buy", "now", "###", "cheap"] * rnd.randint(5, 30)) for i in range(400)]
     where = folder(documents(texts), labels=[(i, i % 2, 0) for i in range(200)])
     kept = stage(spark, "quality", where)
-    assert kept.columns == [c.split()[0] for c in SCHEMA.split(", ")]
+    assert kept.columns == [c.split()[0].strip('`') for c in SCHEMA.split(", ")]
     ids = {r.doc_id for r in kept.collect()}
     assert len([i for i in range(200, 400) if (i in ids) == (i % 2 == 1)]) >= 190
 
