@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from vitalspark.functions.shipping import ship_by_value
 from vitalspark.functions.times import week_start
 
+METRICS = ("hrv", "resting_hr", "steps", "sleep")
 REASONS = ("alerted", "silent", "upload_failed", "no_access")
 
 
@@ -88,6 +89,75 @@ def patient_timeline(roster: DataFrame, codes: DataFrame, events: DataFrame, ale
     return rows.filter(F.col("at").isNotNull()).distinct()
 
 
+def visit_briefing(visits: DataFrame, values: DataFrame, alerts: DataFrame, days: int = 28) -> DataFrame:
+    """Four rows per planned or past visit, one for each of ``METRICS``: what changed since the last held one.
+
+    The period runs from the day of the patient's latest held visit before this one's day
+    (``days`` days back, if there was none) to the day before; ``earlier_mean`` covers the
+    ``days`` days before it. Cancelled visits get no rows, repeated rows count once. Periods
+    are worked out once per patient and day, however many visits share them.
+    """
+    visits = visits.dropDuplicates(["visit_id"]).withColumn("visit_day", F.to_date("visit_at"))
+    dated = visits.groupBy("patient_id", "visit_day").agg(F.max(F.col("status") == "held").alias("_held"))
+    before = Window.partitionBy("patient_id").orderBy("visit_day").rowsBetween(Window.unboundedPreceding, -1)
+    periods = dated.select(
+        "patient_id", "visit_day", F.max(F.when(F.col("_held"), F.col("visit_day"))).over(before).alias("since")
+    ).withColumn("_first", F.coalesce("since", F.date_sub("visit_day", days)))
+    seen = values.select("patient_id", "metric", "day", "value", F.lit(0).alias("alert")).unionAll(
+        alerts.select("patient_id", "metric", "day", F.lit(None).cast("double"), F.lit(1))
+    )
+    within = (F.col("day") < F.col("visit_day")) & (F.col("day") >= F.date_sub("_first", days))
+    current = F.col("day") >= F.col("_first")
+    found = periods.join(seen, "patient_id").filter(within).groupBy("patient_id", "visit_day", "metric").agg(
+        F.count(F.when(current, F.col("value"))).cast("int").alias("days"),
+        F.avg(F.when(current, F.col("value"))).alias("mean_value"),
+        F.avg(F.when(~current, F.col("value"))).alias("earlier_mean"),
+        F.sum(F.when(current, F.col("alert"))).alias("alerts"),
+    )
+    due = visits.filter("status <> 'cancelled'").join(periods.drop("_first"), ["patient_id", "visit_day"])
+    due = due.withColumn("metric", F.explode(F.array(*[F.lit(m) for m in METRICS])))
+    return due.join(found, ["patient_id", "visit_day", "metric"], "left").select(
+        "visit_id", "store_id", "patient_id", "metric", "since", F.coalesce("days", F.lit(0)).alias("days"),
+        "mean_value", "earlier_mean", F.coalesce("alerts", F.lit(0)).cast("bigint").alias("alerts"),
+    )
+
+
+#: LOINC code and UCUM unit of each metric in hospital records.
+OBSERVATION_CODES = {
+    "hrv": ("80404-7", "ms"),
+    "resting_hr": ("40443-4", "/min"),
+    "steps": ("41950-7", "{steps}/d"),
+    "sleep": ("93832-4", "min"),
+}
+
+
+def observations(roster: DataFrame, values: DataFrame) -> DataFrame:
+    """Daily values of roster patients as FHIR R4 Observations, each ``resource`` one line of JSON.
+
+    The id is a digest of patient, metric and day, so a later export replaces the resource
+    when the value has changed. No name or label is passed on.
+    """
+    code, unit = (
+        F.element_at(F.create_map(*[F.lit(x) for m, pair in OBSERVATION_CODES.items() for x in (m, pair[i])]), F.col("metric"))
+        for i in (0, 1)
+    )
+    day = F.date_format("day", "yyyy-MM-dd")
+    resource = F.to_json(F.struct(
+        F.lit("Observation").alias("resourceType"),
+        # The patient id comes last: metric and day have no line break, so no two keys read alike.
+        F.sha2(F.concat_ws("\n", "metric", day, "patient_id"), 256).alias("id"),
+        F.lit("final").alias("status"),
+        F.struct(F.array(F.struct(F.lit("http://loinc.org").alias("system"), code.alias("code"))).alias("coding")).alias("code"),
+        F.struct(F.struct(F.col("patient_id").alias("value")).alias("identifier")).alias("subject"),
+        day.alias("effectiveDateTime"),
+        F.struct(
+            F.col("value"), F.lit("http://unitsofmeasure.org").alias("system"), unit.alias("code")
+        ).alias("valueQuantity"),
+    ))
+    enrolled = roster.select("patient_id").distinct()
+    return values.join(enrolled, "patient_id", "left_semi").select("patient_id", "metric", "day", resource.alias("resource"))
+
+
 def reporting_retention(roster: DataFrame, values: DataFrame) -> DataFrame:
     """Per clinic and week of first data, how many patients report in each later week.
 

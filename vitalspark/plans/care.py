@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from vitalspark.functions.times import ts_lit
 from vitalspark.operators import care as C
+from vitalspark.operators import devices as D
 from vitalspark.operators import panel as P
 from vitalspark.operators import signals as G
 from vitalspark.plans import health
-from vitalspark.plans.access import AS_OF
+from vitalspark.operators.codes import REDEEMED
+from vitalspark.plans.access import AS_OF, decided_attempts
 from vitalspark.plans.sessions import validated
 from vitalspark.session import scratch_path
 from vitalspark.sources import sinks
@@ -82,6 +84,34 @@ def _values(spark: SparkSession, folder: str) -> DataFrame:
     return G.metric_values(health.daily(spark, folder), health.nights(spark, folder))
 
 
+def visit_briefing(spark: SparkSession, folder: str) -> DataFrame:
+    """For each clinic visit, what the patient's biosignals did since the last visit.
+
+    Only records of patients with a visit are read.
+    """
+    visits = read_table(spark, folder, "visits")
+    patients = visits.select("patient_id").distinct()
+    daily, nights = health.daily(spark, folder, patients=patients), health.nights(spark, folder, patients=patients)
+    alerts = G.alerts(daily, nights, read_table(spark, folder, "alert_rules"))
+    return C.visit_briefing(visits, G.metric_values(daily, nights), alerts)
+
+
+def shared_device_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of patients whose dashboards were opened on shared devices, directly or through others."""
+    redeemed = decided_attempts(spark, folder).filter((F.col("outcome") == REDEEMED) & F.col("code_patient_id").isNotNull())
+    return D.shared_device_groups(redeemed.select("device_id", F.col("code_patient_id").alias("patient_id")))
+
+
+def observation_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily biosignals of roster patients as FHIR R4 Observations for hospital record systems."""
+    return C.observations(read_table(spark, folder, "patient_roster"), _values(spark, folder))
+
+
+def publish_observations(spark: SparkSession, folder: str, export_root: str) -> str:
+    """Write the export as text files with one resource per line; the previous one stays current until then."""
+    return sinks.write_snapshot(observation_export(spark, folder).select("resource"), export_root, kind="text")
+
+
 def reporting_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Per clinic and week of first data, how many patients still send data in each later week."""
     return C.reporting_retention(read_table(spark, folder, "patient_roster"), _values(spark, folder))

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from vitalspark.functions.times import local_day, month_start
 from vitalspark.operators import ingest as I
+from vitalspark.operators import pace as P
 from vitalspark.operators import rhythm as R
+from vitalspark.operators import shifts as S
 from vitalspark.operators import signals as G
 from vitalspark.operators import uploads as U
 from vitalspark.session import scratch_path
@@ -453,3 +455,13 @@ def refresh_daily_table(spark: SparkSession, daily_path: str, samples_path: str,
 def write_samples(spark: SparkSession, records: DataFrame, samples_path: str) -> None:
     """Create the month-partitioned samples table from raw records."""
     I.with_month(I.ingest(records)).write.mode("overwrite").partitionBy("month").parquet(samples_path)
+
+
+def steps_counted_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily steps per patient without counting twice what phone and watch recorded at the same time."""
+    return P.steps_counted_once(samples(spark, folder, ("steps",)))
+
+
+def signal_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """When each patient's HRV, resting heart rate, steps or sleep settled at a lasting new level."""
+    return S.signal_shifts(G.metric_values(daily(spark, folder), nights(spark, folder)))

@@ -39,7 +39,7 @@ def current_path(spark: SparkSession, root: str) -> str | None:
     return f"{root.rstrip('/')}/v{versions[-1]:08d}" if versions else None
 
 
-def write_snapshot(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
+def write_snapshot(df: DataFrame, root: str, partition_by: list[str] | None = None, kind: str = "parquet") -> str:
     """Write ``df`` as the next version of the snapshot table at ``root``; returns its path."""
     spark = df.sparkSession
     fs, jroot, jvm = _fs(spark, root)
@@ -49,7 +49,7 @@ def write_snapshot(df: DataFrame, root: str, partition_by: list[str] | None = No
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.format(kind).save(path)
     return path
 
 
