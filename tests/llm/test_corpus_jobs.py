@@ -262,6 +262,41 @@ def test_model_counts_agree_and_beat_single_words(spark):
     assert sum(r.score for r in held_out) > 0.6 * sum(r.base_score for r in held_out)
 
 
+def test_likelihood_does_not_depend_on_the_number_of_partitions(spark, monkeypatch):
+    # Made-up texts, one of them null, one empty and one very long.
+    texts = [f"the cat {i % 7} sat on mat {i}" for i in range(60)] + [None, "", "so it goes " * 20_000]
+    train = F.col("doc_id") % 3 != 0
+    few = {r.doc_id: r for r in language_model.score(frame(spark, texts), train).collect()}
+    monkeypatch.setattr(language_model, "PARTITION_CHARS", 10_000)
+    many = {r.doc_id: r for r in language_model.score(frame(spark, texts), train).collect()}
+    assert few.keys() == many.keys() and len(few) == len(texts)
+    for key, row in few.items():
+        assert row[:4] == many[key][:4] and np.allclose(row[4:], many[key][4:], rtol=1e-9)
+
+
+@pytest.mark.parametrize("frequent", [3, 1000])
+def test_scores_equal_a_plain_word_pair_model(spark, monkeypatch, frequent):
+    # Made-up weights stand in for the learned ones, so that plain counts give the whole score.
+    weights = np.array([[0.5 + k / 100, 0.3 - k / 200, 0.2 - k / 200] for k in range(language_model.LEVELS)])
+    monkeypatch.setattr(language_model, "learn", lambda *_: weights)
+    rnd = random.Random(4)
+    texts = [None, "", "  ", "the", *(" ".join(rnd.choices(["the", "of", "a", *map(str, range(30))], [20, 20, 9, *[1] * 30], k=rnd.randrange(70))) for _ in range(50))]
+    texts += [texts[9]] * 3
+    single, pairs, before = Counter(), Counter(), Counter()
+    tokens = [[*SPACED.findall(lower(t)), None] for t in texts]
+    for own in tokens[::2]:
+        single.update(own)
+        pairs.update(zip([0, *own], own))
+        before.update([0, *own[:-1]])
+    n, distinct = single.total(), len(single)
+    for r in language_model.score(frame(spark, texts), F.col("doc_id") % 2 == 0, frequent=frequent).collect():
+        expected, own = 0, tokens[r.doc_id]
+        for a, b in zip([0, *own], own):
+            w = weights[int(math.log2(max(before[a], 1)))]
+            expected += math.log10(w[0] * pairs[a, b] / max(before[a], 1) + w[1] * single[b] / n + w[2] / (distinct + 1))
+        assert r.score == pytest.approx(expected)
+
+
 def test_scores_do_not_depend_on_the_number_of_frequent_words(spark):
     texts = invented(12, [f"w{i} " for i in range(60)], 80, 60)
     train = F.col("doc_id") % 5 != 2

@@ -27,6 +27,8 @@ from vitalspark.session import scratch_path
 CONTEXTS = 60_000
 #: Tokens packed together, and so are the sums of the texts that they come from.
 PACKED_TOKENS = 2_000_000
+#: Characters of text per partition: a task holds its partition's tokens, so their number must not grow with the corpus.
+PARTITION_CHARS = 8_000_000
 END = np.uint64(1)
 START, RARE = 0, 1
 LEVELS = 32
@@ -269,8 +271,10 @@ def score(docs: DataFrame, learned_from, text: str = "text", keep: tuple[str, ..
     spark = docs.sparkSession
     whole = F.coalesce(F.col(text), F.lit(""))
     keyed = docs.select(*keep, F.xxhash64(*keep, whole).alias("key"), whole.alias("text"), F.coalesce(learned_from, F.lit(False)).alias("train"))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = keyed.select("key", "text", "train")
+    # Empty texts have an end token too, so each counts as a few characters.
+    size = rows.agg(F.sum(F.length("text") + 6)).first()[0] or 0
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // PARTITION_CHARS))
     known, table = count_words(rows, frequent)
     counts = spark.sparkContext.broadcast(known)
     rare = rare_counts(rows, counts, table, partitions)
