@@ -28,7 +28,9 @@ CONTEXTS = 60_000
 #: Tokens packed together, and so are the sums of the texts that they come from.
 PACKED_TOKENS = 2_000_000
 #: Characters of text per partition: a task holds its partition's tokens, so their number must not grow with the corpus.
-PARTITION_CHARS = 8_000_000
+PARTITION_CHARS = 16_000_000
+#: Tokens looked up or hashed at once, so that steps in between take little memory.
+STEP = 1 << 17
 END = np.uint64(1)
 START, RARE = 0, 1
 LEVELS = 32
@@ -59,7 +61,7 @@ def packs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.nd
 
 def joined(held: list) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     hashes, lengths, keys, train = (np.concatenate(c) for c in zip(*held, strict=True))
-    return hashes, np.repeat(np.arange(len(keys)), lengths), keys, train.astype(bool)
+    return hashes, np.repeat(np.arange(len(keys), dtype=np.int32), lengths), keys, train.astype(bool)
 
 
 class Counts:
@@ -74,10 +76,12 @@ class Counts:
 
     def place(self, hashes: np.ndarray) -> np.ndarray:
         """A word's number: from 2 for frequent ones, else ``RARE``."""
-        if not len(self.keys):
-            return np.full(len(hashes), RARE)
-        place = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
-        return np.where(self.keys[place] == hashes, place + 2, RARE)
+        found = np.full(len(hashes), RARE, dtype=np.int32)
+        for start in range(0, len(hashes) if len(self.keys) else 0, STEP):
+            own = hashes[start : start + STEP]
+            place = np.minimum(np.searchsorted(self.keys, own), len(self.keys) - 1)
+            found[start : start + STEP] = np.where(self.keys[place] == own, place + 2, RARE)
+        return found
 
 
 def count_words(rows: DataFrame, contexts: int) -> tuple[Counts, DataFrame]:
@@ -105,7 +109,12 @@ def unpacked(data: bytes, n: int, kind: type) -> np.ndarray:
 
 
 def home(words: np.ndarray, salt: np.ndarray | int, partitions: int) -> np.ndarray:
-    return (mixed(words + mixed(np.asarray(salt, dtype=np.uint64).reshape(-1))) % np.uint64(partitions)).astype(np.int64)
+    salt = np.broadcast_to(salt, words.shape)
+    found = np.empty(len(words), dtype=np.int32)
+    for start in range(0, len(words), STEP):
+        own = slice(start, start + STEP)
+        found[own] = mixed(words[own] + mixed(salt[own].astype(np.uint64))) % np.uint64(partitions)
+    return found
 
 
 def placed(hashes: np.ndarray, owner: np.ndarray, known: Counts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -191,8 +200,8 @@ def measured(rows: list[dict], answers: list[dict], known: Counts, train: np.nda
     """Training counts of each token of a partition, of the word before it and of the pair, and whether it ends a text."""
     distinct, place = np.unique(np.concatenate([unpacked(r["words"], r["n_words"], np.uint64) for r in rows]), return_inverse=True)
     sizes = np.concatenate([unpacked(r["counts"], r["n_words"], np.int32) for r in rows])
-    word, follows = np.repeat(place, np.abs(sizes)), np.repeat(sizes < 0, np.abs(sizes))
-    other = np.concatenate([unpacked(r["other"], r["n_tokens"], np.uint16) for r in rows]).astype(np.int64)
+    word, follows = np.repeat(place.astype(np.int32), np.abs(sizes)), np.repeat(sizes < 0, np.abs(sizes))
+    other = np.concatenate([unpacked(r["other"], r["n_tokens"], np.uint16) for r in rows]).astype(np.int32)
     far, far_place = np.unique(np.concatenate([unpacked(r["rare"], r["n_rare"], np.uint64) for r in rows]), return_inverse=True)
     train = np.ones(len(word)) if train is None else train
     # What follows a rare word is all here, so it tells how often that word occurs.
@@ -210,8 +219,15 @@ def measured(rows: list[dict], answers: list[dict], known: Counts, train: np.nda
     ends = np.where(follows, other == known.place(np.array([END]))[0], distinct[word] == END)
     ends[is_rare] = far[far_place] == END
     other[is_rare] = (1 << 16) + far_place
-    _, pair = np.unique((word << 33) | (other << 1) | follows, return_inverse=True)
-    return np.where(follows, others, own), np.where(follows, own, others), np.bincount(pair, train)[pair], ends
+    total, context = np.where(follows, others, own), np.where(follows, own, others)
+    del own, others, is_rare, far_place
+    pair = word.astype(np.int64)
+    for part, bits in ((other, 32), (follows, 1)):
+        pair <<= bits
+        pair |= part
+    del word, other, follows
+    _, pair = np.unique(pair, return_inverse=True)
+    return total, context, np.bincount(pair, train)[pair], ends
 
 
 def received(batches: Iterator[pa.RecordBatch]) -> tuple[list[dict], list[dict]]:
