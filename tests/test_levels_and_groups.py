@@ -15,7 +15,7 @@ from vitalspark.operators import signals as G
 from vitalspark.operators.codes import REDEEMED
 from vitalspark.operators.devices import shared_device_groups
 from vitalspark.operators.pace import steps_counted_once
-from vitalspark.operators.shifts import PENALTY, SHORTEST, cuts
+from vitalspark.operators.shifts import PENALTY, SHORTEST, cuts, cuts_of
 from vitalspark.plans import access, care, health
 from vitalspark.sources.tables import read_table
 
@@ -100,6 +100,14 @@ def test_cuts_are_the_best_of_all_divisions():
     assert cuts(np.full(40, 0.1)) == [0] == cuts(np.zeros(40))
 
 
+def test_series_are_cut_together_as_alone():
+    rng = np.random.default_rng(8)
+    series = [rng.normal(50, 1, n) + 6 * (np.arange(n) >= n // 2) for n in rng.integers(0, 60, 150)]
+    together = cuts_of(series)
+    assert together == [cuts(x) for x in series]
+    assert sum(len(begins) > 1 for begins in together) > 50
+
+
 def test_signal_shifts(spark, folder):
     series = defaultdict(list)
     for r in G.metric_values(health.daily(spark, folder), health.nights(spark, folder)).collect():
