@@ -12,6 +12,7 @@ from vitalspark.operators import signals as G
 from vitalspark.streaming import changes, commands, days, redemptions, uploads
 from vitalspark.streaming.runner import append_to_table
 from vitalspark.streaming.sources import read_stream
+from vitalspark.streaming.waiting import Waiting
 
 LOG_SCHEMA = (
     "store_id string, cmd_id long, cmd_at timestamp, op string, code_id string, code string, "
@@ -130,6 +131,42 @@ def test_attempts_in_several_arrivals_equal_the_batch(spark, tmp_path):
     assert sorted(map(tuple, spark.read.parquet(out).select(columns).collect())) == sorted(map(tuple, expected.select(columns).collect()))
 
 
+class _Handle:
+    """Stands in for a key's state and counts what is written to it."""
+
+    def __init__(self):
+        self.parcels, self.timers = [], []
+
+    def getListState(self, name, schema):
+        return self
+
+    def registerTimer(self, at):
+        self.timers.append(at)
+
+    def appendValue(self, value):
+        self.parcels.append(value)
+
+    def put(self, values):
+        self.parcels = values
+
+    def get(self):
+        return iter(self.parcels)
+
+    def clear(self):
+        self.parcels = []
+
+
+def test_waiting_rows_take_one_entry_and_one_timer_however_many_hours_they_span():
+    handle, hour = _Handle(), 3_600_000_000
+    waiting = Waiting(handle)
+    waiting.add([[i * hour, i, "x"] for i in range(500, 0, -1)], hour)
+    assert len(handle.parcels) == 1 and handle.timers == [2 * hour // 1000]
+    waiting.add([[3 * hour, 3, "x"]], hour)  # a copy
+    assert [row[1] for row in waiting.due(4 * hour)] == [2, 3, 4]
+    assert len(handle.parcels) == 1 and handle.timers[-1] == 5 * hour // 1000
+    assert len(waiting.due(900 * hour)) == 496 and not handle.parcels and not waiting.due(900 * hour)
+
+
 RAW_SCHEMA = (
     "upload_id string, patient_id string, record_type string, source_name string, unit string, "
     "start_date string, end_date string, value string, export_date string"

@@ -10,10 +10,10 @@ keep state instead. Commands are routed to keys ``(store_id, bucket)``:
 
 Each key therefore sees, in order, exactly the commands that decide its redeems,
 and a clinic with a third of all traffic still spreads over ``buckets`` tasks.
-Its state is three maps on disk: the commands not yet decided, by hour; the codes
-alive since the store's last purge (expired ones included), by code string; and
-the strings by code id, so that a revoke finds its code. A command reads and
-writes only the entries it names. It is applied once the event-time watermark
+Its state on disk is the commands not yet decided, and two maps: the codes alive
+since the store's last purge (expired ones included), by code string, and the
+strings by code id, so that a revoke finds its code. Commands decided together read
+and write each entry they name once. A command is applied once the event-time watermark
 has reached it, so no earlier command of the store can still arrive; what
 arrives behind the watermark is a late repeat or too late, and is dropped.
 Outcomes are appended once each.
@@ -33,6 +33,7 @@ from vitalspark.functions.shipping import ship_by_value
 from vitalspark.functions.text import normalize_code
 from vitalspark.operators.codes import CONSENT_REQUIRED, NO_LONGER_VALID, NOT_FOUND, REDEEMED
 from vitalspark.streaming.runner import inclusive
+from vitalspark.streaming.waiting import Waiting, plain_rows
 
 #: How far commands may arrive behind the newest, that far included.
 LATENESS = "3 days"
@@ -42,7 +43,6 @@ OUTCOME_SCHEMA = (
     "store_id string, cmd_id long, cmd_at timestamp, device_id string, code_id string, outcome string"
 )
 COMMAND = ["cmd_us", "cmd_id", "op", "code_id", "match_key", "expires_us", "device_id", "consent"]
-_HOUR_US = 3_600_000_000
 _FANNED_OUT = ("revoke", "purge")
 _APPLIED = ("issue", "redeem") + _FANNED_OUT
 
@@ -68,46 +68,61 @@ def route(commands: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     )
 
 
+class Entries:
+    """Entries of a map state that one call reads and changes: each is read once at most, and written once by ``save``."""
+
+    def __init__(self, state) -> None:
+        self.state = state
+        self.empty = not state.exists()
+        self.cleared = False
+        self.held: dict[str, tuple | None] = {}
+        self.changed: set[str] = set()
+
+    def get(self, name: str) -> tuple | None:
+        if name not in self.held:
+            stored = None if self.empty else self.state.getValue((name,))
+            self.held[name] = tuple(stored) if stored else None
+        return self.held[name]
+
+    def put(self, name: str, value: tuple) -> None:
+        self.held[name] = value
+        self.changed.add(name)
+
+    def clear(self) -> None:
+        self.cleared = self.cleared or not self.empty
+        self.empty = True
+        self.held.clear()
+        self.changed.clear()
+
+    def save(self) -> None:
+        if self.cleared:
+            self.state.clear()
+        for name in self.changed:
+            self.state.updateValue((name,), self.held[name])
+
+
 class Redemptions(StatefulProcessor):
     """Decides the redeems of one (store, bucket) in the order of the log."""
 
     def init(self, handle) -> None:
-        self.handle = handle
-        self.pending = handle.getMapState("pending", "hour long", "commands string")
-        self.codes = handle.getMapState("codes", "code string", "code_id string, expires_us long, revoked boolean, used boolean")
-        self.strings = handle.getMapState("strings", "code_id string", "codes string")
+        self.waiting = Waiting(handle)
+        self.code_state = handle.getMapState("codes", "code string", "code_id string, expires_us long, revoked boolean, used boolean")
+        self.string_state = handle.getMapState("strings", "code_id string", "codes string")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         decided_us = timerValues.getCurrentWatermarkInMs() * 1000
-        hours: dict[int, dict[str, list]] = {}
         for piece in rows:
-            columns = [piece[c].astype(object).where(piece[c].notna(), None).tolist() for c in COMMAND]
-            for cmd_us, cmd_id, op, code_id, code, expires_us, device_id, consent in zip(*columns, strict=True):
-                if cmd_us > decided_us:
-                    expires_us = None if expires_us is None else int(expires_us)
-                    hours.setdefault(cmd_us // _HOUR_US, {})[str(cmd_id)] = [int(cmd_us), int(cmd_id), op, code_id, code, expires_us, device_id, bool(consent)]
-        for hour, commands in hours.items():
-            stored = self.pending.getValue((hour,))
-            self._wait(hour, (json.loads(stored[0]) if stored else {}) | commands)
+            self.waiting.add(plain_rows(piece, COMMAND), decided_us)
         yield from ()
 
-    def _wait(self, hour: int, commands: dict[str, list]) -> None:
-        """Keeps an hour's commands and comes back when the watermark has reached the first of them."""
-        self.pending.updateValue((hour,), (json.dumps(commands),))
-        self.handle.registerTimer(-(-min(c[0] for c in commands.values()) // 1000))
-
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        decided_us = timerValues.getCurrentWatermarkInMs() * 1000
-        outcomes: list[tuple] = []
-        for hour in sorted(hour for (hour,) in self.pending.keys() if hour * _HOUR_US <= decided_us):
-            commands = json.loads(self.pending.getValue((hour,))[0])
-            for command in sorted((c for c in commands.values() if c[0] <= decided_us), key=lambda c: c[:2]):
-                outcomes += self._apply(*command)
-            left = {i: c for i, c in commands.items() if c[0] > decided_us}
-            if left:
-                self._wait(hour, left)
-            else:
-                self.pending.removeKey((hour,))
+        due = self.waiting.due(timerValues.getCurrentWatermarkInMs() * 1000)
+        if not due:
+            return
+        self.codes, self.strings = Entries(self.code_state), Entries(self.string_state)
+        outcomes = [outcome for command in due for outcome in self._apply(*command)]
+        self.codes.save()
+        self.strings.save()
         if outcomes:
             out = pd.DataFrame([(key[0], *o) for o in outcomes], columns=["store_id", "cmd_id", "cmd_at", "device_id", "code_id", "outcome"])
             out["cmd_at"] = pd.to_datetime(out["cmd_at"], unit="us")
@@ -120,16 +135,16 @@ class Redemptions(StatefulProcessor):
             self.strings.clear()
         elif op == "revoke":
             for own in self._strings(code_id):
-                held = self.codes.getValue((own,))
+                held = self.codes.get(own)
                 if held and held[0] == code_id:
-                    self.codes.updateValue((own,), (*held[:2], True, held[3]))
+                    self.codes.put(own, (*held[:2], True, held[3]))
         elif op == "issue" and code is not None:
             # The newest code with a string is the one lookups reach.
-            self.codes.updateValue((code,), (code_id, expires_us, False, False))
+            self.codes.put(code, (code_id, expires_us, False, False))
             if code_id is not None:
-                self.strings.updateValue((code_id,), (json.dumps([*{*self._strings(code_id), code}]),))
+                self.strings.put(code_id, (json.dumps([*{*self._strings(code_id), code}]),))
         elif op == "redeem":
-            held = self.codes.getValue((code,)) if consent and code is not None else None
+            held = self.codes.get(code) if consent and code is not None else None
             if not consent:
                 outcome = CONSENT_REQUIRED
             elif held is None:
@@ -138,13 +153,13 @@ class Redemptions(StatefulProcessor):
                 outcome = NO_LONGER_VALID
             else:
                 outcome = REDEEMED
-                self.codes.updateValue((code,), (*held[:3], True))
+                self.codes.put(code, (*held[:3], True))
             return [(cmd_id, cmd_us, device_id, held[0] if held else None, outcome)]
         return []
 
     def _strings(self, code_id: str | None) -> list[str]:
         """Code strings issued under an id: one, unless an id was issued again."""
-        stored = self.strings.getValue((code_id,)) if code_id is not None else None
+        stored = self.strings.get(code_id) if code_id is not None else None
         return json.loads(stored[0]) if stored else []
 
     def close(self) -> None:
