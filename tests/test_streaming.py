@@ -167,6 +167,13 @@ def test_waiting_rows_take_one_entry_and_one_timer_however_many_hours_they_span(
     assert len(waiting.due(900 * hour)) == 496 and not handle.parcels and not waiting.due(900 * hour)
 
 
+def test_attempts_share_a_bounded_number_of_keys(spark):
+    lookup = spark.range(300).selectExpr("'s1' store_id", "'SC-' || id norm", "'c' || id code_id", "false spent", "0L expires_us")
+    attempts = spark.range(600).selectExpr(
+        "'s1' store_id", "id attempt_id", "'d' device_id", "'SC-' || id raw_code", "true consent", "timestamp '2024-03-01' attempted_at")
+    assert redemptions.keyed_attempts(attempts, lookup, buckets=4).select("bucket").distinct().count() == 4
+
+
 RAW_SCHEMA = (
     "upload_id string, patient_id string, record_type string, source_name string, unit string, "
     "start_date string, end_date string, value string, export_date string"

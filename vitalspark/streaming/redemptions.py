@@ -3,24 +3,24 @@
 Each arriving attempt is looked up in the ledger as it stands (a stream-static
 join against the newest row per (store, code string), computed once and
 checkpointed so every micro-batch reads the small lookup, not the ledger).
-Attempts are then keyed by the code they reached, or by their typed string when
-nothing matched, and decided per key in (attempted_at, attempt_id) order once
-the watermark passes them: only one attempt can use a code, so the state per
-key is the undecided attempts and, once the code is used, its expiry. Rows at
-or behind the watermark when they arrive are late and dropped; that includes a
-repeat of an attempt already decided, while repeats arriving earlier collapse
-in the pending set. State ends when nothing is pending and the used code has
-expired (from then on every attempt on it fails anyway), so it stays bounded.
+Attempts are then dealt to buckets by the code they reached and decided there in
+(attempted_at, attempt_id) order once the watermark passes them. Only one attempt
+can use a code, so a bucket's state is its undecided attempts and the codes that
+were used, until these expire (from then on every attempt on them fails anyway); so
+it stays bounded. Rows at or behind the watermark when they arrive are late and
+dropped; that includes a repeat of an attempt already decided, while repeats
+arriving earlier count once.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor
 
 from vitalspark.functions.shipping import ship_by_value
 from vitalspark.functions.text import normalize_code
@@ -28,13 +28,17 @@ from vitalspark.operators.codes import (
     CONSENT_REQUIRED, NO_LONGER_VALID, NOT_FOUND, REDEEMED, newest_by_code,
 )
 from vitalspark.streaming.runner import inclusive
+from vitalspark.streaming.waiting import Waiting, plain_rows
 
 #: How far attempts may arrive behind the newest, that far included.
 LATENESS = "1 day"
 OUTCOME_SCHEMA = (
     "store_id string, attempt_id long, device_id string, code_id string, outcome string, attempted_at timestamp"
 )
-STATE_SCHEMA = "used_until_us long, pending string"
+ATTEMPT = ["attempted_us", "attempt_id", "store_id", "device_id", "consent", "code_id", "spent", "expires_us"]
+#: Groups that codes are dealt to; at most so many tasks share the work.
+BUCKETS = 512
+_DAY_US = 86_400_000_000
 
 
 def ledger_lookup(ledger: DataFrame) -> DataFrame:
@@ -53,74 +57,84 @@ def ledger_lookup(ledger: DataFrame) -> DataFrame:
     )
 
 
-def keyed_attempts(attempts: DataFrame, lookup: DataFrame) -> DataFrame:
+def keyed_attempts(attempts: DataFrame, lookup: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     typed = attempts.withColumn("norm", normalize_code("raw_code"))
     matched = typed.join(lookup, ["store_id", "norm"], "left")
+    # Attempts that reached no code don't depend on one another, so they spread by their id.
+    own = F.coalesce("code_id", F.col("attempt_id").cast("string"))
     return matched.select(
-        "store_id",
-        F.coalesce(F.concat(F.lit("id:"), "code_id"), F.concat(F.lit("typed:"), "norm")).alias("target"),
+        F.pmod(F.xxhash64("store_id", own), F.lit(buckets)).alias("bucket"),
         "attempted_at",
         F.unix_micros("attempted_at").alias("attempted_us"),
         "attempt_id",
+        "store_id",
         "device_id",
         F.coalesce(F.col("consent"), F.lit(False)).alias("consent"),
         "code_id",
-        "spent",
+        F.coalesce(F.col("spent"), F.lit(False)).alias("spent"),
         "expires_us",
     )
 
 
-def _none(v):
-    return None if v is None or (isinstance(v, float) and v != v) else v
-
-
-def _step(key, frames, state):
-    store_id = key[0]
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    if state.exists:
-        used_until_us, pending_text = state.get
-        pending = json.loads(pending_text)
-    else:
-        used_until_us, pending = None, {}
-    cols = ["attempted_us", "attempt_id", "device_id", "consent", "code_id", "spent", "expires_us"]
-    for pdf in frames:
-        for row in pdf[cols].itertuples(index=False, name=None):
-            a = [_none(v) for v in row]
-            a[0], a[1] = int(a[0]), int(a[1])
-            if a[6] is not None:
-                a[6] = int(a[6])
-            # Behind the watermark: too late, or a repeat of an attempt already decided.
-            if a[0] <= watermark_us:
-                continue
-            pending[str(a[1])] = a
-    ready = sorted((a for a in pending.values() if a[0] <= watermark_us), key=lambda a: (a[0], a[1]))
-    out = []
-    for attempted_us, attempt_id, device_id, consent, code_id, spent, expires_us in ready:
-        if not consent:
-            outcome, code_id = CONSENT_REQUIRED, None
-        elif code_id is None:
-            outcome = NOT_FOUND
-        elif used_until_us is not None or spent or expires_us is None or attempted_us >= expires_us:
-            outcome = NO_LONGER_VALID
-        else:
-            # Used from now on; after its expiry every attempt fails anyway.
-            outcome, used_until_us = REDEEMED, expires_us
-        out.append((store_id, attempt_id, device_id, code_id, outcome, attempted_us))
-        del pending[str(attempt_id)]
-    if used_until_us is not None and used_until_us <= watermark_us:
-        used_until_us = None
-    if pending or used_until_us is not None:
-        state.update((used_until_us, json.dumps(pending)))
-        wake = [-(-a[0] // 1000) for a in pending.values()]
-        if used_until_us is not None:
-            wake.append(-(-used_until_us // 1000))
-        state.setTimeoutTimestamp(max(min(wake), state.getCurrentWatermarkMs() + 1))
-    elif state.exists:
-        state.remove()
-    if out:
-        pdf = pd.DataFrame(out, columns=["store_id", "attempt_id", "device_id", "code_id", "outcome", "attempted_us"])
-        pdf["attempted_at"] = pd.to_datetime(pdf["attempted_us"], unit="us")
-        yield pdf.drop(columns=["attempted_us"])
+class Attempts(StatefulProcessor):
+    """Decides the attempts of one bucket of codes in the order of time."""
+
+    def init(self, handle) -> None:
+        self.waiting = Waiting(handle)
+        self.used = handle.getMapState("used", "store_id string, code_id string", "until_us long")
+        self.ends = handle.getMapState("ends", "day long", "codes string")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        decided_us = timerValues.getCurrentWatermarkInMs() * 1000
+        for piece in rows:
+            self.waiting.add(plain_rows(piece, ATTEMPT), decided_us)
+        yield from ()
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        decided_us = timerValues.getCurrentWatermarkInMs() * 1000
+        due = self.waiting.due(decided_us)
+        if not due:
+            return
+        any_used = self.used.exists()
+        used: dict[tuple[str, str], bool] = {}
+        ending: dict[int, list[tuple[str, str]]] = {}
+        out = []
+        for attempted_us, attempt_id, store_id, device_id, consent, code_id, spent, expires_us in due:
+            code = (store_id, code_id)
+            if not consent:
+                outcome, code_id = CONSENT_REQUIRED, None
+            elif code_id is None:
+                outcome = NOT_FOUND
+            elif spent or expires_us is None or attempted_us >= expires_us:
+                outcome = NO_LONGER_VALID
+            else:
+                if code not in used:
+                    used[code] = any_used and self.used.containsKey(code)
+                outcome = NO_LONGER_VALID if used[code] else REDEEMED
+                if not used[code]:
+                    used[code] = True
+                    # Once a code has expired, every attempt on it fails anyway.
+                    if expires_us > decided_us:
+                        self.used.updateValue(code, (expires_us,))
+                        ending.setdefault(expires_us // _DAY_US, []).append(code)
+            out.append((store_id, attempt_id, device_id, code_id, outcome, attempted_us))
+        self._forget(decided_us, ending)
+        pdf = pd.DataFrame(out, columns=["store_id", "attempt_id", "device_id", "code_id", "outcome", "attempted_at"])
+        pdf["attempted_at"] = pd.to_datetime(pdf["attempted_at"], unit="us")
+        yield pdf
+
+    def _forget(self, decided_us: int, ending: dict[int, list[tuple[str, str]]]) -> None:
+        """Notes on which day used codes expire and drops those of days that have passed."""
+        for day, codes in ending.items():
+            stored = self.ends.getValue((day,))
+            self.ends.updateValue((day,), (json.dumps((json.loads(stored[0]) if stored else []) + codes),))
+        for day in [day for (day,) in self.ends.keys() if (day + 1) * _DAY_US <= decided_us]:
+            for code in json.loads(self.ends.getValue((day,))[0]):
+                self.used.removeKey(tuple(code))
+            self.ends.removeKey((day,))
+
+    def close(self) -> None:
+        pass
 
 
 ship_by_value(__name__)
@@ -136,6 +150,4 @@ def redemption_outcomes(attempts: DataFrame, ledger: DataFrame, lateness: str =
     """
     lookup = ledger_lookup(ledger).checkpoint(eager=True)
     keyed = keyed_attempts(attempts.withWatermark("attempted_at", inclusive(lateness)), lookup)
-    return keyed.groupBy("store_id", "target").applyInPandasWithState(
-        _step, OUTCOME_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
+    return keyed.groupBy("bucket").transformWithStateInPandas(Attempts(), OUTCOME_SCHEMA, "Append", "EventTime")
