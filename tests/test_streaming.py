@@ -1,7 +1,9 @@
 """Stream jobs on small made-up arrivals: ordering, lateness, repeats and restarts."""
 
+import json
 from datetime import datetime, timedelta
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -220,6 +222,35 @@ def test_days_are_revised_by_whatever_arrives(spark, tmp_path):
         assert _daily(days.read_daily_table(spark, table)) == _daily(expected)
 
 
+class _Days(dict):
+    """Stands in for the state of a group of days and counts its writes."""
+
+    writes = 0
+
+    def getMapState(self, name, key, value):
+        return self
+
+    def exists(self):
+        return bool(self)
+
+    def getValue(self, key):
+        return self.get(key)
+
+    def updateValue(self, key, value):
+        self[key] = value
+        self.writes += 1
+
+
+def test_a_day_in_many_pieces_is_written_once():
+    state, processor = _Days(), days.DaySamples()
+    processor.init(state)
+    pieces = [pd.DataFrame([("p1", 1, "steps", "Phone", i, i + 1, 2.0, "u1", 1)], columns=["patient_id", "utc_day", *days.SAMPLE]) for i in range(20)]
+    for known, writes in ((pieces[:15], 1), (pieces, 2), (pieces, 2)):
+        found = list(processor.handleInputRows((0,), iter(known), None))
+        assert state.writes == writes
+    assert not found and len(json.loads(state["p1", 1][0])) == 20
+
+
 def test_changed_rows_win_and_merge(spark, tmp_path):
     path = str(tmp_path / "table")
     for batch_id in range(7):

@@ -25,8 +25,8 @@ from vitalspark.operators.ingest import NUMERIC_METRICS, classify_records, valid
 from vitalspark.streaming.changes import read_changes, write_changes
 from vitalspark.streaming.runner import each_batch
 
-#: Groups that patients' days are dealt to; at most so many tasks share the work.
-BUCKETS = 256
+#: Groups that patients' days are dealt to. A task holds what one group receives in a micro-batch.
+BUCKETS = 2048
 SHARE_KEY = ["patient_id", "metric", "utc_day", "day"]
 SHARE_SCHEMA = "patient_id string, utc_day int, metric string, day int, n long, total double, min_value double, max_value double"
 SHARE_COLUMNS = [column.split()[0] for column in SHARE_SCHEMA.split(", ")]
@@ -41,20 +41,21 @@ class DaySamples(StatefulProcessor):
         self.days = handle.getMapState("days", "patient_id string, utc_day int", "samples string")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        shares: dict[tuple, tuple] = {}
+        # A day's samples may lie in many pieces; its entry is read and written once for all of them.
+        places: dict[tuple[str, int], list[list]] = {}
         for piece in rows:
-            places: dict[tuple[str, int], list[list]] = {}
             columns = [piece[c].astype(object).where(piece[c].notna(), None).tolist() for c in ("patient_id", "utc_day", *SAMPLE)]
             for patient, utc_day, *sample in zip(*columns, strict=True):
                 places.setdefault((patient, int(utc_day)), []).append(sample)
-            for place, samples in places.items():
-                shares.update(self._add(place, samples))
+        any_known = self.days.exists()
+        shares: dict[tuple, tuple] = {}
+        for place, samples in places.items():
+            shares.update(self._add(place, samples, self.days.getValue(place) if any_known else None))
         if shares:
             yield pd.DataFrame([(*k, *v) for k, v in shares.items()], columns=SHARE_COLUMNS)
 
-    def _add(self, place: tuple[str, int], arrived: list[list]) -> dict[tuple, tuple]:
-        """Takes in samples of one day and returns what its shares of local days are now; nothing if all were known."""
-        stored = self.days.getValue(place)
+    def _add(self, place: tuple[str, int], arrived: list[list], stored: tuple | None) -> dict[tuple, tuple]:
+        """Adds samples to a day's stored ones and returns what its shares of local days are now; nothing if all were known."""
         known = {tuple(s[:-2]): tuple(s[-2:]) for s in json.loads(stored[0])} if stored else {}
         shares = {(*place, sample[0], day): (0, 0.0, None, None) for sample, (_, day) in known.items()}
         changed = False
