@@ -209,3 +209,18 @@ def test_sleep_merges_across_any_number_of_days(spark):
     samples = spark.createDataFrame(rows, "patient_id string, metric string, category string, start_at timestamp, end_at timestamp, utc_offset_min int")
     found = G.merged_sleep(samples).select("patient_id", "start_at", "end_at", "utc_offset_min").collect()
     assert sorted(map(list, found)) == expected
+
+
+def _plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def _one_record(spark):
+    return spark.range(3).selectExpr(
+        "'u1' upload_id", "'p' || id patient_id", "'HKQuantityTypeIdentifierStepCount' record_type", "'Phone' source_name", "'count' unit",
+        "'2024-03-01 10:00:00 +0000' start_date", "'2024-03-01 10:30:00 +0000' end_date", "'5' value", "'2024-03-30 00:00:00 +0000' export_date")
+
+
+def test_records_are_not_sorted_before_the_shuffle(spark):
+    """Sorting a split before it is dealt out would hold all of it in memory."""
+    assert "Sort" not in _plan(I.ingest(_one_record(spark))).rsplit("Exchange", 1)[1]

@@ -6,7 +6,7 @@ starts from that classification, so validity rules live in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from vitalspark.functions.numbers import is_plain_decimal
@@ -95,13 +95,21 @@ def valid_rows(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("status") == VALID).select(*SAMPLE_COLUMNS, "exported_at")
 
 
-def dedupe_samples(rows: DataFrame) -> DataFrame:
-    """One row per distinct sample, kept under its lowest upload_id (binary order).
+def by_sample(rows: DataFrame) -> GroupedData:
+    """Rows grouped by the sample they hold, dealt out by patient and UTC day first.
 
-    A partial (map-side) aggregate, so exact repeats and re-exports collapse
-    before the shuffle and a patient with many rows spreads over many keys.
+    Few rows repeat a sample, so sorting each split before the shuffle would save little
+    and hold the whole split in memory. Rows of a day stay side by side, which packs well,
+    and a patient with many rows spreads over many tasks. Rows without a start spread by
+    what else tells samples apart.
     """
-    kept = rows.groupBy(*SAMPLE_KEY).agg(
+    place = F.coalesce(F.unix_date(F.to_date("start_at")), F.hash("end_at", "source"))
+    return rows.withColumn("_place", place).repartition("patient_id", "_place").groupBy(*SAMPLE_KEY, "_place")
+
+
+def dedupe_samples(rows: DataFrame) -> DataFrame:
+    """One row per distinct sample, kept under its lowest upload_id (binary order)."""
+    kept = by_sample(rows).agg(
         F.min(F.struct("upload_id", "utc_offset_min")).alias("_kept")
     )
     return kept.select(
@@ -121,7 +129,7 @@ def ingest_classified(classified: DataFrame) -> DataFrame:
     no plain decimal); only valid records decide whether a group is kept and
     under which upload, so the kept groups are the deduplicated valid samples.
     """
-    kept = classified.groupBy(*SAMPLE_KEY).agg(
+    kept = by_sample(classified.select(*SAMPLE_COLUMNS, "status")).agg(
         F.min(F.when(F.col("status") == VALID, F.struct("upload_id", "utc_offset_min"))).alias("_kept")
     )
     return kept.filter(F.col("_kept").isNotNull()).select(
