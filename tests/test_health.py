@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vitalspark.operators import ingest as I
 from vitalspark.operators import signals as G
+from vitalspark.plans import health
 
 RAW_SCHEMA = (
     "upload_id string, patient_id string, record_type string, source_name string, unit string, "
@@ -224,3 +225,11 @@ def _one_record(spark):
 def test_records_are_not_sorted_before_the_shuffle(spark):
     """Sorting a split before it is dealt out would hold all of it in memory."""
     assert "Sort" not in _plan(I.ingest(_one_record(spark))).rsplit("Exchange", 1)[1]
+
+
+def test_merging_a_batch_shuffles_samples_once(spark, tmp_path):
+    path = str(tmp_path / "samples")
+    I.ingest(_one_record(spark)).write.parquet(path)
+    merged = health.merge_samples(spark.read.parquet(path), _one_record(spark))
+    assert _plan(merged).count("Exchange") == 1
+    assert merged.count() == 3

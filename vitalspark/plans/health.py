@@ -266,8 +266,9 @@ def split_uploads(spark: SparkSession, folder: str, cutoff: str = MERGE_CUTOFF)
 def merge_samples(existing: DataFrame, batch_records: DataFrame) -> DataFrame:
     """Upsert a batch of raw records into a samples table: one row per sample,
     the lower upload_id winning. Merging the same batch twice changes nothing."""
-    incoming = I.ingest(batch_records).select(*I.SAMPLE_COLUMNS)
-    return I.dedupe_samples(existing.select(*I.SAMPLE_COLUMNS).unionByName(incoming))
+    columns = [*I.SAMPLE_COLUMNS, "status"]
+    incoming = I.classify_records(batch_records).select(*columns)
+    return I.ingest_classified(existing.withColumn("status", F.lit(I.VALID)).select(*columns).unionByName(incoming))
 
 
 def samples_merge(spark: SparkSession, folder: str, cutoff: str = MERGE_CUTOFF) -> DataFrame:
