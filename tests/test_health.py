@@ -233,3 +233,35 @@ def test_merging_a_batch_shuffles_samples_once(spark, tmp_path):
     merged = health.merge_samples(spark.read.parquet(path), _one_record(spark))
     assert _plan(merged).count("Exchange") == 1
     assert merged.count() == 3
+
+
+def _tables(spark, folder):
+    """Made-up exports of six patients: an old upload, and one after the cutoff that repeats a day and adds another."""
+    rows = [
+        (upload, f"p{p}", STEPS, "Phone", "count", f"2024-03-{day} 10:00:00 +0000", f"2024-03-{day} 10:30:00 +0000", str(day + p), EXPORTED)
+        for p in range(6) for upload, days in ((f"a{p}", (10, 11)), (f"b{p}", (11, 12))) for day in days
+    ]
+    _records(spark, rows).write.parquet(f"{folder}/health_records.parquet")
+    events = [(f"{u}{p}", f"p{p}", 2 * p + i, datetime(2024, month, 2), "received")
+              for p in range(6) for i, (u, month) in enumerate((("a", 3), ("b", 4)))]
+    spark.createDataFrame(events, "upload_id string, patient_id string, seq bigint, event_at timestamp, status string").write.parquet(f"{folder}/upload_events.parquet")
+    return folder
+
+
+def test_incremental_summary_matches_records_with_uploads_once(spark, tmp_path):
+    """Each further read of the raw records would shuffle all of them again."""
+    folder = _tables(spark, str(tmp_path))
+    refreshed = health.daily_summary_incremental(spark, folder)
+    assert not [f for f in refreshed.inputFiles() if "health_records" in f]
+    expected = {(f"p{p}", "steps", date(2024, 3, day), 1, float(day + p)) for p in range(6) for day in (10, 11, 12)}
+    found = [tuple(r) for r in refreshed.select("patient_id", "metric", "day", "n", "value").collect()]
+    assert len(found) == len(expected) and set(found) == expected
+
+
+def test_more_records_make_more_tasks(spark, tmp_path, monkeypatch):
+    """A task sorts its samples, so its memory must not follow the size of the table."""
+    folder = _tables(spark, str(tmp_path))
+    assert health.sample_tasks(spark, folder) is None
+    monkeypatch.setattr(health, "RECORDS_PER_TASK", 1)
+    assert health.samples(spark, folder).rdd.getNumPartitions() == 24
+    assert health.samples(spark, folder).count() == 18

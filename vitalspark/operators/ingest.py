@@ -95,16 +95,18 @@ def valid_rows(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("status") == VALID).select(*SAMPLE_COLUMNS, "exported_at")
 
 
-def by_sample(rows: DataFrame) -> GroupedData:
+def by_sample(rows: DataFrame, tasks: int | None = None) -> GroupedData:
     """Rows grouped by the sample they hold, dealt out by patient and UTC day first.
 
     Few rows repeat a sample, so sorting each split before the shuffle would save little
     and hold the whole split in memory. Rows of a day stay side by side, which packs well,
     and a patient with many rows spreads over many tasks. Rows without a start spread by
-    what else tells samples apart.
+    what else tells samples apart. A task sorts all its rows, so callers with large tables
+    pass the number of ``tasks``; without it Spark's settings decide.
     """
     place = F.coalesce(F.unix_date(F.to_date("start_at")), F.hash("end_at", "source"))
-    return rows.withColumn("_place", place).repartition("patient_id", "_place").groupBy(*SAMPLE_KEY, "_place")
+    number = [tasks] if tasks else []
+    return rows.withColumn("_place", place).repartition(*number, "patient_id", "_place").groupBy(*SAMPLE_KEY, "_place")
 
 
 def dedupe_samples(rows: DataFrame) -> DataFrame:
@@ -119,7 +121,7 @@ def dedupe_samples(rows: DataFrame) -> DataFrame:
     )
 
 
-def ingest_classified(classified: DataFrame) -> DataFrame:
+def ingest_classified(classified: DataFrame, tasks: int | None = None) -> DataFrame:
     """``dedupe_samples(valid_rows(classified))`` with the record text parsed once.
 
     Filtering on ``status`` first lets Spark push the filter below the parsing
@@ -128,8 +130,9 @@ def ingest_classified(classified: DataFrame) -> DataFrame:
     An invalid record may share a key with a valid one (``4e1`` reads as 40 but is
     no plain decimal); only valid records decide whether a group is kept and
     under which upload, so the kept groups are the deduplicated valid samples.
+    ``tasks`` as in ``by_sample``.
     """
-    kept = by_sample(classified.select(*SAMPLE_COLUMNS, "status")).agg(
+    kept = by_sample(classified.select(*SAMPLE_COLUMNS, "status"), tasks).agg(
         F.min(F.when(F.col("status") == VALID, F.struct("upload_id", "utc_offset_min"))).alias("_kept")
     )
     return kept.filter(F.col("_kept").isNotNull()).select(
@@ -139,9 +142,9 @@ def ingest_classified(classified: DataFrame) -> DataFrame:
     )
 
 
-def ingest(records: DataFrame) -> DataFrame:
-    """Typed, deduplicated samples from raw records."""
-    return ingest_classified(classify_records(records))
+def ingest(records: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Typed, deduplicated samples from raw records; ``tasks`` as in ``by_sample``."""
+    return ingest_classified(classify_records(records), tasks)
 
 
 def quarantine(classified: DataFrame) -> DataFrame:

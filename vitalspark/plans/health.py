@@ -29,6 +29,9 @@ MERGE_CUTOFF = "2024-04-01 00:00:00"
 #: Days by which the same instant's local dates, and their text, may differ at most.
 DATE_MARGIN = 3
 
+#: Records for each task that sorts samples; a task takes about 300 MB for as many.
+RECORDS_PER_TASK = 500_000
+
 
 def _records(
     spark: SparkSession, folder: str, metrics: tuple[str, ...] | None = None,
@@ -65,9 +68,18 @@ def classified(spark: SparkSession, folder: str) -> DataFrame:
 ALL_METRICS = tuple(I.METRIC_OF_RECORD_TYPE.values())
 
 
+def sample_tasks(spark: SparkSession, folder: str) -> int | None:
+    """Number of tasks to sort samples in, so that a larger table makes more tasks, not larger ones.
+
+    Records are counted from the Parquet footers. None for small tables, which Spark deals out itself.
+    """
+    tasks = -(-read_table(spark, folder, "health_records").count() // RECORDS_PER_TASK)
+    return tasks if tasks > spark.sparkContext.defaultParallelism else None
+
+
 def samples(spark: SparkSession, folder: str, metrics: tuple[str, ...] = ALL_METRICS, **only) -> DataFrame:
     """Typed, deduplicated samples of the given metrics; ``only`` as in ``_records``."""
-    return I.ingest(_records(spark, folder, metrics, **only))
+    return I.ingest(_records(spark, folder, metrics, **only), sample_tasks(spark, folder))
 
 
 def daily(spark: SparkSession, folder: str, metrics: tuple[str, ...] = I.NUMERIC_METRICS, **only) -> DataFrame:
@@ -250,30 +262,37 @@ def upload_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- incremental maintenance
 
-def split_uploads(spark: SparkSession, folder: str, cutoff: str = MERGE_CUTOFF) -> tuple[DataFrame, DataFrame]:
+def split_uploads(
+    spark: SparkSession, folder: str, cutoff: str = MERGE_CUTOFF, metrics: tuple[str, ...] | None = None,
+) -> tuple[DataFrame, DataFrame]:
     """(existing, new) raw records: uploads first received before ``cutoff`` (or
-    never) are existing, the rest form the new batch."""
+    never) are existing, the rest form the new batch.
+
+    Records are matched with their uploads once, into the scratch folder that both parts
+    are read from. ``metrics`` keeps the record types that carry them.
+    """
     received = read_unique(spark, folder, "upload_events").filter(
         (F.col("status") == "received") & F.col("event_at").isNotNull()
     ).groupBy("upload_id").agg(F.min("event_at").alias("_received"))
-    records = _records(spark, folder).join(received, "upload_id", "left")
-    is_new = F.col("_received") >= F.lit(cutoff).cast("timestamp")
-    new = records.filter(F.coalesce(is_new, F.lit(False))).drop("_received")
-    old = records.filter(~F.coalesce(is_new, F.lit(False))).drop("_received")
-    return old, new
+    is_new = F.coalesce(F.col("_received") >= F.lit(cutoff).cast("timestamp"), F.lit(False))
+    records = _records(spark, folder, metrics).join(received, "upload_id", "left")
+    marked = sinks.keep(records.withColumn("_is_new", is_new).drop("_received"), "split-uploads")
+    return marked.filter(~F.col("_is_new")).drop("_is_new"), marked.filter("_is_new").drop("_is_new")
 
 
-def merge_samples(existing: DataFrame, batch_records: DataFrame) -> DataFrame:
+def merge_samples(existing: DataFrame, batch_records: DataFrame, tasks: int | None = None) -> DataFrame:
     """Upsert a batch of raw records into a samples table: one row per sample,
-    the lower upload_id winning. Merging the same batch twice changes nothing."""
+    the lower upload_id winning. Merging the same batch twice changes nothing.
+    ``tasks`` as in ``operators.ingest.by_sample``."""
     columns = [*I.SAMPLE_COLUMNS, "status"]
     incoming = I.classify_records(batch_records).select(*columns)
-    return I.ingest_classified(existing.withColumn("status", F.lit(I.VALID)).select(*columns).unionByName(incoming))
+    return I.ingest_classified(existing.withColumn("status", F.lit(I.VALID)).select(*columns).unionByName(incoming), tasks)
 
 
 def samples_merge(spark: SparkSession, folder: str, cutoff: str = MERGE_CUTOFF) -> DataFrame:
-    old, new = split_uploads(spark, folder, cutoff)
-    return merge_samples(I.ingest(old), new)
+    old, new = split_uploads(spark, folder, cutoff, ALL_METRICS)
+    tasks = sample_tasks(spark, folder)
+    return merge_samples(I.ingest(old, tasks), new, tasks)
 
 
 def refresh_daily(existing_daily: DataFrame, merged_samples: DataFrame, batch_samples: DataFrame) -> DataFrame:
@@ -290,10 +309,15 @@ def refresh_daily(existing_daily: DataFrame, merged_samples: DataFrame, batch_sa
 
 
 def daily_summary_incremental(spark: SparkSession, folder: str, cutoff: str = MERGE_CUTOFF) -> DataFrame:
-    old, new = split_uploads(spark, folder, cutoff)
-    existing = I.ingest(old)
-    merged = merge_samples(existing, new)
-    return refresh_daily(G.daily_summary(existing), merged, I.ingest(new))
+    """The daily summary brought up to date after a batch of uploads.
+
+    The existing samples are kept in the scratch folder, as both their daily rows and the merge read them.
+    """
+    old, new = split_uploads(spark, folder, cutoff, I.NUMERIC_METRICS)
+    tasks = sample_tasks(spark, folder)
+    existing = sinks.keep(I.ingest(old, tasks), "existing-samples")
+    merged = merge_samples(existing, new, tasks)
+    return refresh_daily(G.daily_summary(existing), merged, I.ingest(new, tasks))
 
 
 def _alerts_of(samples: DataFrame, rules: DataFrame) -> DataFrame:

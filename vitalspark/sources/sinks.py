@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalspark.session import checkpoint_root
+from vitalspark.session import checkpoint_root, scratch_path
 
 _SUCCESS = "_SUCCESS"
 
@@ -60,6 +60,13 @@ def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def keep(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new place in the scratch folder: computed once, however often it is read."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     writer = df.write.mode("append")
     if partition_by:
