@@ -198,6 +198,12 @@ def test_visit_briefing(spark, folder):
             assert a == b or a == pytest.approx(b, rel=1e-9)
 
 
+def test_visit_briefing_computes_days_and_nights_once(spark, folder):
+    """Values and alerts both need them; each would sort all records again."""
+    files = care.visit_briefing(spark, folder).inputFiles()
+    assert files and not [f for f in files if "health_records" in f]
+
+
 def test_observation_files(spark, folder, tmp_path):
     roster = {r.patient_id for r in read_table(spark, folder, "patient_roster").collect()}
     values = {(r.patient_id, r.metric, str(r.day)): r.value

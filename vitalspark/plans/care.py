@@ -87,11 +87,16 @@ def _values(spark: SparkSession, folder: str) -> DataFrame:
 def visit_briefing(spark: SparkSession, folder: str) -> DataFrame:
     """For each clinic visit, what the patient's biosignals did since the last visit.
 
-    Only records of patients with a visit are read.
+    Days and nights of patients with a visit are kept in the scratch folder, as both the
+    values and the alerts read them. Patients are picked by their days, not by their
+    records: a patient can have millions of records, which one task would have to sort.
     """
     visits = read_table(spark, folder, "visits")
     patients = visits.select("patient_id").distinct()
-    daily, nights = health.daily(spark, folder, patients=patients), health.nights(spark, folder, patients=patients)
+    daily, nights = (
+        sinks.keep(rows.join(patients, "patient_id", "left_semi"), name)
+        for rows, name in ((health.daily(spark, folder), "visit-days"), (health.nights(spark, folder), "visit-nights"))
+    )
     alerts = G.alerts(daily, nights, read_table(spark, folder, "alert_rules"))
     return C.visit_briefing(visits, G.metric_values(daily, nights), alerts)
 
