@@ -81,6 +81,24 @@ def test_misfiled_uploads(spark):
     assert _rows(U.misfiled(valid.limit(0))) == []
 
 
+def test_misfiled_uploads_read_records_once(spark):
+    """Zeros of either sign are equal, and null patients never match."""
+    t = datetime(2024, 3, 1, 8)
+    rows = [
+        ("u1", "p1", "steps", "Watch", t, t, 0.0, None), ("u2", "p2", "steps", "Watch", t, t, -0.0, None),
+        ("u3", None, "steps", "Watch", t, t, 0.0, None), ("u4", None, "steps", "Watch", t, t, 7.0, None),
+        ("u5", "p1", "steps", "Watch", t, t, 7.0, None), ("u1", "p1", "steps", None, t, t, 5.0, None),
+        ("u2", "p2", "steps", "Watch", t, None, 5.0, None),
+    ]
+    valid = spark.createDataFrame(
+        rows, "upload_id string, patient_id string, metric string, source string, start_at timestamp, "
+              "end_at timestamp, value double, category string"
+    )
+    found = U.misfiled(valid)
+    assert sorted(_rows(found)) == [("u1", "p1", "p2", 2, 1), ("u2", "p2", "p1", 2, 1)]
+    assert "ExistingRDD" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def _alerts(df):
     return {(r.patient_id, r.day, r.rule_id): (r.value, r.baseline) for r in df.collect()}
 

misfiled_uploads: look for shared samples by a hash of their content

Symptom: The job shuffled more than ten times what it read, to find a few samples that lie under two patients.
Evidence: Over 0.08 GB it parsed the records three times and had 10 exchanges, most of them with all columns of all samples: 895 MB written and 1,067 MB read, 0.90 GB of disk, 1,466 CPU seconds a GB.
Fix: Samples are parsed once into the scratch folder. A hash of their content and the patient are all that is shuffled for every sample; only samples whose hash lies under several patients are compared in full, and only their uploads are counted. Spark picks the joins by the measured size of these finds, so many of them are shuffled and not broadcast.
Effect: at 1 GB of input CPU 2275 -> 1008 s, shuffle 10.57 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 3.20 GB, longest task 52 -> 56 s, peak JVM execution memory of a task 671 -> 570 MB; at 6 GB of input CPU 13037 -> 5252 s, shuffle 66.80 -> 13.49 GB, spill 0.00 -> 0.00 GB, read 11.78 -> 19.31 GB, longest task 62 -> 57 s, peak JVM execution memory of a task 738 -> 706 MB; with hot keys, at 1 GB of input CPU 2880 -> 1288 s, shuffle 10.52 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 3.27 GB, longest task 61 -> 56 s, peak JVM execution memory of a task 638 -> 1077 MB.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from vitalspark.functions.times import hours_between, local_day, month_start, whole_days_between
 from vitalspark.operators.ingest import BAD_DATE, BAD_ORDER, BAD_VALUE, SAMPLE_KEY, SKIPPED, VALID
 from vitalspark.operators.ordering import last_value, rank_in_order
+from vitalspark.sources.sinks import keep
 
 STATUSES = ("received", "processed", "partial", "failed")
 
@@ -206,18 +207,26 @@ SAMPLE_CONTENT = [c for c in SAMPLE_KEY if c != "patient_id"]
 def misfiled(valid: DataFrame) -> DataFrame:
     """Uploads that hold samples which also occur under another patient.
 
-    Samples are equal if all but their patient is; nulls equal nulls. Only samples
-    found under several patients are joined with their owners.
+    Samples are equal if all but their patient is; nulls equal nulls. Such samples are found by a
+    hash of their content, so only it and the patients are shuffled for all samples. What has a
+    hash under several patients is then compared in full, and samples are counted for its uploads
+    only. The samples and these finds are kept in the scratch folder: records are parsed once, and
+    Spark knows the size of the finds when it picks its joins.
     """
-    held = valid.select("upload_id", "patient_id", *SAMPLE_CONTENT).distinct()
-    totals = held.groupBy("upload_id", "patient_id").agg(F.count("*").alias("samples"))
-    owners = held.select("patient_id", *SAMPLE_CONTENT).distinct()
-    mixed = owners.groupBy(*SAMPLE_CONTENT).agg(F.count("*").alias("_owners")).filter("_owners > 1")
+    samples = keep(valid.select("upload_id", "patient_id", *SAMPLE_CONTENT), "held-samples")
+    hashed = samples.withColumn("_content", F.xxhash64(*SAMPLE_CONTENT))
+    owners = hashed.select("patient_id", "_content").distinct()
+    mixed = owners.groupBy("_content").agg(F.count("*").alias("_owners")).filter("_owners > 1").select("_content")
+    held = keep(hashed.join(keep(mixed, "mixed-content"), "_content", "left_semi").drop("_content").distinct(), "mixed-samples")
+    others = held.select("patient_id", *SAMPLE_CONTENT).distinct()
+    totals = (
+        samples.join(held.select("upload_id", "patient_id").distinct(), ["upload_id", "patient_id"], "left_semi")
+        .distinct().groupBy("upload_id", "patient_id").agg(F.count("*").alias("samples"))
+    )
 
     def same(a: str, b: str) -> Column:
         return reduce(and_, [F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")) for c in SAMPLE_CONTENT])
 
-    others = owners.alias("o").join(mixed.alias("m"), same("o", "m"), "left_semi")
     shared = (
         held.alias("h").join(others.alias("o"), same("h", "o") & (F.col("h.patient_id") != F.col("o.patient_id")))
         .groupBy("h.upload_id", "h.patient_id", F.col("o.patient_id").alias("other_patient_id"))
