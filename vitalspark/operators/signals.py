utc_offset_changes: find a row's previous value without a self-join

Symptom: The job shuffled more than five times what it read, and parsed all records twice.
Evidence: The helper that looks up a row's previous value joined the rows with a table made from the same rows, so everything before it ran twice, and each row carried its sort columns a second time. Over 0.08 GB: 453 MB written and 453 MB read, 1,321 CPU seconds a GB.
Fix: Only the first row of each patient's day looks at the day before; it takes the value along from the sort by day. Both parts of the result read one shuffle, and sort columns are passed by name. Session histories use the same helper and return the same rows; their cost was not measured.
Effect: at 1 GB of input CPU 1825 -> 1126 s, shuffle 4.93 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 0.71 GB, longest task 57 -> 48 s, peak JVM execution memory of a task 419 -> 470 MB; at 6 GB of input CPU 8782 -> 5335 s, shuffle 30.13 -> 15.59 GB, spill 0.00 -> 0.00 GB, read 8.54 -> 4.27 GB, longest task 52 -> 61 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1888 -> 1127 s, shuffle 5.06 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 0.71 GB, longest task 49 -> 47 s, peak JVM execution memory of a task 419 -> 470 MB.

@@ -377,10 +377,9 @@ def offset_changes(samples: DataFrame) -> DataFrame:
     previous value is found within (patient, UTC day) and carried across days
     through a per-day table, so one patient's history is not sorted in one task.
     """
-    order = F.struct("start_at", "metric", "source", "utc_offset_min")
+    order = ["start_at", "metric", "source", "utc_offset_min"]
     with_prev = previous_value(
-        samples.select("patient_id", "start_at", "metric", "source", "utc_offset_min"),
-        ["patient_id"], order, "utc_offset_min", F.to_date("start_at"), "_prev",
+        samples.select("patient_id", *order), ["patient_id"], order, "utc_offset_min", F.to_date("start_at"), "_prev",
     )
     return with_prev.filter(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("utc_offset_min"))).select(
         "patient_id", F.col("start_at").alias("changed_at"),
